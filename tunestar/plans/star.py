@@ -72,15 +72,20 @@ def stage_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def match_songplays(
-    events: DataFrame, songs: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    events: DataFrame,
+    songs: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Fact rows without ids: one per matching (staged event, staged song) pair.
 
     The join is an exact equi-join on (artist, title, whole seconds); nulls
     never match and duplicates on either side fan out. The catalogue side is
     broadcast only when counted small; otherwise a shuffle join runs with
-    adaptive skew splitting for heavily played songs.
+    adaptive skew splitting for heavily played songs. Event columns named in
+    ``keep`` are carried through after the fact columns.
     """
+    keep = keep or []
     e = events.where(F.col("artist").isNotNull() & F.col("song").isNotNull() & F.col("length").isNotNull())
     s = songs.select(
         F.col("artist_name").alias("_artist"),
@@ -99,14 +104,15 @@ def match_songplays(
         F.col("session_id").cast("bigint").alias("sp_session_id"),
         F.col("location").alias("sp_location"),
         F.col("user_agent").alias("sp_user_agent"),
+        *keep,
     )
     joined = join_checked(e, s, ["_artist", "_title", "_secs"], "inner", max_broadcast_rows)
-    return joined.select(*FACT_ORDER)
+    return joined.select(*FACT_ORDER, *keep)
 
 
-def number_songplays(matches: DataFrame, start: int = 0) -> DataFrame:
+def number_songplays(matches: DataFrame, start: int = 0, keep: list[str] | None = None) -> DataFrame:
     """Give fact rows dense ids from ``start`` in ascending order of the other columns."""
-    return with_dense_id(matches, "sp_id", FACT_ORDER, start=start).select(*SONGPLAYS.names)
+    return with_dense_id(matches, "sp_id", FACT_ORDER, start=start).select(*SONGPLAYS.names, *(keep or []))
 
 
 def build_songplays(events: DataFrame, songs: DataFrame, check: bool = True) -> DataFrame:
