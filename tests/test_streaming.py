@@ -119,3 +119,11 @@ def test_line_ingest_stream_equals_batch_load(spark, scratch_dir):
 @pytest.mark.parametrize("job", [jobs.stream_songplays_job, jobs.stream_dedupe_log_job])
 def test_folder_jobs_run_to_the_end(spark, job):
     assert job(spark, data_dir(FOLDER)).count() > 0
+
+
+@pytest.mark.parametrize("name", ["stream_songplays", "stream_plays_per_hour", "stream_user_sessions",
+                                  "stream_dedupe_log", "stream_latest_user_state"])
+def test_stream_jobs_match_reference_sql(spark, name):
+    from tests.conftest import assert_matches_sql
+    folder = data_dir("sf0.01")
+    assert_matches_sql(getattr(jobs, f"{name}_job")(spark, folder), getattr(jobs, f"{name.upper()}_SQL"), folder)

@@ -22,6 +22,7 @@ from tunestar.session import scratch_path
 from tunestar.sources.log_lines import load_staging_events
 from tunestar.sources.tables import CATALOG_TABLE, JSON_PATHS_TABLE, LOG_LINES_TABLE, LOG_TABLE, read_table, table_path
 from tunestar.streaming.store import BatchStore
+from tunestar.plans.activity import SESSIONIZE_BY_GAP_SQL
 
 PLAY_PAGE = "NextSong"
 LATENESS = "72 hours"
@@ -272,3 +273,25 @@ def stream_user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = BatchStore(spark, scratch_path(spark, "stream_sessions"))
     run_to_end(start_user_sessions(stream_table(spark, data_dir, LOG_TABLE), store, f"{store.root}/checkpoint"))
     return all_sessions(store)
+
+
+# Reference SQL (DuckDB): each stream's final result equals a batch query ------------
+
+STREAM_SONGPLAYS_SQL = star.SONGPLAY_MATCHES_SQL
+
+STREAM_DEDUPE_LOG_SQL = "SELECT DISTINCT * FROM listen_log"
+
+STREAM_PLAYS_PER_HOUR_SQL = """
+SELECT make_timestamp((ts // 3600000) * 3600000000) AS window_start, count(*) AS plays,
+       count(DISTINCT NULLIF(userId, '')) AS listeners
+FROM listen_log WHERE page = 'NextSong' GROUP BY 1
+"""
+
+STREAM_LATEST_USER_STATE_SQL = f"""
+SELECT u.*, a.last_seen, a.actions
+FROM ({star.USERS_SQL}) u JOIN (
+  SELECT CAST(userId AS INTEGER) AS u_id, make_timestamp(max(ts) * 1000) AS last_seen, count(*) AS actions
+  FROM listen_log WHERE userId IS NOT NULL AND userId <> '' GROUP BY userId) a USING (u_id)
+"""
+
+STREAM_USER_SESSIONS_SQL = SESSIONIZE_BY_GAP_SQL
