@@ -55,3 +55,14 @@ def test_fact_ids_are_dense(spark):
     fact = star.songplays_job(spark, data_dir("sf0.01"))
     ids = sorted(r.sp_id for r in fact.select("sp_id").collect())
     assert ids == list(range(len(ids)))
+
+
+def test_peak_time_for_one_title_agrees_with_all_titles(spark):
+    folder = data_dir("sf0.01")
+    events, songs = star.load_star_inputs(spark, folder)
+    fact, time, dim = star.match_songplays(events, songs), star.build_time(events), star.build_songs(songs)
+    best = reports.peak_hours(fact, time, dim).orderBy("plays", ascending=False).first()
+    one = reports.peak_time_for_song(fact, time, dim, best.s_title).first()
+    assert (one.t_hour, one.plays) == (best.peak_hour, best.plays)
+    by_day = reports.peak_time_for_song(fact, time, dim, best.s_title, part="t_weekday", k=3).collect()
+    assert 1 <= len(by_day) <= 3 and by_day[0].plays >= by_day[-1].plays

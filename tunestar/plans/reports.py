@@ -116,6 +116,21 @@ def peak_hours(fact: DataFrame, time: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def peak_time_for_song(fact: DataFrame, time: DataFrame, songs: DataFrame, title: str, part: str = "t_hour",
+                       k: int = 1) -> DataFrame:
+    """The ``k`` values of a calendar part (hour by default) when ``title`` is played most.
+
+    A semi-join keeps the fact rows of song ids carrying that title; ties go
+    to the smaller part value.
+    """
+    ids = songs.where(F.col("s_title") == F.lit(title)).select(F.col("s_id").alias("sp_song_id")).distinct()
+    plays = fact.join(ids, "sp_song_id", "left_semi")
+    per_second = plays.groupBy("sp_start_time").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_second.join(time, per_second.sp_start_time == time.t_start_time, "inner")
+    counts = joined.groupBy(part).agg(F.sum("n").cast("bigint").alias("plays"))
+    return counts.orderBy(F.col("plays").desc(), F.col(part).asc()).limit(k)
+
+
 # Jobs over a data folder -------------------------------------------------------------
 
 
