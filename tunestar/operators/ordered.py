@@ -24,6 +24,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.session import checkpoint_dir
+
 HOUR_MS = 3_600_000
 
 Boundary = Callable[[Column, Column], Column]
@@ -47,6 +49,7 @@ def ordered_runs(
     ``order`` must make rows distinct, or list every column that matters, and
     ``chunk`` must not decrease along ``order`` within a group.
     """
+    checkpoint_dir(df.sparkSession)
     cur = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*group, "_chunk").orderBy(*[F.col(c) for c in order])
     d = df.withColumn("_chunk", chunk).withColumn("_cur", cur)
@@ -57,6 +60,9 @@ def ordered_runs(
         d = d.withColumn("_inner_cum", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     else:
         d = d.withColumn("_inner", F.lit(0))
+    # Both the rows and the per-chunk table read this pass; cutting it here
+    # keeps the scan, de-duplication and sort from running twice.
+    d = d.checkpoint(eager=True)
 
     chunks = d.groupBy(*group, "_chunk").agg(
         F.min("_cur").alias("_first"), F.max("_cur").alias("_last"), F.sum("_inner").alias("_inner_n")
