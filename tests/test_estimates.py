@@ -88,3 +88,23 @@ def test_sample_is_reproducible_and_sized(spark):
     assert one.columns == log.columns
     for level, n in population.items():
         assert abs(kept[level] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n)
+
+
+def test_hot_buckets_are_split_without_losing_similar_pairs(spark, monkeypatch):
+    # Made-up listens for the test: all accounts share five popular artists,
+    # and pairs of accounts also share a private tail of eight artists.
+    import random
+    rnd = random.Random(1)
+    rows, sets = [], {}
+    for u in range(60):
+        s = {f"P{i}" for i in range(5)} | {f"T{u // 2}_{j}" for j in range(8)}
+        s |= {f"X{u}_{j}" for j in range(rnd.randint(0, 2))}
+        sets[u] = s
+        rows += [(u, a) for a in s]
+    monkeypatch.setattr(estimates, "HOT_BUCKET", 5)
+    fact = spark.createDataFrame(rows, "sp_user_id int, sp_artist_id string")
+    got = {(r.user_a, r.user_b) for r in estimates.similar_listeners(fact).collect()}
+    truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(range(60), 2)}
+    high = {p for p, j in truth.items() if j >= 0.7}
+    assert high and len(high & got) >= 0.9 * len(high)
+    assert all(truth[p] >= 0.5 for p in got)

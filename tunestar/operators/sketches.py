@@ -47,11 +47,14 @@ def minhash_signatures(pairs: DataFrame, entity: str, member: str, num_hashes: i
     return pairs.groupBy(entity).agg(*mins)
 
 
-def lsh_band_keys(signatures: DataFrame, entity: str, bands: int, rows: int) -> DataFrame:
-    """One (entity, band, key) row per band: entities sharing a key are candidates."""
+def lsh_band_keys(signatures: DataFrame, entity: str, bands: int, rows: int, offset: int = 0) -> DataFrame:
+    """One (entity, band, key) row per band: entities sharing a key are candidates.
+
+    Band ``b`` hashes signature columns ``offset + b * rows`` onwards.
+    """
     keys: list[Column] = []
     for b in range(bands):
-        parts = [F.col(f"_h{b * rows + j}") for j in range(rows)]
+        parts = [F.col(f"_h{offset + b * rows + j}") for j in range(rows)]
         keys.append(F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *parts).alias("key")))
     return signatures.select(entity, F.explode(F.array(*keys)).alias("_b")).select(
         entity, F.col("_b.band").alias("band"), F.col("_b.key").alias("key")

@@ -25,6 +25,14 @@ SAMPLE_SEED = 20251103
 # with probability 1 - (1 - s^3)^32: above 0.9999 at s = 0.7, 0.58 at s = 0.3.
 LSH_BANDS = 32
 LSH_ROWS = 3
+# A bucket holding more than HOT_BUCKET accounts (typically accounts whose
+# minima all fall on a few very popular artists) is split again by
+# SUB_BANDS further bands of SUB_ROWS fresh hashes, so no bucket expands into
+# all pairs of a large group: a pair with similarity 0.7 still meets in one of
+# the sub-buckets with probability 1 - (1 - 0.7^3)^8 = 0.97.
+HOT_BUCKET = 2000
+SUB_BANDS = 8
+SUB_ROWS = 3
 MIN_ARTISTS = 5
 REPORT_SIMILARITY = 0.5
 
@@ -59,10 +67,20 @@ def similar_listeners(fact: DataFrame, threshold: float = REPORT_SIMILARITY) ->
     listens = fact.select(F.col("sp_user_id").alias("user"), F.col("sp_artist_id").alias("artist")).distinct()
     degree = listens.groupBy("user").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") >= MIN_ARTISTS)
     listens = listens.join(degree.select("user"), "user", "left_semi")
-    keys = lsh_band_keys(minhash_signatures(listens, "user", "artist", LSH_BANDS * LSH_ROWS), "user", LSH_BANDS, LSH_ROWS)
-    a = keys.select(F.col("user").alias("user_a"), "band", "key")
-    b = keys.select(F.col("user").alias("user_b"), "band", "key")
-    candidates = a.join(b, ["band", "key"]).where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct()
+    signatures = minhash_signatures(listens, "user", "artist", LSH_BANDS * LSH_ROWS + SUB_BANDS * SUB_ROWS)
+    keys = lsh_band_keys(signatures, "user", LSH_BANDS, LSH_ROWS)
+    sizes = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("_size"))
+    keys = keys.join(sizes, ["band", "key"])
+    cool = keys.where(F.col("_size") <= HOT_BUCKET).select("user", "band", "key", F.lit(-1).alias("sub"),
+                                                           F.lit(0).cast("bigint").alias("subkey"))
+    hot_users = keys.where(F.col("_size") > HOT_BUCKET).select("user", "band", "key")
+    sub_keys = lsh_band_keys(signatures, "user", SUB_BANDS, SUB_ROWS, offset=LSH_BANDS * LSH_ROWS)
+    hot = hot_users.join(sub_keys.select("user", F.col("band").alias("sub"), F.col("key").alias("subkey")), "user")
+    buckets = cool.unionByName(hot.select("user", "band", "key", "sub", "subkey"))
+    a = buckets.withColumnRenamed("user", "user_a")
+    b = buckets.withColumnRenamed("user", "user_b")
+    on = ["band", "key", "sub", "subkey"]
+    candidates = a.join(b, on).where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct()
     left = candidates.join(listens.withColumnRenamed("user", "user_a"), "user_a")
     shared = left.join(listens.withColumnRenamed("user", "user_b"), ["user_b", "artist"], "left_semi")
     inter = shared.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("inter"))
