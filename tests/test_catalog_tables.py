@@ -25,7 +25,5 @@ def test_create_insert_scan_drop(spark):
     stored = ct.scan_table(spark, db, "songs")
     assert stored.columns == SONGS.names
     assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in songs.collect()] * 2)
-    ct.insert_select(songs, db, SONGS, overwrite=True)
-    assert ct.scan_table(spark, db, "songs").count() == songs.count()
     ct.drop_tables(spark, db)
     assert spark.sql(f"SHOW TABLES IN {db}").count() == 0

@@ -3,7 +3,7 @@
 The table specifications drive the DDL, so the stored column types and
 order always match what the builders produce. Tables are Parquet data
 source tables under the session's warehouse folder. ``insert_select``
-conforms a DataFrame to the target's columns and types before inserting.
+conforms a DataFrame to the target's columns and types before appending.
 """
 
 from __future__ import annotations
@@ -47,9 +47,13 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
 
 
-def insert_select(df: DataFrame, db: str, spec: TableSpec, overwrite: bool = False) -> None:
-    """Append (or overwrite) the rows of ``df`` into the table of ``spec``."""
-    conform(df, spec).write.insertInto(f"{db}.{spec.name}", overwrite=overwrite)
+def insert_select(df: DataFrame, db: str, spec: TableSpec) -> None:
+    """Append the rows of ``df`` to the table of ``spec``.
+
+    Inserts only ever append; replacing a whole table set is done by
+    ``plans.warehouse`` through a new committed version instead.
+    """
+    conform(df, spec).write.insertInto(f"{db}.{spec.name}", overwrite=False)
 
 
 def scan_table(spark: SparkSession, db: str, name: str) -> DataFrame:
