@@ -10,8 +10,8 @@ executors:
 2. sort within partitions and record each row's partition and position;
 3. cut the lineage with a reliable checkpoint in the shared checkpoint
    folder, so that retried tasks see the same positions;
-4. count rows per partition (one row per partition, a bounded table that is
-   broadcast) and add the running offset of the earlier partitions.
+4. count rows per partition: one number per partition, a bounded list that
+   the driver turns into running offsets, broadcast back to the rows.
 
 Rows equal in every ordering column are interchangeable, so the tiebreaker
 does not change any result that depends on the id.
@@ -19,7 +19,7 @@ does not change any result that depends on the id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.session import checkpoint_dir
@@ -49,9 +49,13 @@ def with_dense_id(
         .drop("_tiebreak")
         .checkpoint(eager=True)
     )
-    per_part = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    per_part = sorted((r["_part"], r["_rows"]) for r in
+                      ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).collect())
+    running, rows = 0, []
+    for part, count in per_part:
+        rows.append((part, running))
+        running += count
+    offsets = spark.createDataFrame(rows, "_part int, _offset bigint")
     base = start if isinstance(start, F.Column) else F.lit(start)
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         name, (base + F.col("_offset") + F.col("_pos")).cast("bigint")

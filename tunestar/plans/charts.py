@@ -88,9 +88,10 @@ def co_listened_artists(fact: DataFrame, min_shared: int = MIN_SHARED_LISTENERS)
     heavy_n = min_shared - 1
     listens = fact.select(F.col("sp_user_id").alias("user_id"), F.col("sp_artist_id").alias("artist")).distinct()
     degree = listens.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
-    heavy = degree.orderBy(F.col("_deg").desc(), F.col("user_id").asc()).limit(heavy_n)
-    heavy = heavy.withColumn("_rn", F.row_number().over(Window.orderBy("user_id"))).select(
-        "user_id", F.expr("shiftleft(CAST(1 AS BIGINT), CAST(_rn - 1 AS INT))").alias("_bit")
+    top = degree.orderBy(F.col("_deg").desc(), F.col("user_id").asc()).limit(heavy_n).collect()
+    heavy = fact.sparkSession.createDataFrame(
+        [(r["user_id"], 1 << i) for i, r in enumerate(sorted(top, key=lambda r: r["user_id"]))],
+        "user_id int, _bit bigint",
     )
     heavy_b = F.broadcast(heavy)
     light = listens.join(heavy_b, "user_id", "left_anti")
