@@ -11,6 +11,7 @@ CASES = [
     (i.artist_weekly_retention_job, i.ARTIST_WEEKLY_RETENTION_SQL),
     (i.session_length_by_client_family_job, i.SESSION_LENGTH_BY_CLIENT_FAMILY_SQL),
     (i.artist_level_mix_job, i.ARTIST_LEVEL_MIX_SQL),
+    (i.plays_by_weekday_hour_and_level_job, i.PLAYS_BY_WEEKDAY_HOUR_AND_LEVEL_SQL),
 ]
 
 

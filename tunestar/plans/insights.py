@@ -61,6 +61,21 @@ def artist_level_mix(fact: DataFrame) -> DataFrame:
     )
 
 
+def plays_by_weekday_hour_and_level(fact: DataFrame, time: DataFrame) -> DataFrame:
+    """Plays per (weekday, hour, level): the weekly pattern of free and paid listening.
+
+    The fact is reduced to (second, level) counts before joining the time dimension.
+    """
+    per_second = fact.groupBy("sp_start_time", "sp_level").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_second.join(time, per_second.sp_start_time == time.t_start_time, "inner")
+    return joined.groupBy("t_weekday", "t_hour", "sp_level").agg(F.sum("n").cast("bigint").alias("plays"))
+
+
+def plays_by_weekday_hour_and_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, songs = star.load_star_inputs(spark, data_dir)
+    return plays_by_weekday_hour_and_level(star.match_songplays(events, songs), star.build_time(events))
+
+
 def artist_weekly_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return artist_weekly_retention(star.songplay_matches_job(spark, data_dir))
 
@@ -101,6 +116,12 @@ SELECT CASE WHEN ua IS NULL THEN 'unknown'
 FROM s GROUP BY 1
 """
 
+PLAYS_BY_WEEKDAY_HOUR_AND_LEVEL_SQL = f"""
+SELECT t.t_weekday, t.t_hour, f.sp_level, count(*) AS plays
+FROM ({star.SONGPLAY_MATCHES_SQL}) f JOIN ({star.TIME_SQL}) t ON f.sp_start_time = t.t_start_time
+GROUP BY t.t_weekday, t.t_hour, f.sp_level
+"""
+
 ARTIST_LEVEL_MIX_SQL = f"""
 SELECT sp_artist_id AS artist_id, count(*) FILTER (WHERE sp_level = 'free') AS free_plays,
        count(*) FILTER (WHERE sp_level = 'paid') AS paid_plays,

@@ -21,7 +21,6 @@ from tunestar.sources import versions
 from tunestar.sources.tables import CATALOG_TABLE, LOG_TABLE, read_table
 
 TABLE_ORDER = ["songplays", "users", "songs", "artists", "time"]
-REPORT_NAMES = ["total_plays", "plays_by_level", "top_users", "top_days"]
 
 
 @dataclass
@@ -32,13 +31,16 @@ class WarehouseRun:
     reports: dict[str, DataFrame]
 
 
-def build_star(events: DataFrame, songs_staged: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The five analytical tables, unchecked; the fact carries its dense ids."""
+def build_star(events: DataFrame, songs_staged: DataFrame) -> dict[str, DataFrame]:
+    """The five analytical tables, unchecked; the fact carries its dense ids.
+
+    Artists come from the staged songs, which keep the original coordinates.
+    """
     return {
         "songplays": star.number_songplays(star.match_songplays(events, songs_staged)),
         "users": star.build_users(events, check=False),
         "songs": star.build_songs(songs_staged),
-        "artists": star.build_artists(catalog),
+        "artists": star.build_artists(songs_staged),
         "time": star.build_time(events, check=False),
     }
 
@@ -52,9 +54,12 @@ def run_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame, root:
     # Stage once: both staged inputs are checkpointed and every table reads them.
     events = star.coerce_log(log).checkpoint(eager=True)
     songs_staged = star.stage_catalog(catalog).checkpoint(eager=True)
-    catalog_cut = catalog.checkpoint(eager=True)
-    built = build_star(events, songs_staged, catalog_cut)
-    tables = {name: (df if name == "songplays" else df.checkpoint(eager=True)) for name, df in built.items()}
+    built = build_star(events, songs_staged)
+    # The fact is checkpointed while it gets its ids and songs is a projection
+    # of the staged songs; the aggregated dimensions are cut so that checking
+    # and writing read them once.
+    cut = {"users", "artists", "time"}
+    tables = {name: (df.checkpoint(eager=True) if name in cut else df) for name, df in built.items()}
     enforce(star_violations(tables))
 
     version = versions.new_version_id()
