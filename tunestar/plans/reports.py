@@ -1,7 +1,8 @@
 """The four warehouse reports and the time-window questions over the fact.
 
 Every report has a count form (what its title promises) and an ``id_sum``
-form (the sum of identifiers that the original report SQL computes). Joins
+form that sums identifiers instead of counting rows, kept for reports that
+were defined that way. Joins
 to dimensions run after the fact is pre-aggregated on the join key, so the
 shuffle carries one row per key rather than one per play, and a heavily
 used key is reduced on every executor first.
