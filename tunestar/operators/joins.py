@@ -19,8 +19,13 @@ DEFAULT_HOT_SHARE = 0.001
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; stops reading after ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` has at most ``rows`` rows.
+
+    A plain count is a distributed aggregate (from file metadata for a bare
+    Parquet scan); a limit would funnel up to ``rows`` rows per partition
+    into one task.
+    """
+    return df.count() <= rows
 
 
 def hot_keys(big: DataFrame, keys: list[str], hot_share: float) -> DataFrame:
