@@ -70,10 +70,22 @@ def stream_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Exact repeats dropped as they arrive ------------------------------------------------
 
 
+def dedupe_within_lateness(log_stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Drop rows equal in every column to an earlier row.
+
+    The event time is part of the key and carries a watermark, so the state
+    forgets a row once its time is more than the lateness bound behind the
+    newest row seen; a copy can only be that late if the row itself is, and
+    such rows are dropped as too late in any case.
+    """
+    cols = log_stream.columns
+    timed = log_stream.withColumn("_event_time", F.timestamp_millis("ts")).withWatermark("_event_time", lateness)
+    return timed.dropDuplicates([*cols, "_event_time"]).drop("_event_time")
+
+
 def start_dedupe(log_stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Global de-duplication over all columns; its state keeps one key per distinct row."""
     return (
-        log_stream.dropDuplicates().writeStream.format("parquet").outputMode("append")
+        dedupe_within_lateness(log_stream).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
     )
 
@@ -227,7 +239,7 @@ def start_user_sessions(log_stream: DataFrame, store: BatchStore, checkpoint: st
     lies more than the lateness bound plus the gap behind the newest action
     seen cannot grow any more: it is emitted as closed and leaves the state.
     """
-    rows = log_stream.dropDuplicates()
+    rows = dedupe_within_lateness(log_stream)
     spark = log_stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
