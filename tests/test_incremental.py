@@ -117,3 +117,33 @@ def test_restarted_append_stores_each_file_once(spark, scratch_dir):
     expected = incremental.incremental_log_load_job(spark, folder)
     assert again == 0 and first == stored.count() == expected.count()
     assert_same_rows([tuple(r) for r in stored.drop("file_path").collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_stored_users_merge_is_idempotent(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    root = os.path.join(scratch_dir, "users")
+    log = star.coerce_log(read_table(spark, folder, "listen_log"))
+    first = incremental.upsert_users(spark, root, log)
+    expected = incremental.upsert_users_latest_job(spark, folder)
+    songs = star.stage_catalog(incremental.current_catalog(read_table(spark, folder, "song_catalog"),
+                                                           read_table(spark, folder, "song_files")))
+    loaded = read_table(spark, folder, "listen_log").selectExpr("src_file AS file_path").distinct()
+    new, _ = incremental.accepted_new_lines(read_table(spark, folder, "log_json"),
+                                            read_table(spark, folder, "json_paths"), loaded, songs)
+    merged = incremental.upsert_users(spark, root, new)
+    again = incremental.upsert_users(spark, root, new)
+    assert first.count() <= merged.count()
+    assert_same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in expected.collect()])
+    assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in merged.collect()])
+
+
+def test_stored_songs_merge_is_idempotent(spark, scratch_dir):
+    folder = data_dir("sf0.1")
+    root = os.path.join(scratch_dir, "songs")
+    initial = star.songs_job(spark, folder)
+    files = read_table(spark, folder, "song_files")
+    once = incremental.upsert_songs(spark, root, files, initial)
+    twice = incremental.upsert_songs(spark, root, files)
+    expected = incremental.upsert_songs_from_files_job(spark, folder)
+    assert_same_rows([tuple(r) for r in once.collect()], [tuple(r) for r in expected.collect()])
+    assert_same_rows([tuple(r) for r in twice.collect()], [tuple(r) for r in once.collect()])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tunestar.operators.joins import join_checked
 from tunestar.plans import star
 from tunestar.schemas import SONGPLAYS, USERS
+from tunestar.sources import versions
 from tunestar.sources.log_lines import load_staging_events
 from tunestar.sources.song_files import load_staging_songs
 from tunestar.sources.tables import (
@@ -171,6 +172,23 @@ def users_from_state(state: DataFrame) -> DataFrame:
     ).select(*USERS.names)
 
 
+def upsert_users(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
+    """Merge staged actions into the stored latest-action state of ``root`` and
+    commit the result as a new version; merging the same actions again
+    stores the same table. Returns the users table of the new version."""
+    try:
+        state = versions.read_current(spark, root, "user_state")
+    except versions.NoCommittedVersion:
+        state = None
+    merged = latest_action_state(events) if state is None else merge_latest_state(state, events)
+    version = versions.new_version_id()
+    versions.write_tables(root, version, {"user_state": merged})
+    stored = spark.read.parquet(versions.version_path(root, version, "user_state"))
+    versions.write_tables(root, version, {"users": users_from_state(stored)})
+    versions.commit(spark, root, version, ["user_state", "users"])
+    return spark.read.parquet(versions.version_path(root, version, "users"))
+
+
 def upsert_users_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, LOG_TABLE)
     catalog = read_table(spark, data_dir, CATALOG_TABLE)
@@ -202,6 +220,23 @@ def merge_songs(songs: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(updates)
 
 
+def upsert_songs(spark: SparkSession, root: str, song_files: DataFrame, initial: DataFrame | None = None
+                 ) -> DataFrame:
+    """Merge song files into the stored songs table of ``root`` (``initial``
+    seeds an empty store) and commit a new version; idempotent on rerun."""
+    try:
+        songs = versions.read_current(spark, root, "songs")
+    except versions.NoCommittedVersion:
+        if initial is None:
+            raise
+        songs = initial
+    updates, _ = song_updates(song_files)
+    version = versions.new_version_id()
+    versions.write_tables(root, version, {"songs": merge_songs(songs, updates)})
+    versions.commit(spark, root, version, ["songs"])
+    return spark.read.parquet(versions.version_path(root, version, "songs"))
+
+
 def upsert_songs_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     songs = star.build_songs(star.stage_catalog(read_table(spark, data_dir, CATALOG_TABLE)))
     updates, _ = song_updates(read_table(spark, data_dir, SONG_FILES_TABLE))
