@@ -180,7 +180,11 @@ def start_latest_user_state(log_stream: DataFrame, store: BatchStore, checkpoint
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write("users", batch_id, batch)
+        # The stored table is replaced per batch: rows of updated accounts
+        # take the batch's values, all other rows stay as they were.
+        before = store.latest("users", USER_STATE_SCHEMA, before=batch_id)
+        current = batch if before is None else before.join(batch.select("userId"), "userId", "left_anti").unionByName(batch)
+        store.write("users", batch_id, current)
 
     return (
         state.writeStream.outputMode("update").foreachBatch(write_batch)
@@ -193,20 +197,18 @@ USER_STATE_SCHEMA = ("userId string, first_name string, last_name string, gender
 
 
 def current_users(store: BatchStore) -> DataFrame:
-    """The users table as of the newest batch: each account's newest stored row."""
-    rows = store.read("users", USER_STATE_SCHEMA)
-    latest = rows.groupBy("userId").agg(F.max(F.struct("batch_id", *USER_STATE_SCHEMA_COLS)).alias("_r"))
-    return latest.select(
+    """The stored users table as of the newest batch."""
+    rows = store.latest("users", USER_STATE_SCHEMA)
+    if rows is None:
+        rows = store.spark.createDataFrame([], USER_STATE_SCHEMA)
+    return rows.select(
         user_id_int("userId").alias("u_id"),
-        F.col("_r.first_name").alias("u_first_name"), F.col("_r.last_name").alias("u_last_name"),
-        F.col("_r.gender").alias("u_gender"), F.col("_r.level").alias("u_level"),
-        epoch_ms_to_ntz("_r.last_ts").alias("last_seen"), F.col("_r.actions").alias("actions"),
+        F.col("first_name").alias("u_first_name"), F.col("last_name").alias("u_last_name"),
+        F.col("gender").alias("u_gender"), F.col("level").alias("u_level"),
+        epoch_ms_to_ntz("last_ts").alias("last_seen"), "actions",
     )
 
 
-USER_STATE_SCHEMA_COLS = ["first_name", "last_name", "gender", "level", "last_ts", "actions"]
-
-
 def stream_latest_user_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = BatchStore(spark, scratch_path(spark, "stream_users"))
     run_to_end(start_latest_user_state(stream_table(spark, data_dir, LOG_TABLE), store, f"{store.root}/checkpoint"))
