@@ -214,3 +214,25 @@ def test_line_violations_match_python_rules(spark, folder):
     got = log_lines.validate_log_lines(lines, paths)
     assert got.columns == ["file_path", "line_no", "reason"]
     assert_same_rows([tuple(r) for r in got.collect()], expected_violations(data_dir(folder)))
+
+
+def test_large_raw_files_are_split_and_numbered_exactly(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "logs", "2026", "02")
+    os.makedirs(folder)
+    expected = []
+    for f in range(2):
+        name = os.path.join(folder, f"2026-02-0{f + 1}-events.json")
+        with open(name, "w") as fh:
+            for i in range(1, 2001):
+                body = json.dumps({"ts": i, "file": f, "pad": "x" * (i % 37)})
+                fh.write(body + "\n")
+                expected.append((f, i, body))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = log_lines.read_log_line_files(spark, os.path.join(scratch_dir, "logs"))
+        assert lines.rdd.getNumPartitions() > 2
+        got = [(0 if r.file_path.endswith("01-events.json") else 1, r.line_no, r.body) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got) == sorted(expected)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,16 +177,26 @@ def read_log_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw JSON-lines log files under ``path`` (nested folders included) as
     ``file_path, line_no, body`` rows, the shape of the ``log_json`` table.
 
-    Each file is read whole by one task (``wholetext``) so that line numbers
-    are exact; log files are small, bounded by the logging interval.
+    Files are read in splits like any text source, so a very large file is
+    spread over many tasks. A line's number is its position within its split
+    plus the number of lines in the earlier splits of the same file; the
+    per-split counts form a small table (one row per split).
     """
-    files = (
-        spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-        .select(F.input_file_name().alias("_path"), F.col("value"))
-    )
-    lines = files.select(
-        "_path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_pos", "body")
+    lines = (
+        spark.read.option("recursiveFileLookup", "true").text(path)
+        .select(
+            F.input_file_name().alias("file_path"),
+            F.input_file_block_start().alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("body"),
+        )
     )
-    return lines.select(
-        F.col("_path").alias("file_path"), (F.col("_pos") + 1).cast("bigint").alias("line_no"), "body"
+    splits = lines.groupBy("file_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = lines.join(splits.select("file_path", "_block", "_first", "_before"), ["file_path", "_block"])
+    return numbered.select(
+        "file_path",
+        (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
+        "body",
     )
