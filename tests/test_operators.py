@@ -69,3 +69,23 @@ def test_quality_counts(spark):
     over = {r.column_name: (r.max_length, r.over_rows) for r in over_length_counts(df, "t", [("a", 6)]).collect()}
     assert over == {"a": (6, 1)}
     assert [(r.a, r.rows) for r in duplicate_keys(df, ["a"]).collect()] == [("ab", 2)]
+
+
+def test_busy_groups_get_balanced_slices(spark, monkeypatch):
+    from tunestar.operators import ordered
+    rnd = random.Random(4)
+    rows, t = [], 0
+    for _ in range(3000):
+        t += rnd.choice([1, 50, 700, 5000])
+        rows.append((1, t))
+    rows += [(2, 10), (2, 5000)]
+    monkeypatch.setattr(ordered, "CHUNK_ROWS", 100)
+    df = spark.createDataFrame(rows, "user int, ts bigint").withColumn("seq", F.monotonically_increasing_id())
+    chunks = ordered.with_balanced_chunks(df, ["user"], "ts").where("user = 1").select("_chunk").distinct().count()
+    assert chunks > 10
+    runs = ordered_runs(df, ["user"], ["ts", "seq"], None, gap_boundary("ts", 600))
+    got = {}
+    for r in runs.collect():
+        got.setdefault((r.user, r.run_no), []).append(r.ts)
+    want = _runs_by_python(rows, 600)
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}

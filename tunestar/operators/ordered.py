@@ -3,7 +3,8 @@
 Gap sessions, level runs and song transitions all need each row's
 predecessor within a group (an account or a session) ordered by time. A
 window partitioned by the group alone would put a heavily used account into
-one task. Here each group is cut into time chunks:
+one task. Here each group is cut into time chunks (hours, or for a group with
+very many rows, time slices sized to hold a bounded number of rows each):
 
 1. one window per (group, chunk) finds the predecessor of every row but the
    chunk's first, and counts run boundaries inside the chunk;
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tunestar.session import checkpoint_dir
 
 HOUR_MS = 3_600_000
+CHUNK_ROWS = 2_000_000
 
 Boundary = Callable[[Column, Column], Column]
 
@@ -35,11 +37,32 @@ def hour_chunk(ts_ms: str) -> Column:
     return F.floor(F.col(ts_ms) / F.lit(HOUR_MS))
 
 
+def with_balanced_chunks(df: DataFrame, group: list[str], ts_ms: str, target_rows: int | None = None) -> DataFrame:
+    """Add ``_chunk``: hours of ``ts_ms``, except in groups with more than
+    ``target_rows`` rows, whose time span is cut into slices expected to hold
+    about ``target_rows`` rows each.
+
+    The table of such groups has at most (rows / target_rows) entries, a
+    proven bound, so it is broadcast and the rows are not shuffled for it.
+    """
+    target_rows = target_rows or CHUNK_ROWS
+    stats = df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ts_ms).alias("_lo"), F.max(ts_ms).alias("_hi")
+    )
+    busy = stats.where(F.col("_n") > F.lit(target_rows)).select(
+        *group, F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1) * F.lit(float(target_rows)) / F.col("_n"))
+        .alias("_slice")
+    )
+    marked = df.join(F.broadcast(busy), group, "left")
+    chunk = F.when(F.col("_slice").isNull(), hour_chunk(ts_ms)).otherwise(F.floor(F.col(ts_ms) / F.col("_slice")))
+    return marked.withColumn("_chunk", chunk).drop("_slice")
+
+
 def ordered_runs(
     df: DataFrame,
     group: list[str],
     order: list[str],
-    chunk: Column,
+    chunk: Column | None,
     boundary: Boundary | None = None,
 ) -> DataFrame:
     """Add ``prev`` (a struct of ``order`` of the preceding row, null for a
@@ -47,12 +70,15 @@ def ordered_runs(
     group's first row, increased at every row where ``boundary(prev, cur)``.
 
     ``order`` must make rows distinct, or list every column that matters, and
-    ``chunk`` must not decrease along ``order`` within a group.
+    ``chunk`` must not decrease along ``order`` within a group. With
+    ``chunk=None`` the first ``order`` column is a time in epoch milliseconds
+    and chunks are balanced by ``with_balanced_chunks``.
     """
     checkpoint_dir(df.sparkSession)
     cur = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*group, "_chunk").orderBy(*[F.col(c) for c in order])
-    d = df.withColumn("_chunk", chunk).withColumn("_cur", cur)
+    d = with_balanced_chunks(df, group, order[0]) if chunk is None else df.withColumn("_chunk", chunk)
+    d = d.withColumn("_cur", cur)
     d = d.withColumn("_prev_in", F.lag("_cur").over(w))
     if boundary is not None:
         inner = F.when(F.col("_prev_in").isNotNull() & boundary(F.col("_prev_in"), F.col("_cur")), 1).otherwise(0)

@@ -16,7 +16,7 @@ from tunestar.functions.numbers import user_id_int
 from tunestar.functions.text import client_family, state_codes
 from tunestar.functions.timefn import epoch_ms_to_ntz, utc_date, week_monday
 from tunestar.operators.joins import join_checked
-from tunestar.operators.ordered import change_boundary, gap_boundary, hour_chunk, ordered_runs
+from tunestar.operators.ordered import change_boundary, gap_boundary, ordered_runs
 from tunestar.plans import star
 from tunestar.sources.tables import LOG_TABLE, read_table
 
@@ -72,7 +72,7 @@ def gap_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
         d.select("user_id", "ts", "page", "sessionId", "itemInSession", "song", "artist", "level", "auth"),
         group=["user_id"],
         order=["ts", "sessionId", "itemInSession", "page", "artist", "song", "level", "auth"],
-        chunk=hour_chunk("ts"),
+        chunk=None,
         boundary=gap_boundary("ts", gap_ms),
     )
 
@@ -112,7 +112,7 @@ def _level_sequence(log: DataFrame) -> DataFrame:
         d,
         group=["user_id"],
         order=["ts", "sessionId", "itemInSession", "level"],
-        chunk=hour_chunk("ts"),
+        chunk=None,
         boundary=change_boundary("level"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.timefn import week_monday
-from tunestar.operators.ordered import hour_chunk, ordered_runs
+from tunestar.operators.ordered import ordered_runs
 from tunestar.plans import star
 from tunestar.sources.tables import LOG_TABLE, read_table
 
@@ -61,7 +61,7 @@ def song_sequence(log: DataFrame) -> DataFrame:
         plays.select("sessionId", "ts", "itemInSession", "artist", "song"),
         group=["sessionId"],
         order=["ts", "itemInSession", "artist", "song"],
-        chunk=hour_chunk("ts"),
+        chunk=None,
     )
 
 
