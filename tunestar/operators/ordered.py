@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +78,10 @@ def ordered_runs(
     checkpoint_dir(df.sparkSession)
     cur = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*group, "_chunk").orderBy(*[F.col(c) for c in order])
-    d = with_balanced_chunks(df, group, order[0]) if chunk is None else df.withColumn("_chunk", chunk)
+    # The input is read twice when chunks are balanced (group sizes, then the
+    # rows); keep it cached until the checkpoint below has materialised.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if chunk is None else df
+    d = with_balanced_chunks(source, group, order[0]) if chunk is None else df.withColumn("_chunk", chunk)
     d = d.withColumn("_cur", cur)
     d = d.withColumn("_prev_in", F.lag("_cur").over(w))
     if boundary is not None:
@@ -89,6 +93,8 @@ def ordered_runs(
     # Both the rows and the per-chunk table read this pass; cutting it here
     # keeps the scan, de-duplication and sort from running twice.
     d = d.checkpoint(eager=True)
+    if chunk is None:
+        source.unpersist()
 
     chunks = d.groupBy(*group, "_chunk").agg(
         F.min("_cur").alias("_first"), F.max("_cur").alias("_last"), F.sum("_inner").alias("_inner_n")
