@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from tests.test_loading import _table, expected_staging_events, expected_staging_songs
@@ -147,3 +148,16 @@ def test_stored_songs_merge_is_idempotent(spark, scratch_dir):
     expected = incremental.upsert_songs_from_files_job(spark, folder)
     assert_same_rows([tuple(r) for r in once.collect()], [tuple(r) for r in expected.collect()])
     assert_same_rows([tuple(r) for r in twice.collect()], [tuple(r) for r in once.collect()])
+
+
+def test_uncommitted_batch_is_ignored(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    store = os.path.join(scratch_dir, "store")
+    args = [read_table(spark, folder, t) for t in ("log_json", "json_paths", "listen_log", "song_catalog", "song_files")]
+    expected = incremental.incremental_log_load_job(spark, folder)
+    # A stop after the rows of a batch were written but before it was recorded.
+    orphan = expected.limit(10).withColumn("file_path", F.lit("x")).withColumn("batch_id", F.lit("stopped"))
+    orphan.write.partitionBy("batch_id").parquet(f"{store}/songplays")
+    incremental.append_new_log_files(spark, store, *args)
+    stored = incremental.stored_songplays(spark, store).drop("file_path")
+    assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in expected.collect()])

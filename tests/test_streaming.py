@@ -127,3 +127,24 @@ def test_stream_jobs_match_reference_sql(spark, name):
     from tests.conftest import assert_matches_sql
     folder = data_dir("sf0.01")
     assert_matches_sql(getattr(jobs, f"{name}_job")(spark, folder), getattr(jobs, f"{name.upper()}_SQL"), folder)
+
+
+def test_session_stream_resumes_after_a_stop(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "log")
+    _split("listen_log", src, first=2)
+    store = BatchStore(spark, os.path.join(scratch_dir, "store"))
+    ck = os.path.join(scratch_dir, "ck")
+    jobs.run_to_end(jobs.start_user_sessions(_stream(spark, src, "listen_log"), store, ck))
+    _split("listen_log", src)  # the last file arrives after the stop
+    jobs.run_to_end(jobs.start_user_sessions(_stream(spark, src, "listen_log"), store, ck))
+    expected = activity.sessionize_by_gap(read_table(spark, data_dir(FOLDER), "listen_log"))
+    assert_same_rows(_rows(jobs.all_sessions(store)), _rows(expected))
+
+
+def test_replayed_batch_is_not_stored_twice(spark, scratch_dir):
+    store = BatchStore(spark, os.path.join(scratch_dir, "store"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    store.write("t", 0, rows)
+    store.write("t", 0, rows)  # a replay of batch 0 after a restart
+    store.write("t", 1, rows.limit(1))
+    assert store.read("t", "k int, v string").count() == 3
