@@ -236,3 +236,12 @@ def test_large_raw_files_are_split_and_numbered_exactly(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(got) == sorted(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_loaders_match_reference_sql(spark, folder):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(log_lines.load_staging_events_job(spark, data_dir(folder)), log_lines.LOAD_STAGING_EVENTS_SQL,
+                       data_dir(folder))
+    assert_matches_sql(song_files.load_staging_songs_job(spark, data_dir(folder)), song_files.LOAD_STAGING_SONGS_SQL,
+                       data_dir(folder))

@@ -200,3 +200,60 @@ def read_log_line_files(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
         "body",
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+# The same loading rules over the log lines, with the key mapping of the tables
+# written out; a number counts when it is whole and fits its column.
+
+_WHOLE = "(coalesce(r_{c}, '') = '' OR (n_{c} IS NOT NULL AND n_{c} = floor(n_{c}) AND n_{c} BETWEEN {lo} AND {hi}))"
+
+LOAD_STAGING_EVENTS_SQL = f"""
+WITH p AS (SELECT file_path, line_no, body FROM log_json WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+v AS (
+  SELECT file_path, line_no,
+         json_extract_string(body, '$."artist"') AS r_artist,
+         json_extract_string(body, '$."auth"') AS r_auth,
+         json_extract_string(body, '$."firstName"') AS r_first_name,
+         json_extract_string(body, '$."gender"') AS r_gender,
+         json_extract_string(body, '$."itemInSession"') AS r_item,
+         json_extract_string(body, '$."lastName"') AS r_last_name,
+         json_extract_string(body, '$."length"') AS r_length,
+         json_extract_string(body, '$."level"') AS r_level,
+         json_extract_string(body, '$."location"') AS r_location,
+         json_extract_string(body, '$."method"') AS r_method,
+         json_extract_string(body, '$."page"') AS r_page,
+         json_extract_string(body, '$."registration"') AS r_registration,
+         json_extract_string(body, '$."sessionId"') AS r_session,
+         json_extract_string(body, '$."song"') AS r_song,
+         json_extract_string(body, '$."status"') AS r_status,
+         json_extract_string(body, '$."ts"') AS r_ts,
+         json_extract_string(body, '$."userAgent"') AS r_user_agent,
+         json_extract_string(body, '$."userId"') AS r_user
+  FROM p),
+n AS (
+  SELECT *,
+         TRY_CAST(NULLIF(r_item, '') AS DECIMAL(38,8)) AS n_item,
+         TRY_CAST(NULLIF(r_registration, '') AS DECIMAL(38,8)) AS n_registration,
+         TRY_CAST(NULLIF(r_session, '') AS DECIMAL(38,8)) AS n_session,
+         TRY_CAST(NULLIF(r_status, '') AS DECIMAL(38,8)) AS n_status,
+         TRY_CAST(NULLIF(r_ts, '') AS DECIMAL(38,8)) AS n_ts,
+         TRY_CAST(NULLIF(r_user, '') AS DECIMAL(38,8)) AS n_user,
+         TRY_CAST(NULLIF(r_length, '') AS DOUBLE) AS d_length
+  FROM v)
+SELECT r_artist AS artist, r_auth AS auth, r_first_name AS first_name, r_gender AS gender,
+       CAST(n_item AS SMALLINT) AS itemInSession, r_last_name AS last_name,
+       CAST(trunc(d_length) AS DECIMAL(18,0)) AS length, r_level AS level, r_location AS location,
+       r_method AS method, r_page AS page, CAST(n_registration AS BIGINT) AS registration,
+       CAST(n_session AS BIGINT) AS session_id, r_song AS song, CAST(n_status AS SMALLINT) AS status,
+       CAST(n_ts AS BIGINT) AS ts, r_user_agent AS user_agent, CAST(n_user AS BIGINT) AS user_id,
+       file_path, line_no
+FROM n
+WHERE {_WHOLE.format(c="item", lo=-32768, hi=32767)}
+  AND {_WHOLE.format(c="status", lo=-32768, hi=32767)}
+  AND {_WHOLE.format(c="registration", lo=-(2**63), hi=2**63 - 1)}
+  AND {_WHOLE.format(c="session", lo=-(2**63), hi=2**63 - 1)}
+  AND {_WHOLE.format(c="ts", lo=-(2**63), hi=2**63 - 1)}
+  AND {_WHOLE.format(c="user", lo=-(2**63), hi=2**63 - 1)}
+  AND (coalesce(r_length, '') = '' OR d_length IS NOT NULL)
+"""

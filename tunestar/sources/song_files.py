@@ -59,3 +59,33 @@ def read_song_files(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
         .select(F.input_file_name().alias("path"), F.trim(F.col("value")).alias("body"))
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+
+LOAD_STAGING_SONGS_SQL = """
+WITH p AS (SELECT path, body FROM song_files WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+v AS (
+  SELECT path,
+         json_extract_string(body, '$.num_songs') AS num_songs, json_extract_string(body, '$.artist_id') AS artist_id,
+         json_extract_string(body, '$.artist_latitude') AS lat, json_extract_string(body, '$.artist_longitude') AS lon,
+         json_extract_string(body, '$.artist_location') AS artist_location,
+         json_extract_string(body, '$.artist_name') AS artist_name, json_extract_string(body, '$.song_id') AS song_id,
+         json_extract_string(body, '$.title') AS title, json_extract_string(body, '$.duration') AS duration,
+         json_extract_string(body, '$.year') AS year
+  FROM p),
+n AS (
+  SELECT *,
+         TRY_CAST(NULLIF(num_songs, '') AS DECIMAL(38,8)) AS n_num, TRY_CAST(NULLIF(year, '') AS DECIMAL(38,8)) AS n_year,
+         TRY_CAST(NULLIF(lat, '') AS DOUBLE) AS d_lat, TRY_CAST(NULLIF(lon, '') AS DOUBLE) AS d_lon,
+         TRY_CAST(NULLIF(duration, '') AS DOUBLE) AS d_dur
+  FROM v)
+SELECT path, CAST(n_num AS SMALLINT) AS num_songs, artist_id, d_lat AS artist_latitude, d_lon AS artist_longitude,
+       artist_location, artist_name, song_id, title, CAST(trunc(d_dur) AS DECIMAL(18,0)) AS duration,
+       CAST(n_year AS SMALLINT) AS year
+FROM n
+WHERE (coalesce(num_songs, '') = '' OR (n_num IS NOT NULL AND n_num = floor(n_num) AND n_num BETWEEN -32768 AND 32767))
+  AND (coalesce(year, '') = '' OR (n_year IS NOT NULL AND n_year = floor(n_year) AND n_year BETWEEN -32768 AND 32767))
+  AND (coalesce(lat, '') = '' OR d_lat IS NOT NULL) AND (coalesce(lon, '') = '' OR d_lon IS NOT NULL)
+  AND (coalesce(duration, '') = '' OR d_dur IS NOT NULL)
+"""

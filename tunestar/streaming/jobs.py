@@ -19,7 +19,7 @@ from tunestar.functions.timefn import epoch_ms_to_ntz
 from tunestar.plans import star
 from tunestar.schemas import FACT_ORDER, STAGING_EVENTS
 from tunestar.session import scratch_path
-from tunestar.sources.log_lines import load_staging_events
+from tunestar.sources.log_lines import LOAD_STAGING_EVENTS_SQL, load_staging_events
 from tunestar.sources.tables import CATALOG_TABLE, JSON_PATHS_TABLE, LOG_LINES_TABLE, LOG_TABLE, read_table, table_path
 from tunestar.streaming.store import BatchStore
 from tunestar.plans.activity import SESSIONIZE_BY_GAP_SQL
@@ -309,3 +309,5 @@ FROM ({star.USERS_SQL}) u JOIN (
 """
 
 STREAM_USER_SESSIONS_SQL = SESSIONIZE_BY_GAP_SQL
+
+STREAM_INGEST_LOG_LINES_SQL = LOAD_STAGING_EVENTS_SQL
