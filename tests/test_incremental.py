@@ -161,3 +161,11 @@ def test_uncommitted_batch_is_ignored(spark, scratch_dir):
     incremental.append_new_log_files(spark, store, *args)
     stored = incremental.stored_songplays(spark, store).drop("file_path")
     assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in expected.collect()])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("name", ["incremental_log_load", "upsert_users_latest", "upsert_songs_from_files"])
+def test_incremental_jobs_match_reference_sql(spark, name, folder):
+    from tests.conftest import assert_matches_sql
+    job = getattr(incremental, f"{name}_job")
+    assert_matches_sql(job(spark, data_dir(folder)), getattr(incremental, f"{name.upper()}_SQL"), data_dir(folder))

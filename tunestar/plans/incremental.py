@@ -19,8 +19,8 @@ from tunestar.operators.joins import join_checked
 from tunestar.plans import star
 from tunestar.schemas import SONGPLAYS, USERS
 from tunestar.sources import versions
-from tunestar.sources.log_lines import load_staging_events
-from tunestar.sources.song_files import load_staging_songs
+from tunestar.sources.log_lines import LOAD_STAGING_EVENTS_SQL, load_staging_events
+from tunestar.sources.song_files import LOAD_STAGING_SONGS_SQL, load_staging_songs
 from tunestar.sources.tables import (
     CATALOG_TABLE,
     JSON_PATHS_TABLE,
@@ -242,3 +242,67 @@ def upsert_songs_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame
     updates, _ = song_updates(read_table(spark, data_dir, SONG_FILES_TABLE))
     return merge_songs(songs, updates)
 
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+
+_LATEST_FILES = f"""
+good_songs AS ({LOAD_STAGING_SONGS_SQL}),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY path DESC) AS rn
+                          FROM good_songs) WHERE rn = 1)"""
+
+_ACCEPTED = f"""
+staged AS ({LOAD_STAGING_EVENTS_SQL}),
+remaining AS (SELECT * FROM staged WHERE file_path NOT IN (SELECT DISTINCT src_file FROM listen_log
+                                                           WHERE src_file IS NOT NULL)),
+{_LATEST_FILES},
+cat AS (SELECT artist_name, title, CAST(trunc(duration) AS DECIMAL(18,0)) AS duration, song_id, artist_id
+        FROM song_catalog WHERE song_id NOT IN (SELECT song_id FROM latest WHERE song_id IS NOT NULL)
+        UNION ALL SELECT artist_name, title, duration, song_id, artist_id FROM latest),
+keys AS (SELECT DISTINCT artist_name, title, duration FROM cat
+         WHERE artist_name IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL),
+flagged AS (SELECT r.*, EXISTS (SELECT 1 FROM keys k WHERE k.artist_name = r.artist AND k.title = r.song
+                                                      AND k.duration = r.length) AS matched
+            FROM remaining r),
+accepted AS (SELECT * FROM flagged WHERE ts IS NOT NULL AND NOT coalesce(length(gender) > 6, false)
+                                       AND NOT (matched AND user_id IS NULL))"""
+
+INCREMENTAL_LOG_LOAD_SQL = f"""
+WITH {_ACCEPTED},
+m AS (SELECT make_timestamp((a.ts // 1000) * 1000000) AS sp_start_time, CAST(a.user_id AS INTEGER) AS sp_user_id,
+             a.level AS sp_level, c.song_id AS sp_song_id, c.artist_id AS sp_artist_id,
+             a.session_id AS sp_session_id, a.location AS sp_location, a.user_agent AS sp_user_agent
+      FROM accepted a JOIN cat c ON a.artist = c.artist_name AND a.song = c.title AND a.length = c.duration),
+n0 AS (SELECT count(*) AS n FROM ({star.SONGPLAY_MATCHES_SQL}))
+SELECT CAST(n0.n + row_number() OVER (ORDER BY sp_start_time NULLS LAST, sp_user_id NULLS LAST, sp_level NULLS LAST,
+           sp_song_id NULLS LAST, sp_artist_id NULLS LAST, sp_session_id NULLS LAST, sp_location NULLS LAST,
+           sp_user_agent NULLS LAST) - 1 AS BIGINT) AS sp_id, m.*
+FROM m, n0
+"""
+
+UPSERT_USERS_LATEST_SQL = f"""
+WITH {_ACCEPTED},
+acts AS (SELECT CAST(NULLIF(userId, '') AS BIGINT) AS user_id, ts, sessionId AS session_id, itemInSession,
+                firstName AS first_name, lastName AS last_name, gender, level FROM listen_log
+         UNION ALL
+         SELECT user_id, ts, session_id, itemInSession, first_name, last_name, gender, level FROM accepted)
+SELECT CAST(user_id AS INTEGER) AS u_id, first_name AS u_first_name, last_name AS u_last_name, gender AS u_gender,
+       level AS u_level
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, session_id DESC NULLS LAST,
+             itemInSession DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+             gender DESC NULLS LAST, level DESC NULLS LAST) AS rn
+      FROM acts WHERE user_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+UPSERT_SONGS_FROM_FILES_SQL = f"""
+WITH good_songs AS ({LOAD_STAGING_SONGS_SQL}),
+usable AS (SELECT * FROM good_songs WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL
+                                      AND year IS NOT NULL AND duration IS NOT NULL),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY path DESC) AS rn FROM usable)
+           WHERE rn = 1)
+SELECT song_id AS s_id, title AS s_title, artist_id AS s_artist_id, CAST(year AS INTEGER) AS s_year,
+       duration AS s_duration FROM latest
+UNION ALL
+SELECT * FROM ({star.SONGS_SQL}) s WHERE s.s_id NOT IN (SELECT song_id FROM latest)
+"""
