@@ -245,3 +245,10 @@ def test_loaders_match_reference_sql(spark, folder):
                        data_dir(folder))
     assert_matches_sql(song_files.load_staging_songs_job(spark, data_dir(folder)), song_files.LOAD_STAGING_SONGS_SQL,
                        data_dir(folder))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_line_violations_match_reference_sql(spark, folder):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(log_lines.validate_log_lines_job(spark, data_dir(folder)), log_lines.VALIDATE_LOG_LINES_SQL,
+                       data_dir(folder))

@@ -126,3 +126,11 @@ def similar_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_play_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_play_sample(read_table(spark, data_dir, LOG_TABLE))
+
+
+# Reference SQL (DuckDB): heavy hitters are counted exactly, so the exact answer is the reference.
+
+HEAVY_HITTER_SONGS_SQL = f"""
+WITH c AS (SELECT sp_song_id AS song_id, count(*) AS plays FROM ({star.SONGPLAY_MATCHES_SQL}) GROUP BY 1)
+SELECT song_id, plays FROM c WHERE plays >= 0.001 * (SELECT sum(plays) FROM c)
+"""

@@ -209,7 +209,8 @@ def read_log_line_files(spark: SparkSession, path: str) -> DataFrame:
 _WHOLE = "(coalesce(r_{c}, '') = '' OR (n_{c} IS NOT NULL AND n_{c} = floor(n_{c}) AND n_{c} BETWEEN {lo} AND {hi}))"
 
 LOAD_STAGING_EVENTS_SQL = f"""
-WITH p AS (SELECT file_path, line_no, body FROM log_json WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+WITH p AS (SELECT file_path, line_no, body FROM (SELECT file_path, line_no, CASE WHEN json_valid(body) THEN body END AS body FROM log_json)
+           WHERE body IS NOT NULL AND json_type(body) = 'OBJECT'),
 v AS (
   SELECT file_path, line_no,
          json_extract_string(body, '$."artist"') AS r_artist,
@@ -257,3 +258,41 @@ WHERE {_WHOLE.format(c="item", lo=-32768, hi=32767)}
   AND {_WHOLE.format(c="user", lo=-(2**63), hi=2**63 - 1)}
   AND (coalesce(r_length, '') = '' OR d_length IS NOT NULL)
 """
+
+_NUMBER_OK = "(r_{c} IS NULL OR r_{c} = '' OR (TRY_CAST(r_{c} AS DECIMAL(38,8)) IS NOT NULL AND " \
+             "TRY_CAST(r_{c} AS DECIMAL(38,8)) = floor(TRY_CAST(r_{c} AS DECIMAL(38,8)))))"
+
+VALIDATE_LOG_LINES_SQL = f"""
+WITH p AS (SELECT file_path, line_no,
+                  CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok,
+                  CASE WHEN json_valid(body) THEN body END AS body
+           FROM log_json),
+v AS (
+  SELECT file_path, line_no,
+         json_extract_string(body, '$."itemInSession"') AS r_item,
+         json_extract_string(body, '$."registration"') AS r_registration,
+         json_extract_string(body, '$."sessionId"') AS r_session,
+         json_extract_string(body, '$."status"') AS r_status,
+         json_extract_string(body, '$."ts"') AS r_ts,
+         json_extract_string(body, '$."userId"') AS r_user,
+         json_extract_string(body, '$."page"') AS page,
+         json_extract_string(body, '$."auth"') AS auth,
+         json_extract_string(body, '$."gender"') AS gender,
+         json_extract_string(body, '$."level"') AS level,
+         json_extract_string(body, '$."method"') AS method
+  FROM p WHERE ok)
+SELECT file_path, line_no, 'not_json' AS reason FROM p WHERE NOT ok
+UNION ALL
+SELECT file_path, line_no, 'bad_number' FROM v
+WHERE NOT ({_NUMBER_OK.format(c="item")} AND {_NUMBER_OK.format(c="registration")}
+           AND {_NUMBER_OK.format(c="session")} AND {_NUMBER_OK.format(c="status")}
+           AND {_NUMBER_OK.format(c="ts")} AND {_NUMBER_OK.format(c="user")})
+UNION ALL
+SELECT file_path, line_no, 'missing_ts' FROM v WHERE r_ts IS NULL
+UNION ALL
+SELECT file_path, line_no, 'missing_user' FROM v WHERE page = 'NextSong' AND (r_user IS NULL OR r_user = '')
+UNION ALL
+SELECT file_path, line_no, 'over_limit' FROM v
+WHERE coalesce(length(auth) > 10, false) OR coalesce(length(gender) > 6, false) OR coalesce(length(level) > 6, false)
+   OR coalesce(length(method) > 6, false) OR coalesce(length(page) > 20, false)
+"""

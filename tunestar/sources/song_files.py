@@ -64,7 +64,8 @@ def read_song_files(spark: SparkSession, path: str) -> DataFrame:
 # Reference SQL (DuckDB) ------------------------------------------------------------
 
 LOAD_STAGING_SONGS_SQL = """
-WITH p AS (SELECT path, body FROM song_files WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+WITH p AS (SELECT path, body FROM (SELECT path, CASE WHEN json_valid(body) THEN body END AS body FROM song_files)
+           WHERE body IS NOT NULL AND json_type(body) = 'OBJECT'),
 v AS (
   SELECT path,
          json_extract_string(body, '$.num_songs') AS num_songs, json_extract_string(body, '$.artist_id') AS artist_id,
