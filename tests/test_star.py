@@ -66,3 +66,16 @@ def test_peak_time_for_one_title_agrees_with_all_titles(spark):
     assert (one.t_hour, one.plays) == (best.peak_hour, best.plays)
     by_day = reports.peak_time_for_song(fact, time, dim, best.s_title, part="t_weekday", k=3).collect()
     assert 1 <= len(by_day) <= 3 and by_day[0].plays >= by_day[-1].plays
+
+
+def test_fact_ids_do_not_depend_on_partitioning(spark):
+    folder = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in star.songplays_job(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
