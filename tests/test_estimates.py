@@ -108,3 +108,12 @@ def test_hot_buckets_are_split_without_losing_similar_pairs(spark, monkeypatch):
     high = {p for p, j in truth.items() if j >= 0.7}
     assert high and len(high & got) >= 0.9 * len(high)
     assert all(truth[p] >= 0.5 for p in got)
+
+
+def test_stored_sketches_merge_to_the_whole(spark):
+    fact = star.songplay_matches_job(spark, data_dir("sf0.01"))
+    first, second = fact.where("sp_user_id % 2 = 0"), fact.where("sp_user_id % 2 = 1")
+    merged = {r.song_id: r.listeners for r in estimates.merge_listener_sketches(
+        estimates.listener_sketches(first), estimates.listener_sketches(second)).collect()}
+    whole = {r.song_id: r.listeners for r in estimates.approx_listeners_per_song(fact).collect()}
+    assert merged == whole

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators.sketches import (
+    HLL_LG_K,
     approx_distinct_by,
     approx_quantiles,
     frequent_items,
@@ -42,6 +43,24 @@ def approx_listeners_per_song(fact: DataFrame) -> DataFrame:
     return est.select(F.col("sp_song_id").alias("song_id"), F.col("n").alias("listeners"))
 
 
+def listener_sketches(fact: DataFrame) -> DataFrame:
+    """Per song, a mergeable HLL sketch of its listeners, to store and combine
+    with the sketches of later data instead of rescanning old plays."""
+    return fact.groupBy(F.col("sp_song_id").alias("song_id")).agg(
+        F.hll_sketch_agg(F.col("sp_user_id"), HLL_LG_K).alias("sketch")
+    )
+
+
+def merge_listener_sketches(*sketches: DataFrame) -> DataFrame:
+    """Union stored sketches per song and estimate the distinct listeners."""
+    stacked = sketches[0]
+    for more in sketches[1:]:
+        stacked = stacked.unionByName(more)
+    return stacked.groupBy("song_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("listeners")
+    )
+
+
 def approx_session_length_quantiles(log: DataFrame) -> DataFrame:
     sessions = activity.session_summary(log)
     q = approx_quantiles(sessions, "first_level", "actions", QUANTILES)
