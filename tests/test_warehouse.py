@@ -53,3 +53,13 @@ def test_export_counts_and_round_trip(spark, scratch_dir):
     back = versions.read_current(spark, root, "songplays").select(*built.columns)
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in built.collect()])
     assert read_table(spark, folder, "listen_log").count() > 0
+
+
+def test_rewriting_the_export_replaces_it(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "export")
+    first = {tuple(r) for r in warehouse.export_star_partitioned(spark, folder, root).collect()}
+    second = {tuple(r) for r in warehouse.export_star_partitioned(spark, folder, root).collect()}
+    assert first == second
+    stored = versions.read_current(spark, root, "time").count()
+    assert stored == star.build_time(star.coerce_log(read_table(spark, folder, "listen_log"))).count()
