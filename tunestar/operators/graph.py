@@ -53,34 +53,45 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("id", "score")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component: ``nodes(id)``, ``edges(src, dst)``
     (undirected) -> ``(id, component)``.
+    """
+    stars = component_links(edges).select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return nodes.join(stars, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def component_links(edges: DataFrame) -> DataFrame:
+    """One row ``(src, dst)`` for each node that is not the smallest of its
+    component; ``dst`` is that smallest node. Ids may be of any ordered type.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label's node. Labels only decrease and always name a node of the same
-    component, so the fixpoint is the component minimum.
+    Alternates two steps until the edges stop changing. The large-star step ties a
+    node's larger neighbours to the smallest node around it, the small-star step
+    ties the smaller ones to it. Each pair of steps shortens long paths by a
+    constant factor, so rounds grow with the logarithm of the longest path.
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        from_neighbours = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy(
-            F.col("src").alias("id")
-        ).agg(F.min("label").alias("_n"))
-        step = labels.join(from_neighbours, "id", "left").select(
-            "id", F.least("label", F.coalesce("_n", "label")).alias("label"), F.col("label").alias("_old")
+    checkpoint_dir(edges.sparkSession)
+    current = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).where(
+        F.col("src") != F.col("dst")
+    ).distinct().checkpoint(eager=True)
+    seen = _fingerprint(current)
+    while seen[0]:
+        turned = current.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        around = current.unionByName(turned)
+        smallest = around.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_least"))
+        larger = turned.join(smallest, "src").select(F.col("dst").alias("src"), F.col("_least").alias("dst")).distinct()
+        least = larger.groupBy("src").agg(F.min("dst").alias("_least"))
+        smaller = larger.join(least, "src").where(F.col("dst") != F.col("_least")).select(
+            F.col("dst").alias("src"), F.col("_least").alias("dst")
         )
-        hop = step.select(F.col("id").alias("_hop"), F.col("label").alias("_hop_label"))
-        jumped = (
-            step.join(hop, step.label == hop._hop, "left")
-            .select("id", F.least("label", F.coalesce("_hop_label", "label")).alias("label"), "_old")
-            .checkpoint(eager=True)
-        )
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if changed == 0:
+        current = smaller.unionByName(least.select("src", F.col("_least").alias("dst"))).distinct().checkpoint(eager=True)
+        now = _fingerprint(current)
+        if now == seen:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        seen = now
+    return current
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """The number of edges and an order-free sum of their hashes."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
