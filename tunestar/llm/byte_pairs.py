@@ -62,8 +62,8 @@ WITH RECURSIVE tokens(spot, id, done) AS (
 SELECT (spot >> 32)::INT AS piece, list(id ORDER BY spot) AS ids FROM tokens WHERE done GROUP BY 1 ORDER BY 1"""
 
 DECODE_SQL = """
-SELECT text, unhex(string_agg(hex, '' ORDER BY place)) AS bytes
-FROM given JOIN vocabulary USING (id) GROUP BY text ORDER BY text"""
+SELECT text, unhex(string_agg(hex, '')) AS bytes
+FROM (SELECT text, hex FROM given JOIN vocabulary USING (id) ORDER BY text, place) GROUP BY text ORDER BY text"""
 
 
 class BytePairs:
@@ -81,16 +81,20 @@ class BytePairs:
         self.db.register("words", words)
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM words")
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.index = PieceIndex(self._contract)
+        self.index = PieceIndex(self._learn)
+        self.known = np.zeros(0, np.int32)  # the ids of all pieces in the index, one after another
 
     def _table(self, name: str, columns: tuple[str, ...], values: np.ndarray) -> None:
         self.db.register("rows", pa.table(dict(zip(columns, values))))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM rows")
 
-    def _contract(self, pieces: list[str]) -> list[np.ndarray]:
+    def _learn(self, pieces: list[str]) -> np.ndarray:
+        """Encode new pieces; the number of each is its place in ``known`` and its length."""
+        if not len(self.index.values):
+            self.known = self.known[:0]
         encoded = [p.encode() for p in pieces]
         sizes = np.array([len(p) for p in encoded])
-        out: list[np.ndarray] = [None] * len(pieces)
+        span = np.zeros(len(pieces), np.int64)
         for chosen, query in ((sizes <= SHORT_PIECE, CONTRACT_SHORT_SQL), (sizes > SHORT_PIECE, CONTRACT_LONG_SQL)):
             at = np.flatnonzero(chosen)
             if not len(at):
@@ -100,18 +104,19 @@ class BytePairs:
             ids = self.bytes[np.frombuffer(b"".join([encoded[i] for i in at]), np.uint8)]
             self.db.register("symbols", pa.table({"spot": np.repeat(np.arange(len(at)), n) << 32 | place, "id": ids}))
             found = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
-            cuts, flat = found.offsets.to_numpy(), found.values.to_numpy()
-            for i, a, b in zip(at, cuts[:-1], cuts[1:]):
-                out[i] = flat[a:b].copy()
-        return out
+            cuts = found.offsets.to_numpy().astype(np.int64)
+            span[at] = (len(self.known) + cuts[:-1]) << 32 | np.diff(cuts)
+            self.known = np.concatenate([self.known, found.values.to_numpy()[: cuts[-1]]])
+        return span
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
-        slots, pieces = self.index.look_up(texts)
-        parts = [self.index.values[s] for s in slots]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(pieces)])]
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(parts or [np.zeros(0, np.int32)])))
+        span, pieces = self.index.look_up(texts)
+        start, size = span >> 32, span & 0xFFFFFFFF
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.known[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)]
+        cuts = ends[np.concatenate([[0], np.cumsum(pieces)])]
+        return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for."""

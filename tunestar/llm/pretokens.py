@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +14,21 @@ _find = regex.compile(PATTERN).findall
 
 
 class PieceIndex:
-    """Numbers for distinct pieces, worked out once per piece and kept between batches.
+    """A number for each distinct piece, worked out once and kept between batches.
 
-    ``learn`` turns new pieces into one value each. After ``limit`` pieces the index
+    ``learn`` turns new pieces into one number each. After ``limit`` pieces the index
     starts afresh, so its memory stays bounded.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Iterable], limit: int = 400_000):
+    def __init__(self, learn: Callable[[list[str]], np.ndarray], limit: int = 800_000):
         self.learn, self.limit = learn, limit
         self.slots: dict[str, int] = {}
-        self.values: list = []
+        self.values = np.zeros(0, np.int64)
 
     def look_up(self, texts: list[str], split: Callable[[str], list[str]] = _find) -> tuple[np.ndarray, np.ndarray]:
-        """Slots in ``values`` of all pieces in order, and the number of pieces of each text."""
+        """The numbers of all pieces in order, and how many pieces each text has."""
         if len(self.slots) > self.limit:
-            self.slots, self.values = {}, []
+            self.slots, self.values = {}, self.values[:0]
         pieces: list[str] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
@@ -39,10 +39,11 @@ class PieceIndex:
         distinct = coded.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.slots]
         if new:
+            learnt = self.learn(new)
             self.slots.update(zip(new, range(len(self.values), len(self.values) + len(new))))
-            self.values.extend(self.learn(new))
+            self.values = np.concatenate([self.values, learnt])
         slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))
-        return slots[coded.indices.to_numpy(False)] if len(pieces) else slots, counts
+        return self.values[slots[coded.indices.to_numpy(False)]] if len(pieces) else slots, counts
 
 
 def read_bytes(path: str) -> bytes:

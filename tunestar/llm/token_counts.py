@@ -117,8 +117,8 @@ def _count(definition: bytes, texts: pa.Array) -> np.ndarray:
     plain = texts.fill_null("").to_pylist()
     extra = np.array([len(special.findall(t)) for t in plain])
     parts = [special.split(t) if n else [t] for t, n in zip(plain, extra)]
-    slots, pieces = index.look_up([p for part in parts for p in part], split)
-    values = np.concatenate([[0], np.cumsum(np.array(index.values, np.int64)[slots])])
+    tokens, pieces = index.look_up([p for part in parts for p in part], split)
+    values = np.concatenate([[0], np.cumsum(tokens)])
     ends = np.concatenate([[0], np.cumsum(pieces)])[np.cumsum([0, *map(len, parts)])]
     return np.diff(values[ends]) + extra
 
