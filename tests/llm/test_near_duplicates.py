@@ -63,8 +63,9 @@ def test_similar_sets_share_a_key():
         for _ in range(60):
             a = np.unique(rng.integers(0, 2 ** 64, size, np.uint64))
             cut = rng.integers(0, size * 20 // 180 + 1)
-            b = np.unique(np.concatenate([a[cut:], rng.integers(0, 2 ** 64, cut, np.uint64)]))
-            c = a[size * 20 // 100:]
+            shuffled = rng.permutation(a)  # hashed tokens that differ are spread evenly
+            b = np.unique(np.concatenate([shuffled[cut:], rng.integers(0, 2 ** 64, cut, np.uint64)]))
+            c = np.sort(shuffled[size * 20 // 100:])
             for other in (b, c):
                 both = len(np.intersect1d(a, other))
                 if 100 * both >= 80 * (len(a) + len(other) - both):

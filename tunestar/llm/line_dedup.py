@@ -62,11 +62,14 @@ def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 def _matched_sets(lines: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``set_key`` of each set that is similar to one that first occurs earlier."""
     prefix = F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
-    starts = lines.select("set_key", "size", F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("at", "token"))
-    shared = starts.groupBy("token").agg(F.min("set_key").alias("_a"), F.max("set_key").alias("_b")).where("_a < _b").select("token")
+    starts = lines.where(F.size("tokens") > 0).select(
+        "set_key", "size", F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("at", "token")).repartition("token")
+    # This names all columns, so that both uses of ``starts`` read the same shuffled rows.
+    shared = starts.groupBy("token").agg(F.min(F.struct("set_key", "size", "at")).alias("_a"), F.max("set_key").alias("_b")).where(
+        "_a.set_key < _b").select("token")
     met = starts.join(shared, "token").distinct().join(sets, "set_key").checkpoint(eager=True)
-    tokens = lines.join(met.select("set_key").distinct(), "set_key", "left_semi").select("set_key", "tokens").dropDuplicates(
-        ["set_key"]).checkpoint(eager=True)
+    tokens = lines.where(F.size("tokens") > 0).select("set_key", "tokens").join(
+        met.select("set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
 
     leaders = met.groupBy("token").agg(F.min(F.struct("first", "set_key", "size", "at")).alias("e")).select("token", "e.*")
     near = _verify(_pairs(met, leaders, percent), tokens, percent)
@@ -137,7 +140,12 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, common: tuple[np.n
                 text = np.searchsorted(before, number, side="right") - 1
                 rows = batch.slice(a, b - a).take(pa.array(text))
                 key = mix(np.add.reduceat(mix(token + np.uint64(1)), first) + size.astype(np.uint64)) if len(first) else token
-                lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)).astype(np.int32)), pa.array(token.astype(np.uint32).view(np.int32)))
+                # Of equal lines nearby, one carries the tokens.
+                once = np.zeros(len(first), bool)
+                once[np.unique(key, return_index=True)[1]] = True
+                token = token[np.repeat(once, size)].astype(np.uint32).view(np.int32)
+                ends = np.append(0, np.cumsum(np.where(once, size, 0))).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(token))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_key"), pa.array((number - before[text]).astype(np.int32)),
                      pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)), lists],

@@ -7,7 +7,9 @@ connected component of each document; every link between different texts counts.
 2. Families. Similar sets differ in few tokens, so when the token space is cut into
    more ranges than that, some range holds the same tokens in both. Every set emits
    one key per range; sets that share a key belong to one family. Keys cover several
-   tokens each, so common passages rarely tie unrelated documents together.
+   tokens each, so common passages rarely tie unrelated documents together. Large sets
+   emit only ``RANGES`` of their ranges. Each of those is equal in both sets with a
+   chance above one half, so two similar sets miss each other less than once in 10^9.
 3. Each document goes to its one family's task, where a signature tree
    (``signature_tree``) finds the links. A family above ``BLOCK_TOKENS`` is first
    compared with its smallest member. Documents that link to it are one component
@@ -32,6 +34,7 @@ from tunestar.operators.graph import component_links
 from tunestar.session import checkpoint_dir
 
 BLOCK_TOKENS = 4_000_000
+RANGES = 32
 _RESEEDS = 8
 _NO_ID = 1 << 62  # rows without an id get stand-in ids from here on
 
@@ -46,7 +49,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_to
     never names a component. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    stand_in = F.lit(_NO_ID) + F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(_NO_ID - 1))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("node"), "text")
     keyed = texts.mapInArrow(
         lambda batches: _keys(batches, words, percent), "doc_id long, node long, size long, digest binary, keys array<long>"
     ).checkpoint(eager=True)
@@ -76,15 +80,17 @@ def _family_links(texts: DataFrame, keyed: DataFrame, folded: DataFrame, familie
     totals = listed.groupBy("family").agg(F.sum("size").alias("family_size"))
     listed = listed.join(totals, "family").checkpoint(eager=True)
 
-    rows = texts.mapInArrow(lambda batches: _sets(batches, words), "node long, digest binary, tokens binary")
-    small = rows.join(listed.where(F.col("family_size") <= block_tokens).hint("shuffle_hash"), ["node", "digest"])
-    small = small.dropDuplicates(["node", "digest"]).select("family", F.lit(0).alias("part"), "node", "tokens", F.lit(True).alias("open"))
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        rows = texts.select("node", "text").join(chosen.hint("shuffle_hash"), "node")
+        return rows.mapInArrow(lambda batches: _sets(batches, words), "family long, node long, size long, tokens binary")
+
+    small = sets_of(listed.where(F.col("family_size") <= block_tokens)).select(
+        "family", F.lit(0).alias("part"), "node", "tokens", F.lit(True).alias("open"))
     blocks = small
     large = listed.where(F.col("family_size") > block_tokens)
     led = None
     if large.limit(1).count():
-        wide = rows.join(large.hint("shuffle_hash"), ["node", "digest"]).dropDuplicates(["node", "digest"]).select(
-            "family", "node", "tokens", F.col("size"))
+        wide = sets_of(large)
         leader = wide.where("node = family").groupBy("family").agg(F.min("tokens").alias("leader"))
         marked = wide.join(leader, "family").mapInPandas(
             lambda frames: _compare_leader(frames, percent), "family long, node long, tokens binary, size long, open boolean"
@@ -111,20 +117,14 @@ def _digest(tokens: np.ndarray) -> bytes:
     return blake2b(tokens.tobytes(), digest_size=12).digest()
 
 
-def _nodes(batch: pa.RecordBatch, digests: list[bytes]) -> np.ndarray:
-    """The document ids; a row without one gets a stand-in that follows from its text."""
-    ids = batch.column("doc_id")
-    stand_in = np.array([int.from_bytes(d[:7], "little") for d in digests], np.int64) + _NO_ID
-    return np.where(ids.is_null().to_numpy(False), stand_in, ids.fill_null(0).to_numpy(False))
-
-
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The sets of texts whose digest is the one looked for; an id can have other texts too."""
     for batch in batches:
         sets = list(shingle_sets(batch.column("text"), words))
-        digests = [_digest(s) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(_nodes(batch, digests)), pa.array(digests, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["node", "digest", "tokens"])
+        wanted = batch.column("digest").to_pylist()
+        tokens = pa.array([s.tobytes() if _digest(s) == d else None for s, d in zip(sets, wanted)], pa.binary())
+        out = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("family", "node", "size")), tokens], ["family", "node", "size", "tokens"])
+        yield out.filter(tokens.is_valid())
 
 
 def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -134,7 +134,7 @@ def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterat
         keys = [family_keys(s, percent) for s in sets]
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(_nodes(batch, digests)), pa.array([len(s) for s in sets], pa.int64()),
+            [batch.column("doc_id"), batch.column("node"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array(digests, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))],
             ["doc_id", "node", "size", "digest", "keys"])
 
@@ -146,19 +146,22 @@ def _class_start(c: int) -> int:
 
 @lru_cache(512)
 def _ranges(c: int, percent: int) -> tuple[int, np.ndarray]:
-    """The most tokens in which similar sets of this class differ, and the cuts of the token space."""
+    """How many ranges are equal in similar sets of this class at least, and the bounds of the
+    ranges. With 0, the bounds are those of a share of many ranges."""
     differ = (100 - percent) * 2 * (_class_start(c + 1) - 1) // (100 + percent)
     n = differ + 1 + (differ // 8 + 2 if differ else 0)
-    return differ, (np.arange(n, dtype=np.float64) * (2.0 ** 64 / n)).astype(np.uint64)
+    if n <= RANGES:
+        return n - differ, (np.arange(n) * (2.0 ** 64 / n)).astype(np.uint64)
+    return 0, (np.arange(RANGES + 1) * (2.0 ** 64 / (differ * 3 // 2))).astype(np.uint64)
 
 
 def family_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted set, of which any two similar sets share at least one.
 
     A pair meets in the size class of its larger set, so a set also emits keys for the
-    next classes that a similar set can be in. At least ``ranges - differ`` ranges are equal
-    in both. If a set has that many empty ranges, those could be the equal ones; it
-    then emits further keys with the tokens scrambled anew.
+    next classes that a similar set can be in. If a set has as many empty ranges as need
+    to be equal, those could be the equal ones; it then emits further keys with the tokens
+    scrambled anew.
     """
     size = len(tokens)
     if not size:
@@ -168,20 +171,23 @@ def family_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
         c += 1
     keys = []
     while _class_start(c) * percent <= 100 * size:
-        differ, cuts = _ranges(c, percent)
+        equal, bounds = _ranges(c, percent)
         values = tokens
         for seed in range(_RESEEDS):
-            first = np.searchsorted(values, cuts)
-            filled = np.diff(first, append=size) > 0
-            sums = np.add.reduceat(mix(values), first[filled])
-            keys.append(mix(sums + mix((np.flatnonzero(filled) << 16 | c << 4 | seed).astype(np.uint64))))
-            if len(cuts) - filled.sum() < len(cuts) - differ:
+            first = np.searchsorted(values, bounds)
+            if not equal:
+                values, first = values[: first[-1]], first[:-1]
+            filled = np.diff(first, append=len(values)) > 0
+            if filled.any():
+                sums = np.add.reduceat(mix(values), first[filled])
+                keys.append(mix(sums + mix((np.flatnonzero(filled) << 16 | c << 4 | seed).astype(np.uint64))))
+            if not equal or len(bounds) - filled.sum() < equal:
                 break
             values = np.sort(mix(values + np.uint64(seed + 1)))
         else:
             keys.append(mix(np.array([c], np.uint64)))
         c += 1
-    return distinct(np.concatenate(keys)).view(np.int64)
+    return distinct(np.concatenate(keys or [tokens[:1]])).view(np.int64)
 
 
 def _compare_leader(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
