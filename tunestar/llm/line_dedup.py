@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.llm.joins import broadcast_if_small
 from tunestar.llm.words import mix, shingle_hashes, split_words, text_slices
 from tunestar.session import checkpoint_dir
 
@@ -69,7 +70,7 @@ def _matched_sets(lines: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "_a.set_key < _b").select("token")
     met = starts.join(shared, "token").distinct().join(sets, "set_key").checkpoint(eager=True)
     tokens = lines.where(F.size("tokens") > 0).select("set_key", "tokens").join(
-        met.select("set_key").distinct(), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
+        broadcast_if_small(met.select("set_key").distinct()), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
 
     leaders = met.groupBy("token").agg(F.min(F.struct("first", "set_key", "size", "at")).alias("e")).select("token", "e.*")
     near = _verify(_pairs(met, leaders, percent), tokens, percent)
@@ -110,7 +111,7 @@ def _line_shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np
 def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Shingles seen three times or more within a few megabytes of text."""
     for batch in batches:
-        for a, b in text_slices(batch.column("text")):
+        for a, b in text_slices(batch.column("text"), 1 << 20):
             hashes, _, _ = _line_shingles(batch.column("text").slice(a, b - a), words)
             token, n = np.unique((hashes >> np.uint64(32)).astype(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(token[n > 2]), pa.array(n[n > 2].astype(np.int64))], ["token", "n"])
@@ -121,7 +122,7 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, common: tuple[np.n
     known, times = common
     weight = np.append(np.minimum(64 * np.log2(times + 1), 4095), 0).astype(np.uint64)
     for batch in batches:
-        for a, b in text_slices(batch.column("text")):
+        for a, b in text_slices(batch.column("text"), 1 << 20):
             hashes, line, before = _line_shingles(batch.column("text").slice(a, b - a), words)
             where, at = np.unique(line, return_inverse=True)
             for start in range(0, len(where), 1 << 20):

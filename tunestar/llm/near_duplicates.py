@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.llm.joins import broadcast_if_small
 from tunestar.llm.signature_tree import Sets, link, similar
 from tunestar.llm.words import distinct, mix, shingle_sets
 from tunestar.operators.graph import component_links
@@ -81,7 +82,7 @@ def _family_links(texts: DataFrame, keyed: DataFrame, folded: DataFrame, familie
     listed = listed.join(totals, "family").checkpoint(eager=True)
 
     def sets_of(chosen: DataFrame) -> DataFrame:
-        rows = texts.select("node", "text").join(chosen.hint("shuffle_hash"), "node")
+        rows = texts.select("node", "text").join(broadcast_if_small(chosen), "node")
         return rows.mapInArrow(lambda batches: _sets(batches, words), "family long, node long, size long, tokens binary")
 
     small = sets_of(listed.where(F.col("family_size") <= block_tokens)).select(
