@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.joins import broadcast_if_small
 from tunestar.llm.signature_tree import Sets, link, similar
-from tunestar.llm.words import distinct, mix, shingle_sets
+from tunestar.llm.words import distinct, mix, shingle_sets, text_slices
 from tunestar.operators.graph import component_links
 from tunestar.session import checkpoint_dir
 
@@ -118,9 +118,16 @@ def _digest(tokens: np.ndarray) -> bytes:
     return blake2b(tokens.tobytes(), digest_size=12).digest()
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces of a few megabytes of text, as sets are larger than their texts."""
+    for batch in batches:
+        for a, b in text_slices(batch.column("text")):
+            yield batch.slice(a, b - a)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """The sets of texts whose digest is the one looked for; an id can have other texts too."""
-    for batch in batches:
+    for batch in _parts(batches):
         sets = list(shingle_sets(batch.column("text"), words))
         wanted = batch.column("digest").to_pylist()
         tokens = pa.array([s.tobytes() if _digest(s) == d else None for s, d in zip(sets, wanted)], pa.binary())
@@ -129,7 +136,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
 
 def _keys(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         sets = list(shingle_sets(batch.column("text"), words))
         digests = [_digest(s) for s in sets]
         keys = [family_keys(s, percent) for s in sets]

@@ -20,7 +20,7 @@ class PieceIndex:
     starts afresh, so its memory stays bounded.
     """
 
-    def __init__(self, learn: Callable[[list[str]], np.ndarray], limit: int = 800_000):
+    def __init__(self, learn: Callable[[list[str]], np.ndarray], limit: int = 300_000):
         self.learn, self.limit = learn, limit
         self.slots: dict[str, int] = {}
         self.values = np.zeros(0, np.int64)
