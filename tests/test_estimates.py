@@ -90,7 +90,7 @@ def test_sample_is_reproducible_and_sized(spark):
         assert abs(kept[level] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n)
 
 
-def test_hot_buckets_are_split_without_losing_similar_pairs(spark, monkeypatch):
+def test_large_buckets_keep_similar_pairs(spark):
     # Made-up listens for the test: all accounts share five popular artists,
     # and pairs of accounts also share a private tail of eight artists.
     import random
@@ -101,7 +101,6 @@ def test_hot_buckets_are_split_without_losing_similar_pairs(spark, monkeypatch):
         s |= {f"X{u}_{j}" for j in range(rnd.randint(0, 2))}
         sets[u] = s
         rows += [(u, a) for a in s]
-    monkeypatch.setattr(estimates, "HOT_BUCKET", 5)
     fact = spark.createDataFrame(rows, "sp_user_id int, sp_artist_id string")
     got = {(r.user_a, r.user_b) for r in estimates.similar_listeners(fact).collect()}
     truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in itertools.combinations(range(60), 2)}
@@ -117,3 +116,9 @@ def test_stored_sketches_merge_to_the_whole(spark):
         estimates.listener_sketches(first), estimates.listener_sketches(second)).collect()}
     whole = {r.song_id: r.listeners for r in estimates.approx_listeners_per_song(fact).collect()}
     assert merged == whole
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    log = spark.createDataFrame([("NextSong", "free" if i % 3 else "paid", i // 2) for i in range(4000)], "page string, level string, ts long")
+    one, many = (sorted(map(tuple, estimates.stratified_play_sample(log.repartition(n)).collect())) for n in (1, 13))
+    assert one == many and one

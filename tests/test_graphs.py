@@ -94,3 +94,11 @@ def test_song_components_match_union_find(spark, graph):
     assert len(got) == len(expected)
     for r in got:
         assert expected[(r.artist, r.song)] == ((r.component_artist, r.component_song), r.component_size)
+
+
+def test_long_path_is_one_component(spark):
+    from tunestar.operators.graph import connected_components
+
+    nodes = spark.range(300).toDF("id")
+    edges = nodes.where("id > 0").selectExpr("(id * 7) % 300 AS src", "((id - 1) * 7) % 300 AS dst")
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {0}

@@ -93,3 +93,11 @@ def test_recommendations_come_from_the_listeners_cluster(spark):
 def test_models_run_on_the_tables(spark):
     log = read_table(spark, data_dir("sf0.01"), "listen_log")
     assert models.churn_prediction(log).count() == log.where("userId <> ''").select("userId").distinct().count()
+
+
+def test_every_account_gets_all_it_can(spark):
+    """Made-up plays: one account has heard nearly everything."""
+    plays = [(1, f"s{i}") for i in range(55)] + [(u, f"s{(7 * u + i) % 60}") for u in range(2, 30) for i in range(12)]
+    fact = spark.createDataFrame(plays, "sp_user_id int, sp_song_id string")
+    got = {r["user_id"]: r["count"] for r in models.song_recommendations(fact, 10).groupBy("user_id").count().collect()}
+    assert got == {1: 5} | {u: 10 for u in range(2, 30)}

@@ -49,8 +49,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         ranks = new.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("id", "score")
+            return ranks.select("id", "score")
+    raise RuntimeError(f"PageRank did not settle within {max_iter} steps")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -79,6 +79,8 @@ def join_checked(
     """Join ``big`` to ``small``, broadcasting ``small`` only when its size is proven small."""
     if max_broadcast_rows > 0 and has_at_most(small, max_broadcast_rows):
         return big.join(F.broadcast(small), on, how)
+    if big.isStreaming:  # finding hot keys would need an action on the stream
+        return big.join(small, on, how)
     if isinstance(on, (list, str)) and how in ("inner", "left", "left_semi", "left_anti"):
         keys = [on] if isinstance(on, str) else list(on)
         return join_split_hot(big, small, keys, how, max_broadcast_rows=max(max_broadcast_rows, 1))

@@ -24,16 +24,9 @@ SAMPLE_SEED = 20251103
 
 # MinHash LSH: 32 bands of 3 rows. A pair with Jaccard s becomes a candidate
 # with probability 1 - (1 - s^3)^32: above 0.9999 at s = 0.7, 0.58 at s = 0.3.
-LSH_BANDS = 32
-LSH_ROWS = 3
-# A bucket holding more than HOT_BUCKET accounts (typically accounts whose
-# minima all fall on a few very popular artists) is split again by
-# SUB_BANDS further bands of SUB_ROWS fresh hashes, so no bucket expands into
-# all pairs of a large group: a pair with similarity 0.7 still meets in one of
-# the sub-buckets with probability 1 - (1 - 0.7^3)^8 = 0.97.
-HOT_BUCKET = 2000
-SUB_BANDS = 8
-SUB_ROWS = 3
+LSH_BANDS = 40
+LSH_ROWS = 5
+# 40 bands of 5 hashes: a pair with similarity 0.7 meets in some band with probability 1 - (1 - 0.7^5)^40 = 0.999.
 MIN_ARTISTS = 5
 REPORT_SIMILARITY = 0.5
 
@@ -86,20 +79,11 @@ def similar_listeners(fact: DataFrame, threshold: float = REPORT_SIMILARITY) ->
     listens = fact.select(F.col("sp_user_id").alias("user"), F.col("sp_artist_id").alias("artist")).distinct()
     degree = listens.groupBy("user").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") >= MIN_ARTISTS)
     listens = listens.join(degree.select("user"), "user", "left_semi")
-    signatures = minhash_signatures(listens, "user", "artist", LSH_BANDS * LSH_ROWS + SUB_BANDS * SUB_ROWS)
+    signatures = minhash_signatures(listens, "user", "artist", LSH_BANDS * LSH_ROWS)
     keys = lsh_band_keys(signatures, "user", LSH_BANDS, LSH_ROWS)
-    sizes = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("_size"))
-    keys = keys.join(sizes, ["band", "key"])
-    cool = keys.where(F.col("_size") <= HOT_BUCKET).select("user", "band", "key", F.lit(-1).alias("sub"),
-                                                           F.lit(0).cast("bigint").alias("subkey"))
-    hot_users = keys.where(F.col("_size") > HOT_BUCKET).select("user", "band", "key")
-    sub_keys = lsh_band_keys(signatures, "user", SUB_BANDS, SUB_ROWS, offset=LSH_BANDS * LSH_ROWS)
-    hot = hot_users.join(sub_keys.select("user", F.col("band").alias("sub"), F.col("key").alias("subkey")), "user")
-    buckets = cool.unionByName(hot.select("user", "band", "key", "sub", "subkey"))
-    a = buckets.withColumnRenamed("user", "user_a")
-    b = buckets.withColumnRenamed("user", "user_b")
-    on = ["band", "key", "sub", "subkey"]
-    candidates = a.join(b, on).where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct()
+    a = keys.withColumnRenamed("user", "user_a")
+    b = keys.withColumnRenamed("user", "user_b")
+    candidates = a.join(b, ["band", "key"]).where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b").distinct()
     left = candidates.join(listens.withColumnRenamed("user", "user_a"), "user_a")
     shared = left.join(listens.withColumnRenamed("user", "user_b"), ["user_b", "artist"], "left_semi")
     inter = shared.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("inter"))
@@ -116,12 +100,14 @@ def similar_listeners(fact: DataFrame, threshold: float = REPORT_SIMILARITY) ->
 def stratified_play_sample(log: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Bernoulli sample of NextSong rows with the same fraction in every level.
 
-    The level list is a tiny aggregate read to the driver to build the
-    per-stratum fractions that ``sampleBy`` takes.
+    A row is taken by a hash of its values, its number among equal rows and the seed,
+    so the sample does not depend on how the files are split or ordered.
     """
-    plays = log.where(F.col("page") == activity.PLAY_PAGE)
-    levels = [r[0] for r in plays.select("level").distinct().collect()]
-    return plays.sampleBy("level", {lvl: fraction for lvl in levels if lvl is not None}, seed)
+    plays = log.where((F.col("page") == activity.PLAY_PAGE) & F.col("level").isNotNull())
+    counted = plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    dice = F.pmod(F.xxhash64(*plays.columns, "_copy", F.lit(seed)), F.lit(1_000_003)) / 1_000_003
+    return copies.where(dice < fraction).select(*plays.columns)
 
 
 # Jobs over a data folder -------------------------------------------------------------

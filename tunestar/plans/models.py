@@ -10,6 +10,7 @@ recommendations.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -51,15 +52,24 @@ def fit_recommender(counts: DataFrame, rank: int = 16, max_iter: int = 10, seed:
     songs = with_dense_id(counts.select("song_id").distinct(), "item", ["song_id"])
     songs = songs.withColumn("item", F.col("item").cast("int"))
     data = counts.join(songs, "song_id")
-    als = ALS(rank=rank, maxIter=max_iter, regParam=0.05, alpha=20.0, implicitPrefs=True, nonnegative=True,
+    als = ALS(rank=rank, maxIter=max_iter, regParam=0.3, alpha=20.0, implicitPrefs=True, nonnegative=True,
               userCol="user_id", itemCol="item", ratingCol="plays", coldStartStrategy="drop", seed=seed,
               checkpointInterval=5)
     return als.fit(data), songs
 
 
 def recommend_unheard(model, songs: DataFrame, counts: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
-    """Top ``k`` songs per account that it has not played yet."""
-    recs = model.recommendForAllUsers(3 * k).select("user_id", F.explode("recommendations").alias("r"))
+    """Top ``k`` songs per account that it has not played yet, or all of them if there are fewer.
+
+    The model ranks songs heard before as well, so accounts are asked in bands by the
+    number of songs they have heard, for ``k`` songs more than the band's upper bound.
+    """
+    heard = counts.groupBy("user_id").agg(F.ceil(F.log2(F.count_distinct("song_id"))).cast("int").alias("band")).checkpoint(eager=True)
+    bands = [r["band"] for r in heard.select("band").distinct().collect()]
+    found = [model.recommendForUserSubset(heard.where(F.col("band") == band).select("user_id"), k + 2 ** band) for band in bands]
+    if not found:
+        return counts.select("user_id", F.lit(0).alias("rank"), "song_id", F.lit(0.0).alias("score")).limit(0)
+    recs = reduce(DataFrame.unionByName, found).select("user_id", F.explode("recommendations").alias("r"))
     recs = recs.select("user_id", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
     recs = recs.join(songs, "item").join(counts.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("song_id").asc())
@@ -117,7 +127,7 @@ def _classifier(features: list[str]) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.05,
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.3,
                            elasticNetParam=0.0, maxIter=100),
     ])
 

@@ -179,12 +179,19 @@ def unique_songs_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_songs_by_hour(star.songplay_matches_job(spark, data_dir))
 
 
+def _matches_between(spark: SparkSession, data_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Fact rows of a time window; the bounds on the stored ``ts`` let the scan skip other row groups."""
+    events, songs = star.load_star_inputs(spark, data_dir)
+    low, high = (int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) for t in (start, end))
+    return star.match_songplays(events.where((F.col("ts") >= low) & (F.col("ts") < high)), songs)
+
+
 def unique_artists_in_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_artists_between(star.songplay_matches_job(spark, data_dir), WINDOW_START, WINDOW_END)
+    return unique_artists_between(_matches_between(spark, data_dir, WINDOW_START, WINDOW_END), WINDOW_START, WINDOW_END)
 
 
 def top_artist_in_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = star.songplay_matches_job(spark, data_dir)
+    fact = _matches_between(spark, data_dir, WINDOW_START, WINDOW_END)
     artists = star.build_artists_one_per_id(read_table(spark, data_dir, CATALOG_TABLE))
     return top_artists_between(fact, artists, WINDOW_START, WINDOW_END, k=1)
 

@@ -48,9 +48,9 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints of this session.
 
-    Uses the context's checkpoint directory, else ``spark.checkpoint.dir``;
-    only when neither is set does it fall back to a folder under the SQL
-    warehouse directory, which on a cluster is shared storage as well.
+    Uses the context's checkpoint directory, else ``spark.checkpoint.dir``.
+    When neither is set, a local session takes a folder under its SQL warehouse;
+    on a cluster that could be one machine's disk, so an error is raised instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
