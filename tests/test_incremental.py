@@ -7,11 +7,11 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from tests.test_loading import _table, expected_staging_events, expected_staging_songs
-from tunestar.plans import incremental, star
+from tunestar.plans import incremental, star, warehouse
+from tunestar.sources import versions
 from tunestar.sources.tables import read_table
 
 
@@ -108,16 +108,24 @@ def test_songs_merge_replaces_updated_ids(spark):
     assert_same_rows([tuple(r) for r in got.collect()], expected)
 
 
+def _store_with_history(spark, folder, root):
+    events, songs = star.load_star_inputs(spark, folder)
+    versions.replace_tables(spark, root, {"songplays": star.build_songplays(events, songs),
+                                          "loaded_files": warehouse.loaded_files(events)})
+    return [read_table(spark, folder, t) for t in ("log_json", "json_paths", "song_catalog", "song_files")]
+
+
 def test_restarted_append_stores_each_file_once(spark, scratch_dir):
-    folder = data_dir("sf0.01")
-    store = os.path.join(scratch_dir, "store")
-    args = [read_table(spark, folder, t) for t in ("log_json", "json_paths", "listen_log", "song_catalog", "song_files")]
-    first = incremental.append_new_log_files(spark, store, *args)
-    again = incremental.append_new_log_files(spark, store, *args)
-    stored = incremental.stored_songplays(spark, store)
+    folder, root = data_dir("sf0.01"), os.path.join(scratch_dir, "store")
+    args = _store_with_history(spark, folder, root)
+    before = versions.read_current(spark, root, "songplays").count()
+    first = incremental.append_new_log_files(spark, root, *args)
+    again = incremental.append_new_log_files(spark, root, *args)
+    stored = versions.read_appended(spark, root, "songplays")
     expected = incremental.incremental_log_load_job(spark, folder)
     assert again == 0 and first == stored.count() == expected.count()
-    assert_same_rows([tuple(r) for r in stored.drop("file_path").collect()], [tuple(r) for r in expected.collect()])
+    assert versions.read_current(spark, root, "songplays").count() == before + first
+    assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in expected.collect()])
 
 
 def test_stored_users_merge_is_idempotent(spark, scratch_dir):
@@ -151,18 +159,31 @@ def test_stored_songs_merge_is_idempotent(spark, scratch_dir):
 
 
 def test_uncommitted_batch_is_ignored(spark, scratch_dir):
-    folder = data_dir("sf0.01")
-    store = os.path.join(scratch_dir, "store")
-    args = [read_table(spark, folder, t) for t in ("log_json", "json_paths", "listen_log", "song_catalog", "song_files")]
+    folder, root = data_dir("sf0.01"), os.path.join(scratch_dir, "store")
+    args = _store_with_history(spark, folder, root)
     expected = incremental.incremental_log_load_job(spark, folder)
-    # A stop after the rows of a batch were written but before it was recorded.
-    orphan = expected.limit(10).withColumn("file_path", F.lit("x")).withColumn("batch_id", F.lit("stopped"))
-    orphan.write.partitionBy("batch_id").parquet(f"{store}/songplays")
-    incremental.append_new_log_files(spark, store, *args)
-    stored = incremental.stored_songplays(spark, store).drop("file_path")
+    # A stop after the rows of a load were written but before it was committed.
+    versions.write_tables(root, versions.new_version_id(), {"songplays": expected.limit(10)})
+    incremental.append_new_log_files(spark, root, *args)
+    stored = versions.read_appended(spark, root, "songplays")
     assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_loads_and_merges_continue_the_stored_warehouse(spark, scratch_dir):
+    folder, root = data_dir("sf0.01"), os.path.join(scratch_dir, "wh")
+    warehouse.run_warehouse_etl(spark, folder, root)
+    counts = {name: versions.read_current(spark, root, name).count() for name in warehouse.TABLE_ORDER}
+    args = [read_table(spark, folder, t) for t in ("log_json", "json_paths", "song_catalog", "song_files")]
+    added = incremental.append_new_log_files(spark, root, *args)
+    incremental.upsert_users(spark, root, incremental.new_lines_of_folder(spark, folder)[0])
+    incremental.upsert_songs(spark, root, args[3])
+    now = {name: versions.read_current(spark, root, name) for name in warehouse.TABLE_ORDER}
+    assert added > 0 and now["songplays"].count() == counts["songplays"] + added
+    assert now["artists"].count() == counts["artists"] and now["time"].count() == counts["time"]
+    for name, job in (("users", incremental.upsert_users_latest_job), ("songs", incremental.upsert_songs_from_files_job)):
+        assert_same_rows([tuple(r) for r in now[name].collect()], [tuple(r) for r in job(spark, folder).collect()])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("name", ["incremental_log_load", "upsert_users_latest", "upsert_songs_from_files"])
 def test_incremental_jobs_match_reference_sql(spark, name, folder):

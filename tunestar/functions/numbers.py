@@ -31,13 +31,25 @@ def parse_whole(text: Column | str, target: str) -> tuple[Column, Column]:
     t = _col(text)
     lo, hi = INT_RANGES[target]
     as_dec = t.try_cast("decimal(38,8)")
-    whole = as_dec.isNotNull() & (as_dec == F.floor(as_dec)) & (as_dec >= F.lit(lo)) & (as_dec <= F.lit(hi))
+    whole = is_whole(t) & (as_dec >= F.lit(lo)) & (as_dec <= F.lit(hi))
     empty = t.isNull() | (t == F.lit(""))
     ok = empty | whole
     value = F.when(~empty & whole, as_dec.cast(target))
     return value, ok
 
 
+def is_whole(text: Column | str) -> Column:
+    """Whether number text has no fraction; false for other text, null for null.
+
+    The decimal rounds to 8 places, so smaller fractions are found in the text itself
+    or, in exponent form, by comparing with the double.
+    """
+    t = _col(text)
+    as_dec = t.try_cast("decimal(38,8)")
+    exact = (as_dec == F.floor(as_dec)) & (as_dec.cast("double") == t.try_cast("double"))
+    return F.when(t.isNotNull(), F.coalesce(exact, F.lit(False)) & ~t.rlike(r"\.[0-9]*[1-9][0-9]*\s*$"))
+
+
 def parse_real(text: Column | str) -> tuple[Column, Column]:
     """Parse number text into a double; empty text gives null."""
     t = _col(text)
@@ -48,8 +60,27 @@ def parse_real(text: Column | str) -> tuple[Column, Column]:
 
 
 def truncate_whole_decimal(c: Column | str, precision: int = 18) -> Column:
-    """Truncate a number toward zero to a whole-number ``decimal(precision,0)``."""
-    return F.when(_col(c).isNotNull(), _col(c).cast("double").cast("long").cast(f"decimal({precision},0)"))
+    """Truncate a number toward zero to a whole-number ``decimal(precision,0)``.
+
+    NaN, infinite and too large values give null.
+    """
+    return _col(c).cast("double").try_cast("long").try_cast(f"decimal({precision},0)")
+
+
+def convert_length(c: Column | str, scale: int = 0, rounding: str = "down") -> Column:
+    """A length in seconds with ``scale`` decimals, from its shortest decimal text.
+
+    ``rounding`` is ``down`` (toward zero) or ``half_up`` (to nearest, halves away from zero).
+    Null, NaN, infinite and too large lengths give null.
+    """
+    if rounding not in ("down", "half_up"):
+        raise ValueError(f"unknown rounding: {rounding!r}")
+    if scale == 0 and rounding == "down":
+        return truncate_whole_decimal(c)
+    exact = _col(c).cast("string").try_cast("decimal(38,18)")
+    unit = F.lit(f"1e-{scale}").cast(f"decimal({scale + 1},{scale})")
+    short = exact - exact % unit if rounding == "down" else F.round(exact, scale)
+    return short.try_cast(f"decimal(18,{scale})")
 
 
 def truncate_whole_long(c: Column | str) -> Column:

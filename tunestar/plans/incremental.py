@@ -2,22 +2,22 @@
 
 New log lines are parsed, quarantined where they break a rule, matched to
 the current catalogue and appended to the fact with ids that continue the
-stored ones. Users and songs are merged by key. Every stored step is
-restart-safe: data of a batch is written under a fresh batch folder first
-and becomes visible only when the batch is recorded in the manifest, so a
-stop at any point leaves each file's rows stored exactly once after a rerun.
+stored ones. Users and songs are merged by key. All of them work on the
+store that the warehouse job fills, and each change is one commit.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators.joins import join_checked
+from tunestar.operators.quality import enforce, table_violations
 from tunestar.plans import star
-from tunestar.schemas import SONGPLAYS, USERS
+from tunestar.plans.warehouse import loaded_files, store_songplays_job
+from tunestar.schemas import SONGPLAYS
 from tunestar.sources import versions
 from tunestar.sources.log_lines import LOAD_STAGING_EVENTS_SQL, load_staging_events
 from tunestar.sources.song_files import LOAD_STAGING_SONGS_SQL, load_staging_songs
@@ -39,12 +39,18 @@ def unloaded_lines(lines: DataFrame, loaded_files: DataFrame) -> DataFrame:
     return join_checked(lines, loaded_files.select("file_path").distinct(), "file_path", "left_anti")
 
 
+def latest_songs(staged: DataFrame) -> DataFrame:
+    """Per song id, the staged record of its file of greatest path; records without an id are left out."""
+    columns = [c for c in staged.columns if c != "path"]
+    latest = staged.where("song_id IS NOT NULL").groupBy("song_id").agg(F.max(F.struct("path", *columns)).alias("_r"))
+    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+
+
 def current_catalog(catalog: DataFrame, song_files: DataFrame) -> DataFrame:
     """Catalogue records, with each song id found in a well-formed song file
     replaced by the record of its file of greatest path."""
     good, _ = load_staging_songs(song_files)
-    latest = good.groupBy("song_id").agg(F.max(F.struct("path", *[c for c in good.columns if c != "path"])).alias("_r"))
-    from_files = latest.select(*[F.col(f"_r.{c}").alias(c) for c in good.columns if c != "path"])
+    from_files = latest_songs(good)
     kept = join_checked(catalog, from_files.select("song_id"), "song_id", "left_anti")
     return kept.select(*from_files.columns).unionByName(from_files)
 
@@ -57,15 +63,7 @@ def accepted_new_lines(lines: DataFrame, paths: DataFrame, loaded_files: DataFra
     characters, and a play (a line that matches a record) without a user id.
     """
     good, bad = load_staging_events(unloaded_lines(lines, loaded_files), paths)
-    keys = (
-        songs.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"),
-                     F.col("duration").cast("long").alias("_secs"))
-        .where(F.col("artist").isNotNull() & F.col("song").isNotNull() & F.col("_secs").isNotNull())
-        .distinct()
-        .withColumn("_match", F.lit(True))
-    )
-    flagged = join_checked(good.withColumn("_secs", F.col("length").cast("long")), keys,
-                           ["artist", "song", "_secs"], "left")
+    flagged = star.with_match_flag(good, songs)
     reason = (
         F.when(F.col("ts").isNull(), F.lit("missing_ts"))
         .when(F.char_length("gender") > F.lit(GENDER_LIMIT), F.lit("over_limit"))
@@ -77,99 +75,49 @@ def accepted_new_lines(lines: DataFrame, paths: DataFrame, loaded_files: DataFra
     return accepted, bad.unionByName(rejected)
 
 
-def incremental_songplays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """New fact rows of a data folder's newly arrived files, and the quarantine."""
-    log = read_table(spark, data_dir, LOG_TABLE)
-    loaded = log.select(F.col("src_file").alias("file_path")).distinct()
-    songs = star.stage_catalog(current_catalog(read_table(spark, data_dir, CATALOG_TABLE),
-                                               read_table(spark, data_dir, SONG_FILES_TABLE)))
-    accepted, quarantine = accepted_new_lines(
-        read_table(spark, data_dir, LOG_LINES_TABLE), read_table(spark, data_dir, JSON_PATHS_TABLE), loaded, songs
-    )
-    old_rows = star.match_songplays(star.coerce_log(log), star.stage_catalog(read_table(spark, data_dir, CATALOG_TABLE)))
-    first_id = old_rows.count()
-    fact = star.number_songplays(star.match_songplays(accepted, songs), start=first_id)
-    return fact, quarantine
-
-
-def incremental_log_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, _ = incremental_songplays(spark, data_dir)
-    return fact
-
-
-# Restart-safe appends ------------------------------------------------------------------
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a store that was never written has no folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def append_new_log_files(spark: SparkSession, root: str, lines: DataFrame, paths: DataFrame,
+                         catalog: DataFrame, song_files: DataFrame) -> int:
+    """Append the plays of log files that the store of ``root`` has not loaded; returns their number.
 
-
-MANIFEST_SCHEMA = "file_path string, batch_id string"
-
-
-def stored_songplays(spark: SparkSession, store: str) -> DataFrame:
-    """Fact rows of committed batches of an incremental store."""
-    manifest = _read_or_empty(spark, f"{store}/manifest", MANIFEST_SCHEMA)
-    data = _read_or_empty(spark, f"{store}/songplays", "file_path string, batch_id string, " + ", ".join(
-        f"{c.name} {c.dtype}" for c in SONGPLAYS.columns))
-    committed = manifest.select("batch_id").distinct()
-    return data.join(committed, "batch_id", "left_semi").select(*SONGPLAYS.names, "file_path")
+    The store already holds ``songplays`` and ``loaded_files``. Ids continue after the
+    greatest stored one. One commit makes the plays, the file names and the lines set aside
+    visible together, so a stop at any point leaves each file stored once after a rerun.
+    """
+    loaded = versions.read_current(spark, root, "loaded_files")
+    files = unloaded_lines(lines, loaded).select("file_path").distinct().checkpoint(eager=True)
+    if files.isEmpty():
+        return 0
+    songs = star.stage_catalog(current_catalog(catalog, song_files)).checkpoint(eager=True)
+    accepted, quarantine = accepted_new_lines(lines, paths, loaded, songs)
+    last_id = versions.read_current(spark, root, "songplays").agg(F.max("sp_id")).first()[0]
+    fact = star.number_songplays(star.match_songplays(accepted, songs), start=0 if last_id is None else last_id + 1)
+    enforce(table_violations(fact, SONGPLAYS, check_limits=False))
+    stored = versions.replace_tables(
+        spark, root, {}, {"songplays": fact, "loaded_files": files, "quarantined_new_lines": quarantine})
+    return stored["songplays"].count()
 
 
-def append_new_log_files(spark: SparkSession, store: str, lines: DataFrame, paths: DataFrame,
-                         history: DataFrame, catalog: DataFrame, song_files: DataFrame) -> int:
-    """Append the plays of files neither in ``history`` nor already committed.
+def incremental_log_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the newly arrived log files of a data folder to its stored fact; returns all appended plays.
 
-    Ids continue after the plays of ``history`` and of committed batches. The
-    batch's rows go to a new ``batch_id`` folder; only then is the manifest
-    extended, which commits the batch. Returns the number of rows appended.
+    A store without a fact first gets the plays of the parsed log.
     """
-    manifest = _read_or_empty(spark, f"{store}/manifest", MANIFEST_SCHEMA)
-    loaded = history.select(F.col("src_file").alias("file_path")).unionByName(manifest.select("file_path")).distinct()
-    songs = star.stage_catalog(current_catalog(catalog, song_files))
-    accepted, _ = accepted_new_lines(lines, paths, loaded, songs)
-    first_id = star.match_songplays(star.coerce_log(history), star.stage_catalog(catalog)).count() + \
-        stored_songplays(spark, store).count()
-    matched = star.match_songplays(accepted.withColumn("_file", F.col("file_path")), songs, keep=["_file"])
-    fact = star.number_songplays(matched, start=first_id, keep=["_file"])
-    batch_id = uuid.uuid4().hex
-    out = fact.withColumnRenamed("_file", "file_path").withColumn("batch_id", F.lit(batch_id))
-    out.write.mode("append").partitionBy("batch_id").parquet(f"{store}/songplays")
-    files = unloaded_lines(lines, loaded).select("file_path").distinct().withColumn("batch_id", F.lit(batch_id))
-    files.write.mode("append").parquet(f"{store}/manifest")
-    return spark.read.parquet(f"{store}/songplays").where(F.col("batch_id") == batch_id).count()
+    root = versions.folder_store(spark, data_dir)
+    try:
+        versions.current_version(spark, root, "songplays")
+    except versions.NoCommittedVersion:
+        store_songplays_job(spark, data_dir)
+    names = [LOG_LINES_TABLE, JSON_PATHS_TABLE, CATALOG_TABLE, SONG_FILES_TABLE]
+    append_new_log_files(spark, root, *[read_table(spark, data_dir, name) for name in names])
+    return versions.read_appended(spark, root, "songplays")
 
 
 # Users and songs merges ---------------------------------------------------------------
 
 
-def latest_action_state(events: DataFrame) -> DataFrame:
-    """Per account, the ordering key and profile of its latest action."""
-    return (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.max(F.struct(*star.LATEST_ACTION_ORDER)).alias("_a"))
-    )
-
-
 def merge_latest_state(state: DataFrame, events: DataFrame) -> DataFrame:
     """Fold new actions into a latest-action state; merging twice changes nothing."""
-    return state.unionByName(latest_action_state(events)).groupBy("user_id").agg(F.max("_a").alias("_a"))
-
-
-def users_from_state(state: DataFrame) -> DataFrame:
-    return state.select(
-        F.col("user_id").cast("int").alias("u_id"),
-        F.col("_a.first_name").alias("u_first_name"),
-        F.col("_a.last_name").alias("u_last_name"),
-        F.col("_a.gender").alias("u_gender"),
-        F.col("_a.level").alias("u_level"),
-    ).select(*USERS.names)
+    return state.unionByName(star.latest_action_state(events)).groupBy("user_id").agg(F.max("_a").alias("_a"))
 
 
 def upsert_users(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
@@ -180,38 +128,41 @@ def upsert_users(spark: SparkSession, root: str, events: DataFrame) -> DataFrame
         state = versions.read_current(spark, root, "user_state")
     except versions.NoCommittedVersion:
         state = None
-    merged = latest_action_state(events) if state is None else merge_latest_state(state, events)
+    merged = star.latest_action_state(events) if state is None else merge_latest_state(state, events)
     version = versions.new_version_id()
     versions.write_tables(root, version, {"user_state": merged})
     stored = spark.read.parquet(versions.version_path(root, version, "user_state"))
-    versions.write_tables(root, version, {"users": users_from_state(stored)})
+    versions.write_tables(root, version, {"users": star.users_from_state(stored)})
     versions.commit(spark, root, version, ["user_state", "users"])
     return spark.read.parquet(versions.version_path(root, version, "users"))
 
 
+def new_lines_of_folder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted staging rows, quarantine) of the log lines whose files the parsed log of a data folder lacks."""
+    songs = star.stage_catalog(current_catalog(read_table(spark, data_dir, CATALOG_TABLE),
+                                               read_table(spark, data_dir, SONG_FILES_TABLE)))
+    return accepted_new_lines(read_table(spark, data_dir, LOG_LINES_TABLE), read_table(spark, data_dir, JSON_PATHS_TABLE),
+                              loaded_files(read_table(spark, data_dir, LOG_TABLE)), songs)
+
+
 def upsert_users_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, LOG_TABLE)
-    catalog = read_table(spark, data_dir, CATALOG_TABLE)
-    songs = star.stage_catalog(current_catalog(catalog, read_table(spark, data_dir, SONG_FILES_TABLE)))
-    loaded = log.select(F.col("src_file").alias("file_path")).distinct()
-    accepted, _ = accepted_new_lines(
-        read_table(spark, data_dir, LOG_LINES_TABLE), read_table(spark, data_dir, JSON_PATHS_TABLE), loaded, songs
-    )
-    state = latest_action_state(star.coerce_log(log))
-    return users_from_state(merge_latest_state(state, accepted))
+    """Merge the accounts in newly arrived log lines into the stored users; an empty store first gets the parsed log's."""
+    root = versions.folder_store(spark, data_dir)
+    accepted, _ = new_lines_of_folder(spark, data_dir)
+    try:
+        versions.current_version(spark, root, "user_state")
+    except versions.NoCommittedVersion:
+        columns = ["user_id", *star.LATEST_ACTION_ORDER]
+        accepted = star.coerce_log(read_table(spark, data_dir, LOG_TABLE)).select(columns).unionByName(accepted.select(columns))
+    return upsert_users(spark, root, accepted)
 
 
 def song_updates(song_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one songs row per song id from its file of greatest path, quarantine)."""
+    """(one staged record per song id from its file of greatest path, quarantine)."""
     good, bad = load_staging_songs(song_files)
-    complete = F.lit(True)
-    for c in SONG_FIELDS:
-        complete = complete & F.col(c).isNotNull()
-    usable = good.where(complete)
-    incomplete = good.where(~complete).select("path", F.lit("missing_field").alias("reason"))
-    latest = usable.groupBy("song_id").agg(F.max(F.struct("path", *SONG_FIELDS)).alias("_r"))
-    rows = star.build_songs(latest.select(*[F.col(f"_r.{c}").alias(c) for c in SONG_FIELDS]))
-    return rows, bad.unionByName(incomplete)
+    lacking = reduce(Column.__or__, [F.col(c).isNull() for c in SONG_FIELDS])
+    records = latest_songs(good.where(~lacking))
+    return records, bad.unionByName(good.where(lacking).select("path", F.lit("missing_field").alias("reason")))
 
 
 def merge_songs(songs: DataFrame, updates: DataFrame) -> DataFrame:
@@ -230,18 +181,15 @@ def upsert_songs(spark: SparkSession, root: str, song_files: DataFrame, initial:
         if initial is None:
             raise
         songs = initial
-    updates, _ = song_updates(song_files)
-    version = versions.new_version_id()
-    versions.write_tables(root, version, {"songs": merge_songs(songs, updates)})
-    versions.commit(spark, root, version, ["songs"])
-    return spark.read.parquet(versions.version_path(root, version, "songs"))
+    updates, quarantine = song_updates(song_files)
+    merged = merge_songs(songs, star.build_songs(updates))
+    return versions.replace_tables(spark, root, {"songs": merged, "quarantined_songs": quarantine})["songs"]
 
 
 def upsert_songs_from_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    songs = star.build_songs(star.stage_catalog(read_table(spark, data_dir, CATALOG_TABLE)))
-    updates, _ = song_updates(read_table(spark, data_dir, SONG_FILES_TABLE))
-    return merge_songs(songs, updates)
-
+    """Merge the song files of a data folder into its stored songs; an empty store starts from the catalogue."""
+    return upsert_songs(spark, versions.folder_store(spark, data_dir), read_table(spark, data_dir, SONG_FILES_TABLE),
+                        star.songs_job(spark, data_dir))
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------
@@ -258,7 +206,7 @@ remaining AS (SELECT * FROM staged WHERE file_path NOT IN (SELECT DISTINCT src_f
 {_LATEST_FILES},
 cat AS (SELECT artist_name, title, CAST(trunc(duration) AS DECIMAL(18,0)) AS duration, song_id, artist_id
         FROM song_catalog WHERE song_id NOT IN (SELECT song_id FROM latest WHERE song_id IS NOT NULL)
-        UNION ALL SELECT artist_name, title, duration, song_id, artist_id FROM latest),
+        UNION ALL SELECT artist_name, title, duration, song_id, artist_id FROM latest WHERE song_id IS NOT NULL),
 keys AS (SELECT DISTINCT artist_name, title, duration FROM cat
          WHERE artist_name IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL),
 flagged AS (SELECT r.*, EXISTS (SELECT 1 FROM keys k WHERE k.artist_name = r.artist AND k.title = r.song

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.functions.numbers import round_half_away, truncate_whole_decimal, user_id_int
+from tunestar.functions.numbers import convert_length, round_half_away, user_id_int
 from tunestar.functions.timefn import calendar_parts, epoch_ms_to_second_ntz
 from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS, join_checked
 from tunestar.operators.keys import with_dense_id
@@ -25,11 +25,11 @@ from tunestar.sources.tables import CATALOG_TABLE, LOG_TABLE, read_table
 LATEST_ACTION_ORDER = ["ts", "session_id", "itemInSession", "first_name", "last_name", "gender", "level"]
 
 
-def coerce_log(log: DataFrame) -> DataFrame:
+def coerce_log(log: DataFrame, scale: int = 0, rounding: str = "down") -> DataFrame:
     """The parsed log in staging order and types, one row per log row.
 
-    Strings are unchanged; ``length`` is truncated toward zero to a whole
-    decimal; ``registration`` keeps the whole value of its float; account ids
+    Strings are unchanged; ``length`` becomes a decimal of ``scale`` places,
+    by default truncated toward zero to whole seconds; ``registration`` keeps the whole value of its float; account ids
     are parsed from decimal text, with empty text as null.
     """
     return log.select(
@@ -39,7 +39,7 @@ def coerce_log(log: DataFrame) -> DataFrame:
         F.col("gender"),
         F.col("itemInSession").cast("smallint").alias("itemInSession"),
         F.col("lastName").alias("last_name"),
-        truncate_whole_decimal("length").alias("length"),
+        convert_length("length", scale, rounding).alias("length"),
         F.col("level"),
         F.col("location"),
         F.col("method"),
@@ -55,8 +55,8 @@ def coerce_log(log: DataFrame) -> DataFrame:
     )
 
 
-def stage_catalog(catalog: DataFrame) -> DataFrame:
-    """Catalogue records in staging types (durations as whole-second decimals)."""
+def stage_catalog(catalog: DataFrame, scale: int = 0, rounding: str = "down") -> DataFrame:
+    """Catalogue records in staging types; durations are converted like the lengths of the log."""
     return catalog.select(
         F.col("num_songs").cast("smallint").alias("num_songs"),
         "artist_id",
@@ -66,7 +66,7 @@ def stage_catalog(catalog: DataFrame) -> DataFrame:
         "artist_name",
         "song_id",
         "title",
-        truncate_whole_decimal("duration").alias("duration"),
+        convert_length("duration", scale, rounding).alias("duration"),
         F.col("year").cast("smallint").alias("year"),
     )
 
@@ -90,14 +90,14 @@ def match_songplays(
     s = songs.select(
         F.col("artist_name").alias("_artist"),
         F.col("title").alias("_title"),
-        F.col("duration").cast("long").alias("_secs"),
+        F.col("duration").alias("_secs"),
         F.col("song_id").alias("sp_song_id"),
         F.col("artist_id").alias("sp_artist_id"),
     ).where(F.col("_artist").isNotNull() & F.col("_title").isNotNull() & F.col("_secs").isNotNull())
     e = e.select(
         F.col("artist").alias("_artist"),
         F.col("song").alias("_title"),
-        F.col("length").cast("long").alias("_secs"),
+        F.col("length").alias("_secs"),
         epoch_ms_to_second_ntz("ts").alias("sp_start_time"),
         F.col("user_id").cast("int").alias("sp_user_id"),
         F.col("level").alias("sp_level"),
@@ -110,6 +110,15 @@ def match_songplays(
     return joined.select(*FACT_ORDER, *keep)
 
 
+def with_match_flag(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Add ``_match``: true where a staged event matches some staged song, else null."""
+    keys = (
+        songs.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"), F.col("duration").alias("length"))
+        .dropna().distinct().withColumn("_match", F.lit(True))
+    )
+    return join_checked(events, keys, ["artist", "song", "length"], "left")
+
+
 def number_songplays(matches: DataFrame, start: int = 0, keep: list[str] | None = None) -> DataFrame:
     """Give fact rows dense ids from ``start`` in ascending order of the other columns."""
     return with_dense_id(matches, "sp_id", FACT_ORDER, start=start).select(*SONGPLAYS.names, *(keep or []))
@@ -123,25 +132,33 @@ def build_songplays(events: DataFrame, songs: DataFrame, check: bool = True) ->
     return fact
 
 
-def build_users(events: DataFrame, check: bool = True) -> DataFrame:
-    """One row per account from its latest action; every page counts.
+def latest_action_state(events: DataFrame) -> DataFrame:
+    """Per account, the ordering key and profile of its latest action.
 
-    ``max(struct(...))`` picks the latest action inside a hash aggregate, so
+    ``max(struct(...))`` picks the latest action inside an aggregate, so
     an account with a large share of all rows is reduced on every executor
     before the shuffle instead of being sorted in one task.
     """
-    latest = (
+    return (
         events.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.max(F.struct(*LATEST_ACTION_ORDER)).alias("_a"))
     )
-    users = latest.select(
+
+
+def users_from_state(state: DataFrame) -> DataFrame:
+    return state.select(
         F.col("user_id").cast("int").alias("u_id"),
         F.col("_a.first_name").alias("u_first_name"),
         F.col("_a.last_name").alias("u_last_name"),
         F.col("_a.gender").alias("u_gender"),
         F.col("_a.level").alias("u_level"),
     )
+
+
+def build_users(events: DataFrame, check: bool = True) -> DataFrame:
+    """One row per account from its latest action; every page counts."""
+    users = users_from_state(latest_action_state(events))
     if check:
         users = users.checkpoint(eager=True)
         enforce(table_violations(users, USERS))
@@ -155,7 +172,7 @@ def build_songs(songs: DataFrame) -> DataFrame:
         F.col("title").alias("s_title"),
         F.col("artist_id").alias("s_artist_id"),
         F.col("year").cast("int").alias("s_year"),
-        F.col("duration").cast("decimal(18,0)").alias("s_duration"),
+        F.col("duration").alias("s_duration"),
     )
 
 

@@ -9,18 +9,30 @@ evaluates the four reports over the stored tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators.quality import enforce, table_violations, union_all
 from tunestar.plans import reports, star
+from tunestar.plans.star import with_match_flag
 from tunestar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from tunestar.session import default_warehouse
 from tunestar.sources import versions
-from tunestar.sources.tables import CATALOG_TABLE, LOG_TABLE, read_table
+from tunestar.sources.log_lines import load_staging_events
+from tunestar.sources.song_files import load_staging_songs
+from tunestar.sources.tables import (
+    CATALOG_TABLE,
+    JSON_PATHS_TABLE,
+    LOG_LINES_TABLE,
+    LOG_TABLE,
+    SONG_FILES_TABLE,
+    read_table,
+)
 
 TABLE_ORDER = ["songplays", "users", "songs", "artists", "time"]
+SONG_REQUIRED = ["song_id", "title", "artist_id", "artist_name", "year", "duration"]
 
 
 @dataclass
@@ -50,44 +62,143 @@ def star_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([table_violations(tables[name], specs[name]) for name in TABLE_ORDER])
 
 
-def run_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> WarehouseRun:
-    # Stage once: both staged inputs are checkpointed and every table reads them.
-    events = star.coerce_log(log).checkpoint(eager=True)
-    songs_staged = star.stage_catalog(catalog).checkpoint(eager=True)
-    built = build_star(events, songs_staged)
+def loaded_files(events: DataFrame, file_column: str = "src_file") -> DataFrame:
+    """The names of the log files behind ``events``, stored so that incremental loads skip them."""
+    return events.select(F.col(file_column).alias("file_path")).where("file_path IS NOT NULL").distinct()
+
+
+def evaluate_reports(fact: DataFrame, users: DataFrame, time: DataFrame) -> dict[str, DataFrame]:
+    """The four reports over stored tables."""
+    return {
+        "total_plays": reports.count_total_plays(fact),
+        "plays_by_level": reports.count_plays_by_level(fact),
+        "top_users": reports.top_full_names(fact, users),
+        "top_days": reports.top_days_of_month(fact, time),
+    }
+
+
+def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    return union_all([
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ])
+
+
+def run_staged(spark: SparkSession, events: DataFrame, songs_staged: DataFrame, root: str,
+               file_column: str = "src_file") -> WarehouseRun:
+    """Build, check and store the five tables from staged rows, which are read several times.
+
+    The latest action per account is stored beside users, so that later merges can continue from it.
+    """
+    state = star.latest_action_state(events).checkpoint(eager=True)
+    built = build_star(events, songs_staged) | {"users": star.users_from_state(state)}
     # The fact is checkpointed while it gets its ids and songs is a projection
     # of the staged songs; the aggregated dimensions are cut so that checking
     # and writing read them once.
-    cut = {"users", "artists", "time"}
-    tables = {name: (df.checkpoint(eager=True) if name in cut else df) for name, df in built.items()}
+    tables = {name: (df.checkpoint(eager=True) if name in {"artists", "time"} else df) for name, df in built.items()}
     enforce(star_violations(tables))
 
     version = versions.new_version_id()
-    versions.write_tables(root, version, tables)
+    kept = tables | {"user_state": state, "loaded_files": loaded_files(events, file_column)}
+    versions.write_tables(root, version, kept)
     stored = {name: spark.read.parquet(versions.version_path(root, version, name)) for name in TABLE_ORDER}
-    evaluated = {
-        "total_plays": reports.count_total_plays(stored["songplays"]),
-        "plays_by_level": reports.count_plays_by_level(stored["songplays"]),
-        "top_users": reports.top_full_names(stored["songplays"], stored["users"]),
-        "top_days": reports.top_days_of_month(stored["songplays"], stored["time"]),
-    }
+    evaluated = evaluate_reports(stored["songplays"], stored["users"], stored["time"])
     versions.write_tables(root, version, {f"report_{k}": v for k, v in evaluated.items()})
-    versions.commit(spark, root, version, TABLE_ORDER)
-
-    counts = union_all([
-        stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in TABLE_ORDER
-    ])
+    versions.commit(spark, root, version, [*kept, *(f"report_{k}" for k in evaluated)])
     report_frames = {k: spark.read.parquet(versions.version_path(root, version, f"report_{k}")) for k in evaluated}
-    return WarehouseRun(version, root, counts, report_frames)
+    return WarehouseRun(version, root, count_rows(stored), report_frames)
+
+
+def run_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame, root: str) -> WarehouseRun:
+    """The whole job from a parsed log and a catalogue; both are staged once and every table reads them."""
+    return run_staged(spark, star.coerce_log(log).checkpoint(eager=True), star.stage_catalog(catalog).checkpoint(eager=True), root)
 
 
 def run_warehouse_etl(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    root = warehouse_dir or f"{default_warehouse(spark)}/tunestar_star"
+    root = warehouse_dir or versions.folder_store(spark, data_dir)
     run = run_warehouse(spark, read_table(spark, data_dir, LOG_TABLE), read_table(spark, data_dir, CATALOG_TABLE), root)
     return run.row_counts
 
 
+# One table at a time ------------------------------------------------------------------
+
+
+def store_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and store the song-play fact of a data folder."""
+    events, songs = star.load_star_inputs(spark, data_dir)
+    tables = {"songplays": star.build_songplays(events, songs), "loaded_files": loaded_files(events)}
+    return versions.replace_tables(spark, versions.folder_store(spark, data_dir), tables)["songplays"]
+
+
+def store_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and store the users dimension of a data folder."""
+    state = star.latest_action_state(star.coerce_log(read_table(spark, data_dir, LOG_TABLE))).checkpoint(eager=True)
+    users = star.users_from_state(state)
+    enforce(table_violations(users, USERS))
+    return versions.replace_tables(spark, versions.folder_store(spark, data_dir), {"users": users, "user_state": state})["users"]
+
+
+def store_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the songs dimension of a data folder."""
+    return versions.replace_tables(spark, versions.folder_store(spark, data_dir), {"songs": star.songs_job(spark, data_dir)})["songs"]
+
+
+def store_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the artists dimension of a data folder."""
+    tables = {"artists": star.artists_job(spark, data_dir)}
+    return versions.replace_tables(spark, versions.folder_store(spark, data_dir), tables)["artists"]
+
+
+def store_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the time dimension of a data folder."""
+    return versions.replace_tables(spark, versions.folder_store(spark, data_dir), {"time": star.time_job(spark, data_dir)})["time"]
+
+
+# From raw files -----------------------------------------------------------------------
+
+
+def staged_from_json(lines: DataFrame, paths: DataFrame, song_files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(staging events, staging songs, quarantine) of raw log lines and song files that can fill the star.
+
+    Besides what cannot be parsed, a row is set aside if it lacks what a required column needs
+    or has a text over its limit. The quarantine has ``source_file, line_no, reason``; song files have no line.
+    """
+    songs, bad_songs = load_staging_songs(song_files)
+    lacking = reduce(Column.__or__, [F.col(c).isNull() for c in SONG_REQUIRED])
+    good_songs = songs.where(~lacking).checkpoint(eager=True)
+    bad_songs = bad_songs.unionByName(songs.where(lacking).select("path", F.lit("missing_field").alias("reason")))
+
+    events, bad_lines = load_staging_events(lines, paths)
+    named = reduce(Column.__and__, [F.col(c).isNotNull() for c in ("first_name", "last_name", "gender", "level")])
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in ("user_id", "level", "session_id")])
+    flagged = with_match_flag(events, good_songs).withColumn("reason", (
+        F.when(F.col("ts").isNull(), "missing_ts")
+        .when(F.col("user_id").isNotNull() & ~named, "missing_profile")
+        .when((F.char_length("gender") > 6) | (F.char_length("level") > 6), "over_limit")
+        .when(F.col("_match") & ~complete, "missing_user")
+        .when(F.col("user_id").try_cast("int").isNull() & F.col("user_id").isNotNull(), "bad_number")
+    )).checkpoint(eager=True)
+    bad_lines = bad_lines.unionByName(flagged.where("reason IS NOT NULL").select("file_path", "line_no", "reason"))
+    quarantine = bad_lines.withColumnRenamed("file_path", "source_file").unionByName(
+        bad_songs.select(F.col("path").alias("source_file"), F.lit(None).cast("bigint").alias("line_no"), "reason"))
+    return flagged.where("reason IS NULL").select(*events.columns), good_songs, quarantine
+
+
+def run_warehouse_from_json(spark: SparkSession, lines: DataFrame, paths: DataFrame, song_files: DataFrame, root: str) -> DataFrame:
+    """The whole job from raw log lines and song files; returns the rows per stored table."""
+    events, songs, quarantine = staged_from_json(lines, paths, song_files)
+    staged = versions.replace_tables(
+        spark, root, {"staging_events": events, "staging_songs": songs, "quarantine": quarantine})
+    run = run_staged(spark, staged["staging_events"], staged["staging_songs"], root, "file_path")
+    return count_rows(staged).unionByName(run.row_counts)
+
+
+def warehouse_from_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = [LOG_LINES_TABLE, JSON_PATHS_TABLE, SONG_FILES_TABLE]
+    root = versions.folder_store(spark, data_dir, "from_json", inputs)
+    return run_warehouse_from_json(spark, *[read_table(spark, data_dir, name) for name in inputs], root)
+
+
 def run_warehouse_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_warehouse_etl(spark, data_dir)
 

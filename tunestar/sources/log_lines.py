@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestar.functions.numbers import parse_whole, truncate_whole_decimal
+from tunestar.functions.numbers import is_whole, parse_whole, truncate_whole_decimal
 from tunestar.schemas import STAGING_EVENTS
 from tunestar.sources.tables import JSON_PATHS_TABLE, LOG_LINES_TABLE, read_table
+from tunestar.sources.versions import folder_store, replace_tables
 
-CORRUPT = "_corrupt"
+_END = "_end_of_body"
 
 # Integer staging columns and their types; every other mapped column is text,
 # except length, a whole-second decimal.
@@ -71,12 +72,17 @@ def read_key_mapping(paths: DataFrame) -> KeyMapping:
 
 
 def parse_bodies(lines: DataFrame, keys: list[str], body: str = "body") -> DataFrame:
-    """Add ``_j``: the body parsed as a struct of text values, and ``_not_json``."""
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)] +
-                          [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(F.col(body), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    not_json = F.col(f"_j.{CORRUPT}").isNotNull() | ~F.ltrim(F.col(body)).startswith("{")
-    return lines.withColumn("_j", parsed).withColumn("_not_json", F.coalesce(not_json, F.lit(True)))
+    """Add ``_j``: the body parsed as a struct of text values, and ``_not_json``.
+
+    A parser stops at the end of the first object. The body is therefore read as the first item
+    of an array whose second item is a marker, so text after the object makes the array malformed.
+    """
+    item = T.StructType([T.StructField(k, T.StringType()) for k in [*dict.fromkeys(keys), _END]])
+    marked = F.concat(F.lit("["), F.col(body), F.lit(f',{{"{_END}":"1"}}]'))
+    items = F.from_json(marked, T.ArrayType(item), {"allowSingleQuotes": "false"})
+    whole = (F.size("_items") == 2) & F.get("_items", F.lit(1)).getField(_END).isNotNull() & F.col(body).rlike(r"^[ \t\r\n]*\{")
+    return lines.withColumn("_items", items).withColumns(
+        {"_j": F.get("_items", F.lit(0)), "_not_json": ~F.coalesce(whole, F.lit(False))}).drop("_items")
 
 
 def _field(key: str) -> Column:
@@ -99,9 +105,9 @@ def typed_staging_events(lines: DataFrame, mapping: KeyMapping) -> DataFrame:
             ok_flags.append(ok)
         elif column in DECIMAL_COLUMNS:
             empty = raw.isNull() | (raw == F.lit(""))
-            number = raw.try_cast("double")
+            number = truncate_whole_decimal(raw.try_cast("double"))
             ok_flags.append(empty | number.isNotNull())
-            value = F.when(~empty, truncate_whole_decimal(number))
+            value = F.when(~empty, number)
         else:
             value = raw
         values.append(value.cast(STAGING_TYPES[column]).alias(column))
@@ -136,9 +142,7 @@ def validate_log_lines(lines: DataFrame, paths: DataFrame) -> DataFrame:
     number_ok = None
     for key in LINE_NUMBER_KEYS:
         raw = _field(key)
-        as_dec = raw.try_cast("decimal(38,8)")
-        whole = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
-        ok = raw.isNull() | (raw == F.lit("")) | whole
+        ok = raw.isNull() | (raw == F.lit("")) | is_whole(raw)
         number_ok = ok if number_ok is None else (number_ok & ok)
     user = _field("userId")
     over = None
@@ -165,8 +169,9 @@ def validate_log_lines(lines: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def load_staging_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _ = load_staging_events(read_table(spark, data_dir, LOG_LINES_TABLE), read_table(spark, data_dir, JSON_PATHS_TABLE))
-    return good
+    """Stage the log lines of a data folder; the store also keeps the lines set aside, with file, line and reason."""
+    good, bad = load_staging_events(read_table(spark, data_dir, LOG_LINES_TABLE), read_table(spark, data_dir, JSON_PATHS_TABLE))
+    return replace_tables(spark, folder_store(spark, data_dir), {"staging_events": good, "quarantined_lines": bad})["staging_events"]
 
 
 def validate_log_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

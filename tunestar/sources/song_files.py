@@ -9,6 +9,7 @@ from tunestar.functions.numbers import parse_real, parse_whole, truncate_whole_d
 from tunestar.schemas import STAGING_SONGS
 from tunestar.sources.log_lines import parse_bodies
 from tunestar.sources.tables import SONG_FILES_TABLE, read_table
+from tunestar.sources.versions import folder_store, replace_tables
 
 SONG_INTEGER_COLUMNS = {"num_songs": "smallint", "year": "smallint"}
 SONG_REAL_COLUMNS = {"artist_latitude", "artist_longitude"}
@@ -30,6 +31,7 @@ def typed_staging_songs(files: DataFrame) -> DataFrame:
         elif name in SONG_DECIMAL_COLUMNS:
             number, ok = parse_real(raw)
             value = truncate_whole_decimal(number)
+            ok = ok & (number.isNull() | value.isNotNull())
         else:
             value, ok = raw, F.lit(True)
         ok_all = ok_all & ok
@@ -48,8 +50,9 @@ def load_staging_songs(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_staging_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _ = load_staging_songs(read_table(spark, data_dir, SONG_FILES_TABLE))
-    return good
+    """Stage the song files of a data folder; the store also keeps the files set aside, with path and reason."""
+    good, bad = load_staging_songs(read_table(spark, data_dir, SONG_FILES_TABLE))
+    return replace_tables(spark, folder_store(spark, data_dir), {"staging_songs": good, "quarantined_songs": bad})["staging_songs"]
 
 
 def read_song_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,24 +1,44 @@
-"""Versioned table sets: replace several stored tables at once.
+"""A store of tables in which several tables change at once.
 
-Each run writes its tables into a fresh folder ``<root>/versions/<id>/``.
-Only after every table is written does the run add a one-row commit record
+Each run writes its rows into a fresh folder ``<root>/versions/<id>/``.
+Only after everything is written does the run add a one-row commit record
 under ``<root>/commits/``; Spark's job commit makes that record appear
-whole or not at all. Readers take the newest committed version, so a run
-that fails part-way leaves the previous tables in place, and nothing is
-ever deleted.
+whole or not at all. A commit names the tables it replaces and the tables
+it appends to. A table is the newest version that replaced it plus all later
+appends, so jobs that touch different tables share one store. A run that
+fails part-way leaves the tables as they were, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.session import default_warehouse
+from tunestar.sources.tables import CATALOG_TABLE, LOG_TABLE, table_path
+
+COMMIT_SCHEMA = "version string, tables string, appended string"
+
 
 class NoCommittedVersion(LookupError):
-    """The store holds no committed version yet."""
+    """The store holds no committed version of the table yet."""
+
+
+def folder_store(spark: SparkSession, data_dir: str, purpose: str = "star",
+                 inputs: Iterable[str] = (LOG_TABLE, CATALOG_TABLE)) -> str:
+    """The store, below the session's warehouse folder, that belongs to the present ``inputs`` of a data folder.
+
+    Inputs whose files changed in name, length or time get a store of their own, so stored
+    tables never outlive the data behind them.
+    """
+    paths = [table_path(data_dir, name) for name in inputs]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = files.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0] or 0
+    return f"{default_warehouse(spark)}/tunestar_{purpose}/{mark & (1 << 64) - 1:016x}"
 
 
 def new_version_id() -> str:
@@ -40,23 +60,56 @@ def write_tables(root: str, version: str, tables: dict[str, DataFrame],
         writer.parquet(version_path(root, version, name))
 
 
-def commit(spark: SparkSession, root: str, version: str, tables: list[str]) -> None:
-    record = spark.createDataFrame([(version, ",".join(tables))], "version string, tables string")
+def commit(spark: SparkSession, root: str, version: str, tables: Iterable[str], appended: Iterable[str] = ()) -> None:
+    record = spark.createDataFrame([(version, ",".join(tables), ",".join(appended))], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/commits/{version}")
 
 
-def current_version(spark: SparkSession, root: str) -> str:
+def replace_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                   appended: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Replace ``tables`` and extend those in ``appended`` in one commit; returns the rows written, read back."""
+    version = new_version_id()
+    written = tables | (appended or {})
+    write_tables(root, version, written)
+    commit(spark, root, version, tables, appended or ())
+    return {name: spark.read.parquet(version_path(root, version, name)) for name in written}
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
     try:
-        commits = spark.read.option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/commits")
+        return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/commits")
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise NoCommittedVersion(root) from exc
         raise
-    row = commits.agg(F.max("version").alias("v")).first()
-    if row is None or row["v"] is None:
-        raise NoCommittedVersion(root)
-    return row["v"]
+
+
+def current_version(spark: SparkSession, root: str, table: str | None = None) -> str:
+    """The newest version that replaced ``table``, or any table if none is named."""
+    commits = _commits(spark, root)
+    if table is not None:
+        commits = commits.where(F.array_contains(F.split("tables", ","), table))
+    newest = commits.agg(F.max("version")).first()[0]
+    if newest is None:
+        raise NoCommittedVersion(f"{root}: {table}")
+    return newest
+
+
+def appended_versions(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Versions appended to ``table`` since it was last replaced: one short id per load."""
+    since = current_version(spark, root, table)
+    later = _commits(spark, root).where((F.col("version") > since) & F.array_contains(F.split("appended", ","), table))
+    return sorted(r["version"] for r in later.select("version").collect())
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.parquet(version_path(root, current_version(spark, root), table))
+    versions = [current_version(spark, root, table), *appended_versions(spark, root, table)]
+    return spark.read.parquet(*[version_path(root, v, table) for v in versions])
+
+
+def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The rows appended to ``table`` since it was last replaced."""
+    versions = appended_versions(spark, root, table)
+    if not versions:
+        return read_current(spark, root, table).limit(0)
+    return spark.read.parquet(*[version_path(root, v, table) for v in versions])
