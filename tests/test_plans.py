@@ -9,6 +9,19 @@ import pytest
 from tests.conftest import data_dir
 from tunestar.plans import activity, catalog, charts, estimates, incremental, insights, reports, star
 from tunestar.sources import log_lines
+from tunestar.sources.tables import read_table
+
+
+
+def staged_events(spark, folder):
+    return log_lines.load_staging_events(read_table(spark, folder, "log_json"), read_table(spark, folder, "json_paths"))[0]
+
+
+def new_plays(spark, folder):
+    songs = star.stage_catalog(incremental.current_catalog(read_table(spark, folder, "song_catalog"),
+                                                           read_table(spark, folder, "song_files")))
+    return star.number_songplays(star.match_songplays(incremental.new_lines_of_folder(spark, folder)[0], songs))
+
 
 JOBS = [
     star.songplays_job, star.users_job, star.time_job, star.artists_one_per_id_job,
@@ -17,8 +30,8 @@ JOBS = [
     activity.churned_users_job, catalog.fuzzy_song_match_job, catalog.check_foreign_keys_job,
     charts.song_transitions_job, charts.co_listened_artists_job, charts.top_songs_week_over_week_job,
     estimates.similar_listeners_job, estimates.approx_listeners_per_song_job,
-    incremental.incremental_log_load_job, insights.artist_weekly_retention_job,
-    log_lines.load_staging_events_job, log_lines.validate_log_lines_job,
+    new_plays, insights.artist_weekly_retention_job,
+    staged_events, log_lines.validate_log_lines_job,
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
