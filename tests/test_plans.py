@@ -60,6 +60,6 @@ def test_unpartitioned_windows_are_detected(spark):
 
 def test_fact_scan_prunes_columns_and_pushes_filters(spark):
     plan = _plan(star.songplay_matches_job(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(artist), IsNotNull(song)" in plan
+    assert "PushedFilters: [IsNotNull(length), IsNotNull(artist), IsNotNull(song)]" in plan
     assert "ReadSchema: struct<artist:string,length:double,level:string,location:string,sessionId:bigint," in plan
     assert "BroadcastHashJoin" in plan
