@@ -3,7 +3,11 @@
 import random
 import re
 
-from tunestar.llm.line_dedup import without_repeated_lines
+import numpy as np
+import pyarrow as pa
+
+from tunestar.llm.line_dedup import repeated_lines, without_repeated_lines
+from tunestar.llm.words import shingle_hashes, split_words
 
 
 def shingles(line):
@@ -45,3 +49,14 @@ def test_removed_lines_equal_all_pairs(spark):
     assert {(r.doc_id, r.text) for r in rows if r.doc_id is not None} == set(want)
     assert not any(shingles(line) for r in rows if r.doc_id is None for line in r.text.split("\n"))
     assert without_repeated_lines(frame.limit(0)).count() == 0
+
+
+def test_lines_with_partly_equal_hashes_stay(spark):
+    lines = np.array([f"one two three four w{i}" for i in range(300_000)])
+    hashes, _ = shingle_hashes(split_words(pa.array(lines)), 5)
+    order = np.argsort(hashes)
+    high = hashes[order] >> np.uint64(32)
+    at = np.flatnonzero(high[1:] == high[:-1])
+    pairs = [str(lines[i]) for k in at for i in order[k: k + 2]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(pairs)], "doc_id long, text string")
+    assert len(pairs) >= 2 and repeated_lines(docs).count() == 0

@@ -30,7 +30,7 @@ PERCENT = 80
 FREQUENT = 100_000
 
 _NO_ID = (1 << 63) - 1
-_LINES = "doc_id long, text_key long, line int, set_key long, size int, tokens array<int>"
+_LINES = "doc_id long, text_key long, line int, set_key long, size int, tokens array<long>"
 
 
 def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, frequent: int = FREQUENT) -> DataFrame:
@@ -113,12 +113,12 @@ def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
     for batch in batches:
         for a, b in text_slices(batch.column("text")):
             hashes, _, _ = _line_shingles(batch.column("text").slice(a, b - a), words)
-            token, n = np.unique((hashes >> np.uint64(32)).astype(np.int64), return_counts=True)
+            token, n = np.unique(hashes.view(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(token[n > 2]), pa.array(n[n > 2].astype(np.int64))], ["token", "n"])
 
 
 def _line_sets(batches: Iterator[pa.RecordBatch], words: int, common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each line as 32-bit tokens, from rare to frequent."""
+    """The distinct shingles of each line as tokens, from rare to frequent."""
     known, times = common
     weight = np.append(np.minimum(64 * np.log2(times + 1), 4095), 0).astype(np.uint64)
     for batch in batches:
@@ -127,14 +127,15 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, common: tuple[np.n
             where, at = np.unique(line, return_inverse=True)
             for start in range(0, len(where), 1 << 20):
                 mine = (at >= start) & (at < start + (1 << 20))
-                token = hashes[mine] >> np.uint64(32)
-                near = np.searchsorted(known, token.astype(np.int64))
+                token = hashes[mine]
+                near = np.searchsorted(known, token.view(np.int64))
                 hit = near < len(known)
-                hit[hit] = known[near[hit]] == token[hit].astype(np.int64)
-                keys = np.sort((at[mine] - start).astype(np.uint64) << np.uint64(44) | weight[np.where(hit, near, -1)] << np.uint64(32) | token)
-                keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-                owner = (keys >> np.uint64(44)).astype(np.int64)
-                token = keys & np.uint64(0xFFFFFFFF)
+                hit[hit] = known[near[hit]] == token[hit].view(np.int64)
+                place = (at[mine] - start).astype(np.uint64) << np.uint64(12) | weight[np.where(hit, near, -1)]
+                order = np.lexsort((token, place))
+                token, owner = token[order], (place[order] >> np.uint64(12)).astype(np.int64)
+                new = (np.diff(token, prepend=~token[:1]) != 0) | (np.diff(owner, prepend=-1) != 0)
+                token, owner = token[new], owner[new]
                 first = np.flatnonzero(np.diff(owner, prepend=-1))
                 size = np.diff(first, append=len(owner))
                 number = where[start + owner[first]]
@@ -144,7 +145,7 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, common: tuple[np.n
                 # Of equal lines nearby, one carries the tokens.
                 once = np.zeros(len(first), bool)
                 once[np.unique(key, return_index=True)[1]] = True
-                token = token[np.repeat(once, size)].astype(np.uint32).view(np.int32)
+                token = token[np.repeat(once, size)].view(np.int64)
                 ends = np.append(0, np.cumsum(np.where(once, size, 0))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(token))
                 yield pa.RecordBatch.from_arrays(
