@@ -12,14 +12,14 @@ from tunestar.llm.words import shingle_hashes, split_words
 
 def shingles(line):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), line))
-    return frozenset(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+    return frozenset(tuple(w[i:i + 5]) for i in range(max(len(w) - 4, min(len(w), 1))))
 
 
 def test_removed_lines_equal_all_pairs(spark):
     rng = random.Random(8)
     pool = [[f"v{rng.randrange(300)}" for _ in range(rng.choice([2, 5, 8, 30, 60, 90]))] for _ in range(25)]
     quote = [f"q{i}" for i in range(12)]
-    docs = [(None, "Alone here with a null id"), (3, None), (4, ""), (5, "\n\n"), (6, "short line\nshort line")]
+    docs = [(None, "Alone here with a null id"), (3, None), (4, ""), (5, "\n\n"), (6, "short line\nshort line"), (7, "Short  LINE\nshort")]
     for i in range(80):
         lines = []
         for _ in range(rng.randrange(1, 6)):

@@ -1,14 +1,16 @@
 """Removal of lines that repeat or nearly repeat an earlier line of the corpus.
 
-An exact set-similarity join over the runs of five words in each line:
+An exact set-similarity join over the runs of five words in each line; a shorter line is one
+run as a whole:
 
 * A line's shingles are ordered from rare to frequent. Two sets with Jaccard ``percent``
   share a shingle within the first few of that order (the prefix), so only lines that
   meet there are compared. Passages that many lines quote come last and tie nothing.
 * Pairs whose sizes or positions rule out enough overlap are dropped, the others verified.
-* Equal lines are one set throughout. Each set is first compared with the earliest set of
-  each of its prefix shingles, which settles groups of near copies in linear work. Only sets
-  that are still unmatched meet all earlier ones.
+* Equal lines are one set throughout. Sets too small to be similar to any other, such as those
+  of short lines, are only looked up among equal ones. Each other set is first compared with
+  the earliest set of each of its prefix shingles, which settles groups of near copies in
+  linear work. Only sets that are still unmatched meet all earlier ones.
 """
 
 from __future__ import annotations
@@ -38,9 +40,9 @@ def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     ``removed`` lists line numbers from 0, and ``text_key`` is ``xxhash64(text)``. A line goes
     if an earlier one, in order of id, text key and line number, has at least ``percent``
-    hundredths of their joint shingles in common. Case of A-Z is ignored. Lines of fewer than
-    ``words`` words always stay. Rows equal in id and text are one document; a null id
-    comes last; null and empty texts have no lines to remove.
+    hundredths of their joint shingles in common. Case of A-Z is ignored. A line of fewer than
+    ``words`` words is one shingle; lines without words always stay. Rows equal in id and text are one
+    document; a null id comes last; null and empty texts have no lines to remove.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -49,13 +51,15 @@ def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     counts = texts.select("text").mapInArrow(lambda b: _frequent(b, words), "token long, n long").groupBy("token").agg(
         F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(frequent).toPandas().sort_values("token")
     common = spark.sparkContext.broadcast((counts["token"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)))
-    lines = texts.mapInArrow(lambda b: _line_sets(b, words, common.value), _LINES).checkpoint(eager=True)
+    lines = texts.mapInArrow(lambda b: _line_sets(b, words, percent, common.value), _LINES).checkpoint(eager=True)
 
     place = F.struct("doc_id", "text_key", "line")
-    sets = lines.groupBy("set_key").agg(F.min(place).alias("first"))
-    matched = _matched_sets(lines, sets, percent)
-    later = lines.select("doc_id", "text_key", "line", "set_key").join(sets, "set_key").join(
-        matched.withColumn("matched", F.lit(True)), "set_key", "left").where(F.col("matched") | (place != F.col("first")))
+    sets = lines.groupBy("set_key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    matched = _matched_sets(lines, sets.drop("n"), percent).withColumn("matched", F.lit(True))
+    # Few sets repeat, so the lines can mostly stay where they are, however often one of them occurs.
+    repeated = sets.join(matched, "set_key", "left").where("matched or n > 1").drop("n").checkpoint(eager=True)
+    later = lines.select("doc_id", "text_key", "line", "set_key").join(broadcast_if_small(repeated), "set_key").where(
+        F.col("matched") | (place != F.col("first")))
     found = later.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
     return found.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
 
@@ -98,14 +102,11 @@ def _verify(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
 
 
 def _line_shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Shingles of the lines of ``texts`` with at least ``words`` words: hash, index of the line
-    among all lines, and the number of lines before each text.
+    """Shingles of the lines of ``texts``: hash, index of the line among all lines, and the number
+    of lines before each text.
     """
     split = pc.split_pattern(texts.fill_null(""), "\n")
-    found = split_words(split.flatten(), lower=True)
-    hashes, line = shingle_hashes(found, words)
-    enough = np.bincount(found.text, minlength=len(found.bounds))[line] >= words if len(line) else line.astype(bool)
-    return hashes[enough], line[enough], split.offsets.to_numpy()
+    return *shingle_hashes(split_words(split.flatten(), lower=True), words), split.offsets.to_numpy()
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -117,8 +118,9 @@ def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([pa.array(token[n > 2]), pa.array(n[n > 2].astype(np.int64))], ["token", "n"])
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch], words: int, common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each line as tokens, from rare to frequent."""
+def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int,
+               common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each line as tokens, from rare to frequent; none if only an equal set is similar."""
     known, times = common
     weight = np.append(np.minimum(64 * np.log2(times + 1), 4095), 0).astype(np.uint64)
     for batch in batches:
@@ -145,6 +147,7 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, common: tuple[np.n
                 # Of equal lines nearby, one carries the tokens.
                 once = np.zeros(len(first), bool)
                 once[np.unique(key, return_index=True)[1]] = True
+                once &= size * 100 >= (size + 1) * percent
                 token = token[np.repeat(once, size)].view(np.int64)
                 ends = np.append(0, np.cumsum(np.where(once, size, 0))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(token))
