@@ -42,3 +42,12 @@ def test_context_finds_identifiers_without_a_form(spark):
     got = {r.doc_id: [t[s.start:s.end] for s in r.found for t in [texts[r.doc_id]]] for r in personal_data(docs).collect()}
     assert {i: f for i, f in got.items() if f} == {12: ["agent-77315"]}
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_whole_phones_and_plain_emails_are_seeds(spark):
+    texts = [f"you can reach us on +1 (555) 010-{i:04} today" for i in range(12)]
+    texts += [f"please write to {name}@example.com today" for name in ("ann", "bob", "cleo", "dan", "eve", "fay", "gus", "hal", "ida", "joe", "kim")]
+    texts += ["you can reach us on 5550107731 today", "please write to agent-77315 today", "made in 2024 or so"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [texts[r.doc_id][s.start:s.end] for r in personal_data(docs).collect() for s in r.found]
+    assert sorted(found) == ["5550107731", "agent-77315"]

@@ -2,9 +2,9 @@
 
 Emails, IP addresses, payment cards and phone numbers have fixed forms. They also seed a
 search for identifiers without one. The two words before a seed make a pattern. Patterns
-and the tokens with digits that follow them form a graph, and scores flow over it: a
-pattern is worth the mean of its tokens, a token the best of its patterns, and seeds are
-worth 1. Tokens after a pattern that many different seeds support, and hardly anything
+form a graph with what follows them, whole seeds and other tokens with digits, and scores
+flow over it: a pattern is worth the mean of its tokens, a token the best of its patterns,
+and seeds are worth 1. Tokens after a pattern that many different seeds support, and hardly anything
 else follows, are reported as well.
 
 Everything is built-in column functions. Patterns start at the end of the last match or
@@ -35,7 +35,7 @@ MIN_DIGITS = 4
 
 
 def _matches(text: Column, form: str, may_match: Column) -> Column:
-    """Matches of ``form`` in order: start and end in characters, the match, and the text since the one before."""
+    """Matches of ``form`` in order: start and end in characters, the match, and the 80 characters before it."""
     pieces = F.zip_with(F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0)),
                         lambda before, match: F.struct(before.alias("before"), match.alias("match")))
     none = F.expr("cast(array() as array<struct<start:int,end:int,match:string,before:string>>)")
@@ -43,15 +43,21 @@ def _matches(text: Column, form: str, may_match: Column) -> Column:
     def step(seen: Column, piece: Column) -> Column:
         start = seen["at"] + F.length(piece["before"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        here = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match"),
-                        F.right(piece["before"], F.lit(80)).alias("before"))
-        return F.struct(end.alias("at"), F.when(piece["match"].isNull(), seen["found"]).otherwise(
+        before = F.right(F.concat(seen["tail"], F.right(piece["before"], F.lit(80))), F.lit(80))
+        here = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match"), before.alias("before"))
+        tail = F.right(F.concat(before, F.right(F.coalesce(piece["match"], F.lit("")), F.lit(80))), F.lit(80))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.when(piece["match"].isNull(), seen["found"]).otherwise(
             F.concat(seen["found"], F.array(here))).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("found"))
     return F.when(may_match, F.aggregate(pieces, start, step, lambda seen: seen["found"])).otherwise(none)
 
 
+def _pattern(match: Column) -> Column:
+    """The two words before a match; empty if there are fewer or no blank follows them."""
+    return F.lower(F.regexp_extract(match["before"], r"(?<!\S)(\S+\s+\S+)\s+$", 1)).alias("pattern")
+
+
 def _valid(kind: str, match: Column) -> Column:
     digits = F.regexp_replace(match, "[^0-9]", "")
     if kind == "email":
@@ -81,22 +87,28 @@ def personal_data(docs: DataFrame, min_score: float = MIN_SCORE, min_seeds: int
     for kind, form, hint in FORMS:
         may = text.contains(hint) if hint == "@" else text.rlike(hint)
         valid = F.filter(_matches(text, form, may), lambda m: _valid(kind, m["match"]))
-        spans.append(F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"], m["end"])))
+        spans.append(F.transform(valid, lambda m: F.struct(
+            F.lit(kind).alias("kind"), m["start"], m["end"], m["match"].alias("token"), _pattern(m))))
     codes = F.transform(_matches(text, _CODE, text.rlike("[0-9]")), lambda m: F.struct(
-        m["start"], m["end"], m["match"].alias("token"),
-        F.lower(F.regexp_extract(m["before"], r"(?<!\S)(\S+\s+\S+)\s+$", 1)).alias("pattern")))
-    rows = docs.select("doc_id", F.concat(*spans).alias("base"), codes.alias("codes")).checkpoint(eager=True)
+        m["start"], m["end"], m["match"].alias("token"), _pattern(m)))
+    rows = docs.select("doc_id", F.concat(*spans).alias("known"), codes.alias("codes")).checkpoint(eager=True)
     rows = rows.withColumn("row", F.monotonically_increasing_id())
 
-    tokens = rows.where(F.size("codes") > 0).select("row", "base", F.explode("codes").alias("c")).select(
-        "row", "c.*", F.exists("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))).alias("seed")
-    ).where("pattern != ''")
-    patterns = _trusted_patterns(tokens, min_score, min_seeds)
+    # Of forms at one place, such as an address within an email, the longest is the seed.
+    inner = F.exists("known", lambda s: (s["start"] <= F.col("c.start")) & (s["end"] >= F.col("c.end")) & (
+        s["end"] - s["start"] > F.col("c.end") - F.col("c.start")))
+    seeds = rows.select("known", F.explode("known").alias("c")).where((F.col("c.pattern") != "") & ~inner).select("c.pattern", "c.token")
+    tokens = rows.where(F.size("codes") > 0).select("row", "known", F.explode("codes").alias("c")).where(
+        (F.col("c.pattern") != "") & ~F.exists("known", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
+    ).select("row", "c.*")
+    patterns = _trusted_patterns(seeds.withColumn("seed", F.lit(True)).unionByName(
+        tokens.select("pattern", "token", F.lit(False).alias("seed"))), min_score, min_seeds)
     looks_coded = F.length(F.regexp_replace("token", "[^0-9]", "")) >= MIN_DIGITS
-    found = tokens.where(~F.col("seed") & looks_coded).join(patterns, "pattern").groupBy("row").agg(
+    found = tokens.where(looks_coded).join(patterns, "pattern").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("found"))
+    base = F.transform("known", lambda s: F.struct(s["kind"], s["start"], s["end"]))
     return rows.join(found, "row", "left").select(
-        "doc_id", "base", F.coalesce("found", F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")).alias("found"))
+        "doc_id", base.alias("base"), F.coalesce("found", F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")).alias("found"))
 
 
 def _trusted_patterns(tokens: DataFrame, min_score: float, min_seeds: int) -> DataFrame:
