@@ -34,13 +34,15 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Documents without an id take part under a stand-in above all real ids.
+    Different texts under one id are different documents. A document without an id comes last.
     """
-    stand_in = F.lit(1 << 61) + F.xxhash64("text").bitwiseAND(F.lit((1 << 60) - 1))
-    named = docs.withColumn("_row", F.coalesce("doc_id", stand_in))
-    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"))
-    first = groups.where("n_shingles = 0 or doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-    return named.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)))
+    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row").distinct()
+    ids = named.select("_row", F.col("doc_id").isNull().alias("no_id"), "doc_id").distinct()
+    first = groups.where("n_shingles > 0").join(ids, "_row").groupBy("component_id").agg(
+        F.min(F.struct("no_id", "doc_id", "_row")).alias("first")).select("first._row")
+    kept = first.unionByName(groups.where("n_shingles = 0").select("_row"))
+    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

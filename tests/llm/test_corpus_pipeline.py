@@ -22,3 +22,11 @@ def test_pipeline_keeps_clean_documents_only(spark, scratch_dir):
     rows = corpus_pipeline.run(spark, scratch_dir).collect()
     assert sorted(r.doc_id for r in rows) == [*range(40), 105]
     assert all(r.round_trip and r.lang in names and r.n_tokens == len(r.ids) for r in rows)
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark, scratch_dir):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    docs = [(7, text(k)) for k in range(20)] + [(3, text(0)), (7, text(1)), (None, text(2)), (None, text(30)), (9, text(4) + " more")]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(docs, "doc_id long, text string"), scratch_dir).collect()
+    want = {(7, text(k)) for k in range(1, 20)} | {(3, text(0)), (None, text(30))}
+    assert len(kept) == len(want) and {tuple(r) for r in kept} == want
