@@ -47,3 +47,18 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark):
     got = {(r.doc_id, r.item_id) for r in found.collect()}
     assert want <= got and {d for d, _ in got} <= {i for i in range(300) if i % 5 == 0}
     assert leaked_items(found.selectExpr("doc_id", "'' text").limit(0), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_edited_copies_of_a_widespread_item_are_found(spark):
+    rng = random.Random(2)
+    item = [f"item{i}" for i in range(45)]
+    docs = []
+    for i in range(1500):
+        text = [f"w{rng.randrange(5000)}" for _ in range(90)]
+        copy = list(item)
+        for k in rng.sample(range(45), 9):
+            copy[k] = f"edited{rng.randrange(5000)}"
+        docs.append((i, " ".join(text[:40] + copy + text[40:])))
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert found.count() == len(docs)

@@ -1,8 +1,8 @@
 """Benchmark items that training documents contain, also when edited or paraphrased.
 
 Runs of three words from each item are seeds. Only rare ones are used, judged by how often
-their words occur in the corpus, so a passage that leaked into many documents still counts
-as rare. Where a seed occurs in a document, the surrounding words are aligned with the item
+their words occur in the corpus outside of such runs, so a passage that leaked into many
+documents still counts as rare. Where a seed occurs in a document, the surrounding words are aligned with the item
 by Smith-Waterman. The score is the best local alignment as a share of a perfect copy's.
 
 Items go out in blocks of bounded size against all documents, so any number of them works.
@@ -64,16 +64,20 @@ def leaked_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
 
 def _rare_seeds(texts: DataFrame, ids, item_texts: pa.Array) -> Seeds:
     """Runs of words whose chance of turning up at a place in the corpus is below ``RARE``; the
-    rarest ``LEAST_SEEDS`` of each item at least."""
+    rarest ``LEAST_SEEDS`` of each item at least. Words within a run of any item do not count,
+    as they may be copies."""
     words = split_words(item_texts, lower=True)
     hashes, first = words.hashes(), words.first_words()
+    runs, item = shingle_hashes(words, SEED_WORDS)
     known = texts.sparkSession.sparkContext.broadcast(np.unique(hashes))
+    copied = texts.sparkSession.sparkContext.broadcast(np.unique(runs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, total = np.zeros(len(known.value) + 1, np.int64), 0
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
-                seen = split_words(batch.column("text").slice(a, b - a), lower=True).hashes()
+                found = split_words(batch.column("text").slice(a, b - a), lower=True)
+                seen = found.hashes()[~_covered(found, copied.value)]
                 times += np.bincount(_find(known.value, seen), minlength=len(times))
                 total += len(seen)
         at = np.flatnonzero(times[:-1])
@@ -84,7 +88,6 @@ def _rare_seeds(texts: DataFrame, ids, item_texts: pa.Array) -> Seeds:
     total = max(1, times.get(-1, 1))
     chance = np.array([times.get(i, 0) + 1 for i in range(len(known.value))])[np.searchsorted(known.value, hashes)] / total
 
-    runs, item = shingle_hashes(words, SEED_WORDS)
     starts = np.searchsorted(item, np.arange(len(item_texts) + 1))
     keep, place = np.zeros(len(runs), bool), np.zeros(len(runs), np.int64)
     for i in range(len(item_texts)):
@@ -97,6 +100,19 @@ def _rare_seeds(texts: DataFrame, ids, item_texts: pa.Array) -> Seeds:
                  runs[order], item[order], place[order])
 
 
+def _covered(words: Words, runs: np.ndarray) -> np.ndarray:
+    """Which words lie within one of the sorted ``runs``."""
+    hashes, text = shingle_hashes(words, SEED_WORDS)
+    begin = np.searchsorted(text, np.arange(len(words.bounds)))
+    hit = np.flatnonzero(_find(runs, hashes) < len(runs))
+    first = words.first_words()
+    at = first[text[hit]] + hit - begin[text[hit]]
+    covered = np.zeros(len(words.starts), bool)
+    for k in range(SEED_WORDS):
+        covered[np.minimum(at + k, first[text[hit] + 1] - 1)] = True
+    return covered
+
+
 def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Places of ``values`` in the sorted ``known``; its length for those that are not there."""
     if not len(known):
