@@ -68,11 +68,10 @@ def _matched_sets(lines: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``set_key`` of each set that is similar to one that first occurs earlier."""
     prefix = F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
     starts = lines.where(F.size("tokens") > 0).select(
-        "set_key", "size", F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("at", "token")).repartition("token")
-    # This names all columns, so that both uses of ``starts`` read the same shuffled rows.
-    shared = starts.groupBy("token").agg(F.min(F.struct("set_key", "size", "at")).alias("_a"), F.max("set_key").alias("_b")).where(
-        "_a.set_key < _b").select("token")
-    met = starts.join(shared, "token").distinct().join(sets, "set_key").checkpoint(eager=True)
+        "set_key", "size", F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("at", "token"))
+    shared = starts.groupBy("token").agg(F.min("set_key").alias("_a"), F.max("set_key").alias("_b")).where("_a < _b").select(
+        "token").checkpoint(eager=True)
+    met = starts.join(broadcast_if_small(shared), "token").distinct().join(sets, "set_key").checkpoint(eager=True)
     tokens = lines.where(F.size("tokens") > 0).select("set_key", "tokens").join(
         broadcast_if_small(met.select("set_key").distinct()), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
 
@@ -95,7 +94,7 @@ def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
 
 def _verify(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The first of each pair whose sets are similar."""
-    both = pairs.join(tokens, "set_key").join(tokens.select(F.col("set_key").alias("other"), F.col("tokens").alias("others")), "other")
+    both = tokens.join(broadcast_if_small(pairs.checkpoint(eager=True)), "set_key").join(tokens.select(F.col("set_key").alias("other"), F.col("tokens").alias("others")), "other")
     common = F.size(F.array_intersect("tokens", "others"))
     return both.where(common * (100 + percent) >= (F.size("tokens") + F.size("others")) * percent).select("set_key").distinct().checkpoint(
         eager=True)
