@@ -9,12 +9,11 @@ put back in reverse order, each with its child's total plus what it held itself.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.session import checkpoint_dir
+from tunestar.llm.steps import stored
+from tunestar.session import scratch_path
 
 
 def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
@@ -22,42 +21,41 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
 
     ``parent`` is null for a root; ``n_children`` counts the rows that name the node as parent. Values are longs.
     """
-    checkpoint_dir(nodes.sparkSession)
-    held = [*values, *[f"above_{v}" for v in values]]  # above_: lay between the node and its present parent
-    tree = nodes.select("node", "parent", F.col("n_children").cast("long").alias("n_children"), F.lit(False).alias("awaited"),
-                        *values, *[F.lit(0).cast("long").alias(f"above_{v}") for v in values]).checkpoint(eager=True)
-    settled, removed = [], []
-    coin = 0
-    while not tree.isEmpty():
-        leaves = tree.where("n_children = 0")
-        settled.append(leaves.select("node", "awaited", *values))
-        gifts = leaves.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
-            F.count(F.lit(1)).alias("gone"), *[F.sum(F.col(v) + F.col(f"above_{v}")).alias(f"gift_{v}") for v in values])
-        tree = tree.where("n_children > 0").join(gifts, "node", "left").select(
-            "node", "parent", (F.col("n_children") - F.coalesce("gone", F.lit(0))).alias("n_children"), "awaited",
-            *[(F.col(v) + F.coalesce(f"gift_{v}", F.lit(0))).alias(v) for v in values], *held[len(values):]).checkpoint(eager=True)
-
-        coin += 1
-        heads = lambda name: F.xxhash64(name, F.lit(coin)) % 2 == 0
-        chosen = F.coalesce((F.col("n_children") == 1) & heads("node") & ~heads("parent"), F.lit(False))
-        links = tree.where(chosen).select(F.col("node").alias("middle"), F.col("parent").alias("top"), F.col("awaited").alias("mid_awaited"), *[F.col(c).alias(f"mid_{c}") for c in held])
-        only = tree.groupBy(F.col("parent").alias("middle")).agg(F.min("node").alias("node"))
-        tree = tree.where(~chosen).join(links.join(only, "middle"), "node", "left").checkpoint(eager=True)
-        removed.append(tree.where("middle is not null").select(
-            "middle", "node", "mid_awaited", *[(F.col(f"mid_{v}") + F.col(f"above_{v}")).alias(f"more_{v}") for v in values]))
-        tree = tree.select("node", F.coalesce("top", "parent").alias("parent"), "n_children", (F.col("awaited") | F.col("middle").isNotNull()).alias("awaited"),
-                           *values, *[(F.col(f"above_{v}") + F.coalesce(F.col(f"mid_{v}") + F.col(f"mid_above_{v}"), F.lit(0))).alias(f"above_{v}") for v in values])
-
-    waited_for = [part.where("awaited") for part in settled]
-    for links in reversed(removed):
-        if links.isEmpty():
-            continue
-        back = links.join(_union(waited_for).drop("awaited"), "node").select(
-            F.col("middle").alias("node"), F.col("mid_awaited").alias("awaited"), *[(F.col(v) + F.col(f"more_{v}")).alias(v) for v in values]).checkpoint(eager=True)
-        settled.append(back)
-        waited_for.append(back.where("awaited"))
-    return _union(settled).drop("awaited") if settled else nodes.select("node", *values)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    spark, folder = nodes.sparkSession, scratch_path(nodes.sparkSession, "totals")
+    col = F.col
+    none = F.lit(0).cast("long")
+    above = [f"above_{v}" for v in values]  # what lay between the node and its present parent
+    more = [f"more_{v}" for v in values]  # what ``middle``, a node taken out above this one, has on top of this one's total
+    kind = nodes.schema["node"].dataType
+    tree = nodes.select("node", "parent", col("n_children").cast("long").alias("n_children"), F.lit(False).alias("awaited"), *values,
+                        *[none.alias(a) for a in above], F.lit(None).cast(kind).alias("middle"), F.lit(False).alias("middle_awaited"), *[none.alias(m) for m in more])
+    trees, columns = [f"{folder}/0"], tree.schema
+    tree.write.parquet(trees[0])
+    while not (tree := spark.read.schema(columns).parquet(trees[-1])).isEmpty():
+        gifts = tree.where("n_children = 0 and parent is not null").groupBy(col("parent").alias("node")).agg(
+            F.count(F.lit(1)).alias("gone"), *[F.sum(col(v) + col(a)).alias(f"gift_{v}") for v, a in zip(values, above)])
+        raked = stored(tree.where("n_children > 0").join(gifts, "node", "left").select(
+            "node", "parent", (col("n_children") - F.coalesce("gone", none)).alias("n_children"), "awaited",
+            *[(col(v) + F.coalesce(f"gift_{v}", none)).alias(v) for v in values], *above), "raked")
+
+        heads = lambda name: F.xxhash64(name, F.lit(len(trees))) % 2 == 0
+        chosen = F.coalesce((col("n_children") == 1) & heads("node") & ~heads("parent"), F.lit(False))
+        links = raked.where(chosen).select(col("node").alias("middle"), col("parent").alias("top"), col("awaited").alias("middle_awaited"),
+                                           *[col(c).alias(f"middle_{c}") for c in (*values, *above)])
+        only = raked.groupBy(col("parent").alias("middle")).agg(F.min("node").alias("node"))
+        trees.append(f"{folder}/{len(trees)}")
+        raked.where(~chosen).join(links.join(only, "middle"), "node", "left").select(
+            "node", F.coalesce("top", "parent").alias("parent"), "n_children", (col("awaited") | col("middle").isNotNull()).alias("awaited"), *values,
+            *[(col(a) + F.coalesce(col(f"middle_{v}") + col(f"middle_{a}"), none)).alias(a) for v, a in zip(values, above)],
+            "middle", "middle_awaited", *[(col(f"middle_{v}") + col(a)).alias(m) for v, a, m in zip(values, above, more)]).write.parquet(trees[-1])
+
+    settled = spark.read.schema(columns).parquet(*trees).where("n_children = 0").select("node", "awaited", *values)
+    awaited, restored = stored(settled.where("awaited"), "awaited"), []
+    for number in range(len(trees) - 1, 0, -1):
+        known = awaited.unionByName(spark.read.schema(awaited.schema).parquet(*restored).where("awaited")) if restored else awaited
+        links = spark.read.schema(columns).parquet(trees[number]).where("middle is not null").select("node", "middle", "middle_awaited", *more)
+        restored.append(f"{folder}/restored-{number}")
+        links.join(known.drop("awaited"), "node").select(
+            col("middle").alias("node"), col("middle_awaited").alias("awaited"), *[(col(v) + col(m)).alias(v) for v, m in zip(values, more)]).write.parquet(restored[-1])
+    back = spark.read.schema(awaited.schema).parquet(*restored) if restored else awaited.limit(0)
+    return settled.unionByName(back).drop("awaited")
