@@ -41,8 +41,8 @@ def test_every_character_map_equals_the_library(rule, squeeze, prefix):
     for text in [t or "" for t in TEXTS] + odd_texts(600):
         want = library.encode(text, return_type="proto").pieces
         ids, starts, ends = model.encode(text)
-        assert list(zip(ids, starts, ends)) == [(p.id, p.begin, p.end) for p in want]
-        assert model.decode(np.array(ids, np.int64)) == library.decode(ids)
+        assert list(zip(ids.tolist(), starts, ends)) == [(p.id, p.begin, p.end) for p in want]
+        assert model.decode(np.array(ids, np.int64)) == library.decode(ids.tolist())
 
 
 def test_any_ids_decode_as_in_the_library():

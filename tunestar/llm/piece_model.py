@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import codecs
 import heapq
+import re
 
 import numpy as np
 import regex
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"  # the sign that stands for a blank in pieces
+LONG_WORD = 100
+_LATIN = "A-Za-zÀ-ɏ"
+_CUTS = [f"[^{SPACE}]{SPACE}", f"[{_LATIN}][^{_LATIN}]"]
+_WORDS = [f"{SPACE}*[^{SPACE}{_LATIN}]*[{_LATIN}]*", f"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s).+"]  # by the number of cuts that pieces cross
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 
 
@@ -63,26 +68,30 @@ class CharacterMap:
 class PieceModel:
     """Encodes and decodes texts as the model file asks; keeps the ids of up to ``limit`` words."""
 
-    def __init__(self, definition: bytes, limit: int = 200_000):
+    def __init__(self, definition: bytes, limit: int = 400_000):
         proto = sentencepiece_model_pb2.ModelProto.FromString(definition)
         self.rules, trainer = proto.normalizer_spec, proto.trainer_spec
         kinds = [p.type for p in proto.pieces]
-        if trainer.model_type != trainer.BPE or _USER_DEFINED in kinds or trainer.treat_whitespace_as_suffix:
-            raise ValueError("only BPE models without user-defined pieces are supported")
+        if trainer.model_type != trainer.BPE or _USER_DEFINED in kinds or trainer.treat_whitespace_as_suffix or _BYTE not in kinds:
+            raise ValueError("only BPE models with byte pieces and without user-defined ones are supported")
         self.map = CharacterMap(self.rules.precompiled_charsmap)
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
-        self.scores = {p.piece: p.score for p in proto.pieces if p.type == _NORMAL}
+        self.costs = {p.piece: -p.score for p in proto.pieces if p.type == _NORMAL}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
-        self.unknown, self.end = kinds.index(_UNKNOWN), next((i for i, p in enumerate(proto.pieces) if p.piece == trainer.eos_piece), -1)
+        self.end = next((i for i, p in enumerate(proto.pieces) if p.piece == trainer.eos_piece), -1)
         surfaces = {_CONTROL: lambda p: "", _UNKNOWN: lambda p: trainer.unk_surface}
         self.surface = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else surfaces.get(p.type, lambda p: p.piece.replace(SPACE, " "))(p).encode()
                         for p in proto.pieces]
         self.opening = np.array([p.type == _NORMAL and p.piece.startswith(SPACE) for p in proto.pieces])
         self.silent = np.array([k == _CONTROL for k in kinds])
-        # No merge crosses from a letter to a following blank unless some piece does.
-        crossing = any(regex.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self.words = regex.compile(r"(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-        self.limit, self.known = limit, {}
+        self.sizes = np.array([len(p.piece.encode()) if p.type == _NORMAL else 0 for p in proto.pieces], np.int32)
+        self.values = np.array([int(p.piece[3:5], 16) if p.type == _BYTE else 0 for p in proto.pieces], np.uint8)
+        # Texts are cut where no piece of the vocabulary has both neighbours: before blanks and after Latin letters.
+        crossed = [cut for cut in _CUTS if any(re.search(cut, piece) for piece in self.ids)]
+        self.words = re.compile(_WORDS[len(crossed) if crossed != _CUTS[:1] else 2]).findall
+        self.code = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
+        self.limit: int = limit
+        self.known: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The text to merge, and for each of its bytes and its end the byte of ``text`` it comes from."""
@@ -97,10 +106,10 @@ class PieceModel:
                 found = self.map.longest(data, offset) if offset >= at else None
                 if found:
                     parts += [data[at:offset], found[0]]
-                    sources += [np.arange(at, offset), np.full(len(found[0]), offset)]
+                    sources += [np.arange(at, offset, dtype=np.int32), np.full(len(found[0]), offset, np.int32)]
                     at = offset + found[1]
         out = np.frombuffer(b"".join([*parts, data[at:]]), np.uint8)
-        source = np.concatenate([*sources, np.arange(at, len(data) + 1)])
+        source = np.concatenate([*sources, np.arange(at, len(data) + 1, dtype=np.int32)])
         if self.rules.remove_extra_whitespaces:  # of several blanks the first stays, if something precedes it
             keep = (out != 32) | np.append(False, out[:-1] != 32)
             out, source = out[keep], np.append(source[:-1][keep], source[-1])
@@ -109,62 +118,39 @@ class PieceModel:
         blank = SPACE if self.rules.escape_whitespaces else " "
         front = blank if self.rules.add_dummy_prefix else ""
         clean = front + out.tobytes().decode().replace(" ", blank)
-        widths = np.where(out == 32, len(blank.encode()), 1)
-        source = np.concatenate([np.full(len(front.encode()), source[0]), np.repeat(source[:-1], widths), source[-1:]])
+        source = np.concatenate([np.full(len(front.encode()), source[0], np.int32), np.repeat(source[:-1], np.where(out == 32, len(blank.encode()), 1)), source[-1:]])
         if self.rules.remove_extra_whitespaces:
             clean = clean.rstrip(blank)
             source = source[: len(clean.encode()) + 1]
         return clean, source
 
-    def encode(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of ``text``, and where each piece begins and ends in its UTF-8 bytes."""
         clean, source = self.normalise(text)
-        ids: list[int] = []
-        sizes: list[int] = []
-        if len(self.known) > self.limit:
-            self.known.clear()
-        known = self.known
-        for word in self.words(clean):
-            if word not in known:
-                known[word] = self.merge(word)
-            ids += known[word][0]
-            sizes += known[word][1]
-        ends = np.cumsum(np.array(sizes, np.int64))
-        return ids, source[ends - sizes] if ids else ends, source[ends]
-
-    def merge(self, word: str) -> tuple[list[int], list[int]]:
-        """Merge neighbours of best score, the leftmost first, until none is a piece; ids and byte sizes."""
-        parts: list[str] = list(word)
-        scores = self.scores
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        queue = [(-scores[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in scores]
-        heapq.heapify(queue)
-        while queue:
-            _, i, pair = heapq.heappop(queue)
-            j = after[i]
-            if not parts[i] or j == len(parts) or len(parts[i]) + len(parts[j]) != len(pair):
-                continue
-            parts[i], parts[j], after[i] = pair, "", after[j]
-            if after[j] < len(parts):
-                before[after[j]] = i
-                new = pair + parts[after[j]]
-                if new in scores:
-                    heapq.heappush(queue, (-scores[new], i, new))
-            if before[i] >= 0:
-                new = parts[before[i]] + pair
-                if new in scores:
-                    heapq.heappush(queue, (-scores[new], before[i], new))
-        ids, sizes = [], []
-        for part in filter(None, parts):
-            found, data = self.ids.get(part), part.encode()
-            if found is None and self.bytes:
-                # The last byte of a character stands for all of it, the others for nothing.
-                ids += [self.bytes[b] for b in data]
-                sizes += [0] * (len(data) - 1) + [len(data)]
-            else:
-                ids.append(self.unknown if found is None else found)
-                sizes.append(len(data))
-        return ids, sizes
+        words = self.words(clean)
+        try:
+            found = b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            if len(self.known) > self.limit:
+                self.known.clear()
+            for word in set(words).difference(self.known):
+                self.known[word] = self.merge(word)
+            found = b"".join(map(self.known.__getitem__, words))
+        ids = np.frombuffer(found, "<i4")
+        sizes = self.sizes[ids]
+        # The last byte piece of a character stands for all of it, the others for nothing.
+        spelled = np.flatnonzero(sizes == 0)
+        value = self.values[ids[spelled]]
+        for least, most, length in ((0, 0x7F, 1), (0xC0, 0xDF, 2), (0xE0, 0xEF, 3), (0xF0, 0xFF, 4)):
+            sizes[spelled[(value >= least) & (value <= most)] + length - 1] = length
+        ends = np.cumsum(sizes)
+        return ids, source[ends - sizes], source[ends]
+
+    def merge(self, word: str) -> bytes:
+        """Merge neighbours of least cost, the leftmost first, until none is a piece; the ids as 32-bit integers."""
+        parts = _merge_long(word, self.costs) if len(word) > LONG_WORD else _merge_short(word, self.costs)
+        code = self.code
+        return b"".join([code[part] if part in code else b"".join([self.bytes[b].to_bytes(4, "little") for b in part.encode()]) for part in parts])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for; bytes that are no UTF-8 become U+FFFD each."""
@@ -179,4 +165,39 @@ class PieceModel:
         return text[bare + 1:] if marked and bare < len(spoken) and self.opening[spoken[bare]] else text[bare:]
 
 
+def _merge_short(word: str, costs: dict[str, float]) -> list[str]:
+    """Looks at all pairs for every merge, which is fastest for a few letters."""
+    parts, never = list(word), float("inf")
+    pairs = [costs.get(a + b, never) for a, b in zip(word, word[1:])]
+    while pairs and (least := min(pairs)) < never:
+        i = pairs.index(least)
+        parts[i] += parts.pop(i + 1)
+        del pairs[i]
+        if i < len(pairs):
+            pairs[i] = costs.get(parts[i] + parts[i + 1], never)
+        if i:
+            pairs[i - 1] = costs.get(parts[i - 1] + parts[i], never)
+    return parts
+
+
+def _merge_long(word: str, costs: dict[str, float]) -> list[str]:
+    """The same with a queue of pairs, so that time grows with n log n."""
+    parts: list[str] = list(word)
+    after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+    queue = [(costs[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in costs]
+    heapq.heapify(queue)
+    while queue:
+        _, i, pair = heapq.heappop(queue)
+        j = after[i]
+        if not parts[i] or j == len(parts) or len(parts[i]) + len(parts[j]) != len(pair):
+            continue
+        parts[i], parts[j], after[i] = pair, "", after[j]
+        if after[j] < len(parts):
+            before[after[j]] = i
+        for left, right in ((i, after[i]), (before[i], i)):
+            if left >= 0 and right < len(parts) and (new := parts[left] + parts[right]) in costs:
+                heapq.heappush(queue, (costs[new], left, new))
+    return [part for part in parts if part]
+
+
 codecs.register_error("one_by_one", lambda error: ("�", error.start + 1))

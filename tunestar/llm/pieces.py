@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tunestar.llm.piece_model import PieceModel
 from tunestar.llm.pretokens import read_bytes
@@ -34,7 +34,7 @@ def encode_pieces(docs: DataFrame, model_path: str, end: bool = False) -> DataFr
     added = ["piece_ids", "piece_starts", "piece_ends"]
     docs = docs.select(*[c for c in docs.columns if c not in added])
     schema = StructType([*docs.schema.fields, StructField(added[0], ArrayType(IntegerType())),
-                         *[StructField(name, ArrayType(LongType())) for name in added[1:]]])
+                         *[StructField(name, ArrayType(IntegerType())) for name in added[1:]]])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(model.value)
@@ -43,9 +43,9 @@ def encode_pieces(docs: DataFrame, model_path: str, end: bool = False) -> DataFr
                 part = batch.slice(a, b - a)
                 coded = [pieces.encode(text or "") for text in part.column("text").to_pylist()]
                 if end:
-                    coded = [([*ids, pieces.end], np.append(s, size), np.append(e, size)) for (ids, s, e), size in
+                    coded = [(np.append(ids, pieces.end), np.append(s, size), np.append(e, size)) for (ids, s, e), size in
                              zip(coded, pa.compute.binary_length(part.column("text").fill_null("")).to_pylist())]
-                columns = [_lists([c[k] for c in coded], kind) for k, kind in enumerate((np.int32, np.int64, np.int64))]
+                columns = [_lists([c[k] for c in coded]) for k in range(3)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
 
     return docs.mapInArrow(encode, schema)
@@ -59,15 +59,17 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = PieceModel(model.value)
         for batch in batches:
-            texts = [pieces.decode(np.array(ids.as_py() or [], np.int64)) for ids in batch.column("piece_ids")]
+            sizes = pa.compute.fill_null(pa.compute.list_value_length(batch.column("piece_ids")), 0).to_numpy()
+            each = np.split(batch.column("piece_ids").flatten().to_numpy(), np.cumsum(sizes)[:-1]) if len(batch) else []
+            texts = [pieces.decode(part) for part in each]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
 
 
-def _lists(rows: list, kind: type) -> pa.ListArray:
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.asarray(r, kind) for r in rows])))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).astype(np.int32)))
 
 
 def document_piece_round_trips(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
