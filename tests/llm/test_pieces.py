@@ -1,5 +1,6 @@
 """SentencePiece ids, spans and decoded texts against the public library."""
 
+import hashlib
 import os
 import random
 
@@ -9,7 +10,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from tunestar.llm.piece_model import PieceModel
-from tunestar.llm.pieces import decode_pieces, encode_pieces
+from tunestar.llm.pieces import decode_pieces, document_piece_round_trips, encode_pieces
 
 # Made-up texts: blanks of all kinds, characters that normalise to several, unbroken runs, bytes without a piece.
 TEXTS = ["", None, " ", "  ", " a  b ", "▁ ▁", "\x00\x01", "ＡＢＣ　ﬁ① ℌ́é a\xa0​ b\t\n c", "x" * 20_001, "ab" * 999, " " * 99,
@@ -65,3 +66,13 @@ def test_tables_keep_their_columns_and_rows(spark):
         assert b"".join(text.encode()[a:b] for a, b in zip(r.piece_starts, r.piece_ends)) == text.encode()
     assert decode_pieces(encode_pieces(docs.limit(0), path), path).count() == 0
     assert decode_pieces(spark.createDataFrame([(None,), ([],)], "piece_ids array<int>"), path).distinct().count() == 2
+
+
+def test_document_digests(spark, scratch_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    ids = [library.encode(t or "", add_eos=True) for t in TEXTS]
+    want = {(i, len(x), digest(" ".join(map(str, x))), digest(library.decode(x))) for i, x in enumerate(ids)}
+    assert {tuple(r) for r in document_piece_round_trips(spark, scratch_dir).collect()} == want

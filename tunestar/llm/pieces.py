@@ -7,13 +7,13 @@ exact spans of the original text, whatever normalisation did to it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tunestar.llm.piece_model import PieceModel
@@ -72,11 +72,20 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows).astype(np.int32)))
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the ids in decimal, joined by blanks, and of the decoded text."""
+    for batch in batches:
+        ids = batch.column("piece_ids")
+        each = np.split(ids.flatten().to_numpy(), np.cumsum(pa.compute.list_value_length(ids).to_numpy())[:-1])
+        coded = [hashlib.sha256(" ".join(map(str, part.tolist())).encode()).hexdigest() for part in each]
+        texts = [hashlib.sha256(text.encode()).hexdigest() for text in batch.column("decoded").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(list(map(len, each)), pa.int64()), pa.array(coded), pa.array(texts)],
+                                         ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def document_piece_round_trips(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Digests of every document's piece ids, ended by the end id, and of the text that they decode to."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     coded = decode_pieces(encode_pieces(docs, path, end=True).select("doc_id", "piece_ids"), path)
-    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("piece_ids", " ").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return coded.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
