@@ -24,6 +24,7 @@ from tunestar.llm.pretokens import PieceIndex, read_bytes
 from tunestar.llm.words import text_slices
 
 SHORT_PIECE = 64
+MEMORY = "400MB"  # of a task's database
 
 # ``spot`` is the piece's number in the high half and the token's byte offset in the low half.
 _PAIRS = """
@@ -75,7 +76,7 @@ class BytePairs:
         ranks = self.ranks
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY})
         self._table("merges", ("first_id", "second_id", "id"), np.array(merges, np.int32).reshape(-1, 3).T)
         words = pa.table({"id": np.fromiter(ranks.values(), np.int32), "hex": [t.hex() for t in ranks]})
         self.db.register("words", words)
@@ -131,16 +132,6 @@ class BytePairs:
         return pa.array(whole, pa.binary())
 
 
-_loaded: dict[bytes, BytePairs] = {}
-
-
-def _load(rank_file: bytes) -> BytePairs:
-    if rank_file not in _loaded:
-        _loaded.clear()
-        _loaded[rank_file] = BytePairs(rank_file)
-    return _loaded[rank_file]
-
-
 def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``; a null or empty text has none.
 
@@ -151,10 +142,11 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
     docs = docs.select(*[c for c in docs.columns if c != "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = BytePairs(ranks.value)
         for batch in batches:
             for a, b in text_slices(batch.column("text")):
                 part = batch.slice(a, b - a)
-                ids = _load(ranks.value).encode(part.column("text").fill_null("").to_pylist())
+                ids = pairs.encode(part.column("text").fill_null("").to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
 
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
@@ -166,6 +158,7 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
     encoded = encoded.select(*[c for c in encoded.columns if c != "decoded"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = BytePairs(ranks.value)
         for batch in batches:
             sizes = pa.compute.fill_null(pa.compute.list_value_length(batch.column("ids")), 0).to_numpy(False)
             start = 0
@@ -174,7 +167,7 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
                 part = batch.slice(start, fits)
                 ids = pa.array(part.column("ids").to_pylist(), pa.list_(pa.int32())) if part.column("ids").null_count else part.column("ids")
                 start += fits
-                yield pa.RecordBatch.from_arrays([*part.columns, _load(ranks.value).decode(ids)], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pairs.decode(ids)], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
