@@ -29,7 +29,7 @@ def test_removed_lines_equal_all_pairs(spark):
             lines.append(" ".join(words + (quote if rng.random() < 0.2 else [])))
         docs.append((100 + i, "\n".join(lines)))
     docs += [docs[-1], (None, docs[9][1]), (9, "alone here with a NULL id")]
-    frame = spark.createDataFrame([(*d, 0, "x") for d in docs], "doc_id long, text string, line int, removed string")
+    frame = spark.createDataFrame([(*d, 0, "x", "y") for d in docs], "doc_id long, text string, line int, removed string, _id string")
 
     earlier, want = [], []
     for doc_id, text in sorted(set(docs), key=lambda d: (d[0] is None, d[0] or 0)):
@@ -43,7 +43,7 @@ def test_removed_lines_equal_all_pairs(spark):
             earlier.append(s)
         want.append((doc_id, None if text is None else "\n".join(kept)))
     got = without_repeated_lines(frame)
-    assert got.columns == ["doc_id", "text", "line", "removed", "n_removed"]
+    assert got.columns == ["doc_id", "text", "line", "removed", "_id", "n_removed"]
     rows = got.collect()
     assert len(rows) == len(docs)
     assert {(r.doc_id, r.text) for r in rows if r.doc_id is not None} == set(want)

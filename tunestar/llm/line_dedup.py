@@ -15,7 +15,7 @@ run as a whole:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm.joins import broadcast_if_small
+from tunestar.llm.steps import unused_names
 from tunestar.llm.words import mix, shingle_hashes, split_words, text_slices
 from tunestar.session import checkpoint_dir
 
@@ -32,7 +33,7 @@ PERCENT = 80
 FREQUENT = 100_000
 
 _NO_ID = (1 << 63) - 1
-_LINES = "doc_id long, text_key long, line int, set_key long, size int, tokens array<long>"
+_LINES = "doc_id long, text_key long, line int, set_key long, size int, start array<long>"
 
 
 def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, frequent: int = FREQUENT) -> DataFrame:
@@ -55,7 +56,7 @@ def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     place = F.struct("doc_id", "text_key", "line")
     sets = lines.groupBy("set_key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    matched = _matched_sets(lines, sets.drop("n"), percent).withColumn("matched", F.lit(True))
+    matched = _matched_sets(texts, lines, sets.drop("n"), words, percent).withColumn("matched", F.lit(True))
     # Few sets repeat, so the lines can mostly stay where they are, however often one of them occurs.
     repeated = sets.join(matched, "set_key", "left").where("matched or n > 1").drop("n").checkpoint(eager=True)
     later = lines.select("doc_id", "text_key", "line", "set_key").join(broadcast_if_small(repeated), "set_key").where(
@@ -64,16 +65,18 @@ def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     return found.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
 
 
-def _matched_sets(lines: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _matched_sets(texts: DataFrame, lines: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``set_key`` of each set that is similar to one that first occurs earlier."""
-    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
-    starts = lines.where(F.size("tokens") > 0).select(
-        "set_key", "size", F.posexplode(F.slice("tokens", F.lit(1), prefix)).alias("at", "token"))
-    shared = starts.groupBy("token").agg(F.min("set_key").alias("_a"), F.max("set_key").alias("_b")).where("_a < _b").select(
-        "token").checkpoint(eager=True)
-    met = starts.join(broadcast_if_small(shared), "token").distinct().join(sets, "set_key").checkpoint(eager=True)
-    tokens = lines.where(F.size("tokens") > 0).select("set_key", "tokens").join(
-        broadcast_if_small(met.select("set_key").distinct()), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
+    starts = lines.where(F.size("start") > 0).select("set_key", "size", F.posexplode("start").alias("at", "token"))
+    # Short hashes find the tokens of several sets with half the bytes; a clash only adds candidates.
+    short, owner = F.hash("token"), F.hash("set_key")
+    shared = starts.groupBy(short.alias("short")).agg(F.min(owner).alias("_a"), F.max(owner).alias("_b")).where("_a < _b").select(
+        "short").checkpoint(eager=True)
+    met = starts.withColumn("short", short).join(broadcast_if_small(shared), "short").drop("short").distinct().join(
+        sets, "set_key").checkpoint(eager=True)
+    # Few sets are candidates: reading the texts again costs less than keeping the shingles of all lines.
+    tokens = texts.select("text").mapInArrow(lambda b: _whole_sets(b, words), "set_key long, tokens array<long>").join(
+        broadcast_if_small(met.select("set_key").distinct().checkpoint(eager=True)), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
 
     leaders = met.groupBy("token").agg(F.min(F.struct("first", "set_key", "size", "at")).alias("e")).select("token", "e.*")
     near = _verify(_pairs(met, leaders, percent), tokens, percent)
@@ -117,51 +120,80 @@ def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([pa.array(token[n > 2]), pa.array(n[n > 2].astype(np.int64))], ["token", "n"])
 
 
+def _sets(texts: pa.Array, words: int, weigh: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Distinct shingles of the lines, light ones first in each; sizes, keys and line numbers of the sets, and lines before each text."""
+    hashes, line, before = _line_shingles(texts, words)
+    where, at = np.unique(line, return_inverse=True)
+    for start in range(0, len(where), 1 << 20):
+        mine = (at >= start) & (at < start + (1 << 20))
+        token = hashes[mine]
+        place = (at[mine] - start).astype(np.uint64) << np.uint64(12) | weigh(token)
+        order = np.lexsort((token, place))
+        token, owner = token[order], (place[order] >> np.uint64(12)).astype(np.int64)
+        new = (np.diff(token, prepend=~token[:1]) != 0) | (np.diff(owner, prepend=-1) != 0)
+        token, owner = token[new], owner[new]
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        size = np.diff(first, append=len(owner))
+        key = mix(np.add.reduceat(mix(token + np.uint64(1)), first) + size.astype(np.uint64)) if len(first) else token
+        yield token, size, key, where[start + owner[first]], before
+
+
+def _first_of_each(key: np.ndarray) -> np.ndarray:
+    once = np.zeros(len(key), bool)
+    once[np.unique(key, return_index=True)[1]] = True
+    return once
+
+
+def _lists(token: np.ndarray, size: np.ndarray, chosen: np.ndarray, length: np.ndarray) -> pa.ListArray:
+    """The first ``length`` tokens of each chosen set; none of the others."""
+    length = np.where(chosen, length, 0)
+    inside = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
+                                    pa.array(token[inside < np.repeat(length, size)].view(np.int64)))
+
+
 def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int,
                common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each line as tokens, from rare to frequent; none if only an equal set is similar."""
+    """The rarest shingles of each line, enough to meet any similar line; none if only an equal set is similar."""
     known, times = common
     weight = np.append(np.minimum(64 * np.log2(times + 1), 4095), 0).astype(np.uint64)
+
+    def weigh(token: np.ndarray) -> np.ndarray:
+        near = np.searchsorted(known, token.view(np.int64))
+        hit = near < len(known)
+        hit[hit] = known[near[hit]] == token[hit].view(np.int64)
+        return weight[np.where(hit, near, -1)]
+
     for batch in batches:
         for a, b in text_slices(batch.column("text")):
-            hashes, line, before = _line_shingles(batch.column("text").slice(a, b - a), words)
-            where, at = np.unique(line, return_inverse=True)
-            for start in range(0, len(where), 1 << 20):
-                mine = (at >= start) & (at < start + (1 << 20))
-                token = hashes[mine]
-                near = np.searchsorted(known, token.view(np.int64))
-                hit = near < len(known)
-                hit[hit] = known[near[hit]] == token[hit].view(np.int64)
-                place = (at[mine] - start).astype(np.uint64) << np.uint64(12) | weight[np.where(hit, near, -1)]
-                order = np.lexsort((token, place))
-                token, owner = token[order], (place[order] >> np.uint64(12)).astype(np.int64)
-                new = (np.diff(token, prepend=~token[:1]) != 0) | (np.diff(owner, prepend=-1) != 0)
-                token, owner = token[new], owner[new]
-                first = np.flatnonzero(np.diff(owner, prepend=-1))
-                size = np.diff(first, append=len(owner))
-                number = where[start + owner[first]]
+            for token, size, key, number, before in _sets(batch.column("text").slice(a, b - a), words, weigh):
                 text = np.searchsorted(before, number, side="right") - 1
                 rows = batch.slice(a, b - a).take(pa.array(text))
-                key = mix(np.add.reduceat(mix(token + np.uint64(1)), first) + size.astype(np.uint64)) if len(first) else token
                 # Of equal lines nearby, one carries the tokens.
-                once = np.zeros(len(first), bool)
-                once[np.unique(key, return_index=True)[1]] = True
-                once &= size * 100 >= (size + 1) * percent
-                token = token[np.repeat(once, size)].view(np.int64)
-                ends = np.append(0, np.cumsum(np.where(once, size, 0))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(token))
+                once = _first_of_each(key) & (size * 100 >= (size + 1) * percent)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_key"), pa.array((number - before[text]).astype(np.int32)),
-                     pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)), lists],
-                    ["doc_id", "text_key", "line", "set_key", "size", "tokens"])
+                     pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)), _lists(token, size, once, size + (-size * percent) // 100 + 1)],
+                    ["doc_id", "text_key", "line", "set_key", "size", "start"])
+
+
+def _whole_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """All shingles of each different line, by its key."""
+    for batch in batches:
+        for a, b in text_slices(batch.column("text")):
+            for token, size, key, _, _ in _sets(batch.column("text").slice(a, b - a), words, lambda token: np.zeros(len(token), np.uint64)):
+                once = _first_of_each(key)
+                yield pa.RecordBatch.from_arrays([pa.array(key[once].view(np.int64)), _lists(token, size, once, size).filter(pa.array(once))],
+                                                 ["set_key", "tokens"])
 
 
 def without_repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and ``n_removed``, the number of lines cut."""
     docs = docs.select(*[c for c in docs.columns if c != "n_removed"])
-    found = repeated_lines(docs, words, percent).withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "removed": "_removed"})
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    removed = F.coalesce("_removed", F.expr("cast(array() as array<int>)"))
+    own, key, gone = unused_names(docs, "id", "key", "gone")
+    found = repeated_lines(docs, words, percent).withColumnsRenamed({"doc_id": own, "text_key": key, "removed": gone})
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(own)) & (F.xxhash64("text") == F.col(key)), "left")
+    removed = F.coalesce(gone, F.expr("cast(array() as array<int>)"))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(removed, i)), "\n")
     text = F.when(F.size(removed) > 0, kept).otherwise(F.col("text"))
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], F.size(removed).alias("n_removed"))

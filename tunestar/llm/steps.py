@@ -16,3 +16,9 @@ def stored(step: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(step.sparkSession, purpose)
     step.write.parquet(path)
     return step.sparkSession.read.schema(step.schema).parquet(path)
+
+
+def unused_names(table: DataFrame, *stems: str) -> list[str]:
+    """Column names made from ``stems`` that ``table`` does not have, whatever the case of letters."""
+    taken = max([len(c) for c in table.columns], default=0)
+    return [stem + "_" * (taken + 1 - len(stem)) if taken >= len(stem) else stem for stem in stems]
