@@ -30,3 +30,12 @@ def test_texts_that_share_an_id_are_documents_of_their_own(spark, scratch_dir):
     kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(docs, "doc_id long, text string"), scratch_dir).collect()
     want = {(7, text(k)) for k in range(1, 20)} | {(3, text(0)), (None, text(30))}
     assert len(kept) == len(want) and {tuple(r) for r in kept} == want
+
+
+def test_columns_of_any_name_pass_through(spark, scratch_dir):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    docs = spark.createDataFrame([(k, text(k), f"r{k}", k, "x") for k in range(4)], "doc_id long, text string, row string, _row int, leaked string")
+    docs.limit(0).select(docs.doc_id.alias("item_id"), "text").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        if stage is not corpus_pipeline.new_lines:
+            assert sorted(stage(spark, docs, scratch_dir).collect()) == sorted(docs.collect())
