@@ -16,6 +16,7 @@ from tunestar.llm.decontamination import leaked_items
 from tunestar.llm.language import UNKNOWN, fit_languages, predict_language
 from tunestar.llm.line_dedup import without_repeated_lines
 from tunestar.llm.near_duplicates import near_duplicates
+from tunestar.llm.steps import unused_names
 from tunestar.session import scratch_path
 
 
@@ -36,20 +37,21 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Different texts under one id are different documents. A document without an id comes last.
     """
-    named = docs.withColumn("_row", F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)))
-    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row").distinct()
-    ids = named.select("_row", F.col("doc_id").isNull().alias("no_id"), "doc_id").distinct()
-    first = groups.where("n_shingles > 0").join(ids, "_row").groupBy("component_id").agg(
-        F.min(F.struct("no_id", "doc_id", "_row")).alias("first")).select("first._row")
-    kept = first.unionByName(groups.where("n_shingles = 0").select("_row"))
-    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    row, = unused_names(docs, "row")
+    named = docs.withColumn(row, F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)))
+    groups = near_duplicates(named.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row).distinct()
+    ids = named.select(row, F.col("doc_id").isNull().alias("no_id"), "doc_id").distinct()
+    first = groups.where("n_shingles > 0").join(ids, row).groupBy("component_id").agg(
+        F.min(F.struct("no_id", "doc_id", row)).alias("first")).select(f"first.{row}")
+    kept = first.unionByName(groups.where("n_shingles = 0").select(row))
+    return named.join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, whole or edited."""
-    row = F.xxhash64("doc_id", "text")
+    row, (leaked,) = F.xxhash64("doc_id", "text"), unused_names(docs, "leaked")
     leaks = leaked_items(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), row == F.col("_row"), "left_anti")
+    return docs.join(leaks.select(F.col("doc_id").alias(leaked)).distinct(), row == F.col(leaked), "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
