@@ -15,9 +15,11 @@ run as a whole:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +32,13 @@ from tunestar.session import checkpoint_dir
 
 WORDS = 5
 PERCENT = 80
-FREQUENT = 100_000
+BUCKETS = 1 << 20
 
 _NO_ID = (1 << 63) - 1
 _LINES = "doc_id long, text_key long, line int, set_key long, size int, start array<long>"
 
 
-def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, frequent: int = FREQUENT) -> DataFrame:
+def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, buckets: int = BUCKETS) -> DataFrame:
     """``docs(doc_id, text)`` -> ``(doc_id, text_key, removed)`` for texts with lines to remove.
 
     ``removed`` lists line numbers from 0, and ``text_key`` is ``xxhash64(text)``. A line goes
@@ -49,9 +51,7 @@ def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     checkpoint_dir(spark)
     texts = docs.where("text is not null").select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    counts = texts.select("text").mapInArrow(lambda b: _frequent(b, words), "token long, n long").groupBy("token").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(frequent).toPandas().sort_values("token")
-    common = spark.sparkContext.broadcast((counts["token"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)))
+    common = spark.sparkContext.broadcast(_shingle_weights(texts, words, buckets))
     lines = texts.mapInArrow(lambda b: _line_sets(b, words, percent, common.value), _LINES).checkpoint(eager=True)
 
     place = F.struct("doc_id", "text_key", "line")
@@ -111,13 +111,40 @@ def _line_shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np
     return *shingle_hashes(split_words(split.flatten(), lower=True), words), split.offsets.to_numpy()
 
 
-def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Shingles seen three times or more within a few megabytes of text."""
+def _shingle_weights(texts: DataFrame, words: int, buckets: int) -> np.ndarray:
+    """How frequent shingles are, on a logarithmic scale, by the low bits of their hash.
+
+    All shingles are counted. Those of one bucket share a weight, which decides on the number of candidates only.
+    """
+    parts = texts.select("text").mapInArrow(lambda b: _bucket_counts(b, words, buckets), "part int, counts binary").withColumn(
+        "part", F.spark_partition_id()).checkpoint(eager=True)
+    while parts.count() > 1:
+        parts = parts.withColumn("part", F.expr("cast(part div 16 as int)")).groupBy("part").applyInPandas(_added, parts.schema).checkpoint(eager=True)
+    row = parts.first()
+    counts = _unpacked(row["counts"]) if row else np.zeros(buckets, np.int64)
+    return np.minimum(128 * np.log2(counts + 1), 4095).astype(np.uint64)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    return zlib.compress(np.minimum(counts, (1 << 32) - 1).astype("<u4").tobytes(), 1)
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), "<u4").astype(np.int64)
+
+
+def _bucket_counts(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(buckets, np.int64)
     for batch in batches:
         for a, b in text_slices(batch.column("text")):
             hashes, _, _ = _line_shingles(batch.column("text").slice(a, b - a), words)
-            token, n = np.unique(hashes.view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(token[n > 2]), pa.array(n[n > 2].astype(np.int64))], ["token", "n"])
+            total += np.bincount((hashes & np.uint64(buckets - 1)).view(np.int64), minlength=buckets)
+    if total.any():
+        yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([_packed(total)], pa.binary())], ["part", "counts"])
+
+
+def _added(parts: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"part": parts["part"].iloc[:1], "counts": [_packed(sum(map(_unpacked, parts["counts"])))]})
 
 
 def _sets(texts: pa.Array, words: int, weigh: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -152,17 +179,11 @@ def _lists(token: np.ndarray, size: np.ndarray, chosen: np.ndarray, length: np.n
                                     pa.array(token[inside < np.repeat(length, size)].view(np.int64)))
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int,
-               common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The rarest shingles of each line, enough to meet any similar line; none if only an equal set is similar."""
-    known, times = common
-    weight = np.append(np.minimum(64 * np.log2(times + 1), 4095), 0).astype(np.uint64)
 
     def weigh(token: np.ndarray) -> np.ndarray:
-        near = np.searchsorted(known, token.view(np.int64))
-        hit = near < len(known)
-        hit[hit] = known[near[hit]] == token[hit].view(np.int64)
-        return weight[np.where(hit, near, -1)]
+        return weights[(token & np.uint64(len(weights) - 1)).view(np.int64)]
 
     for batch in batches:
         for a, b in text_slices(batch.column("text")):
