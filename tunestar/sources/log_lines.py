@@ -2,7 +2,9 @@
 
 A line is parsed once with ``from_json`` into a struct of text fields (one
 per mapped key, raw number text kept), so typing and validation are plain
-column expressions inside whole-stage code generation. The key-to-column
+column expressions inside whole-stage code generation. When a column's value
+lies deeper, in an object or a list, the line is parsed into a variant
+instead and each path is looked up in it. The key-to-column
 mapping is a small configuration table (one row per staging column) read to
 the driver; the lines themselves never leave the executors.
 """
@@ -41,26 +43,41 @@ LINE_TEXT_LIMITS = [("auth", 10), ("gender", 6), ("level", 6), ("method", 6), ("
 # Log keys whose values must be whole numbers.
 LINE_NUMBER_KEYS = ["itemInSession", "registration", "sessionId", "status", "ts", "userId"]
 
-_PATH_FORMS = [re.compile(r"^\$\[['\"](.+)['\"]\]$"), re.compile(r"^\$\.(.+)$")]
+_PATH_STEP = re.compile(r"""\.(?P<name>[^.\[\]]+)|\[(?:'(?P<single>[^']*)'|"(?P<double>[^"]*)"|(?P<place>\d+))\]""")
+
+Steps = tuple[str | int, ...]
 
 
 @dataclass(frozen=True)
 class KeyMapping:
-    """Staging columns in position order with the log key each one reads."""
+    """Staging columns in position order with the steps to the value each one reads: keys, and places in lists from 0."""
 
     columns: tuple[str, ...]
-    keys: tuple[str, ...]
+    steps: tuple[Steps, ...]
+
+    @property
+    def nested(self) -> bool:
+        return any(len(steps) > 1 or isinstance(steps[0], int) for steps in self.steps)
 
-    def key_of(self, column: str) -> str:
-        return self.keys[self.columns.index(column)]
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The top-level key of each column, for mappings without deeper values."""
+        if self.nested:
+            raise ValueError("some columns lie in nested objects or lists")
+        return tuple(str(steps[0]) for steps in self.steps)
 
 
-def key_from_path(path: str) -> str:
-    for form in _PATH_FORMS:
-        m = form.match(path.strip())
-        if m:
-            return m.group(1)
-    raise ValueError(f"unsupported JSON path: {path!r}")
+def steps_from_path(path: str) -> Steps:
+    """``$.songs[0].artist`` and ``$['songs'][0]['artist']`` -> ``("songs", 0, "artist")``."""
+    text, at, steps = path.strip(), 1, []
+    while text.startswith("$") and (step := _PATH_STEP.match(text, at)):
+        found = step.groupdict()
+        place = found.pop("place")
+        steps.append(int(place) if place else next(name for name in found.values() if name is not None))
+        at = step.end()
+    if not steps or at != len(text):
+        raise ValueError(f"unsupported JSON path: {path!r}")
+    return tuple(steps)
 
 
 def read_key_mapping(paths: DataFrame) -> KeyMapping:
@@ -68,7 +85,7 @@ def read_key_mapping(paths: DataFrame) -> KeyMapping:
     rows = sorted(paths.select("position", "column_name", "json_path").collect(), key=lambda r: r["position"])
     if len(rows) != len(STAGING_EVENTS.columns):
         raise ValueError(f"expected {len(STAGING_EVENTS.columns)} mapped columns, got {len(rows)}")
-    return KeyMapping(tuple(r["column_name"] for r in rows), tuple(key_from_path(r["json_path"]) for r in rows))
+    return KeyMapping(tuple(r["column_name"] for r in rows), tuple(steps_from_path(r["json_path"]) for r in rows))
 
 
 def parse_bodies(lines: DataFrame, keys: list[str], body: str = "body") -> DataFrame:
@@ -85,21 +102,37 @@ def parse_bodies(lines: DataFrame, keys: list[str], body: str = "body") -> DataF
         {"_j": F.get("_items", F.lit(0)), "_not_json": ~F.coalesce(whole, F.lit(False))}).drop("_items")
 
 
+def parse_variants(lines: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_v``: the body in a list with an end marker, as a variant, and ``_not_json``."""
+    marked = F.concat(F.lit("["), F.col(body), F.lit(f',"{_END}"]'))
+    marker, more = [F.try_variant_get(F.col("_v"), f"$[{place}]", "string") for place in (1, 2)]
+    whole = (marker == _END) & more.isNull() & F.col(body).rlike(r"^[ \t\r\n]*\{")
+    return lines.withColumn("_v", F.try_parse_json(marked)).withColumn("_not_json", ~F.coalesce(whole, F.lit(False)))
+
+
 def _field(key: str) -> Column:
     return F.col("_j").getField(key)
 
 
+def _at(steps: Steps) -> Column:
+    """The value at ``steps`` as text; null where a step leads nowhere."""
+    path = "".join(f"[{step}]" if isinstance(step, int) else f"['{step}']" if "'" not in step else f'["{step}"]' for step in steps)
+    return F.try_variant_get(F.col("_v"), f"$[0]{path}", "string")
+
+
 def typed_staging_events(lines: DataFrame, mapping: KeyMapping) -> DataFrame:
     """Every line with its typed staging values, ``_not_json`` and ``_bad_number``.
 
     Integer values accept a JSON number or decimal text (exponent form too)
     when whole and in range; empty text is null.
     """
-    parsed = parse_bodies(lines, list(mapping.keys))
+    if mapping.nested:
+        parsed, raw_values = parse_variants(lines), [_at(steps) for steps in mapping.steps]
+    else:
+        parsed, raw_values = parse_bodies(lines, list(mapping.keys)), [_field(key) for key in mapping.keys]
     values: list[Column] = []
     ok_flags: list[Column] = []
-    for column, key in zip(mapping.columns, mapping.keys):
-        raw = _field(key)
+    for column, raw in zip(mapping.columns, raw_values):
         if column in INTEGER_COLUMNS:
             value, ok = parse_whole(raw, INTEGER_COLUMNS[column])
             ok_flags.append(ok)
@@ -123,6 +156,10 @@ def load_staging_events(lines: DataFrame, paths: DataFrame) -> tuple[DataFrame,
 
     The quarantine holds ``file_path, line_no, reason`` with reason
     ``not_json`` or ``bad_number``. Repeated lines and resent files are kept.
+
+    ``paths`` may lead into objects and lists. Such a path gives null where a key is missing, a list is
+    too short or a plain value stands in the way. With nested paths, a line that names a key twice in one
+    object is not JSON, and numbers in text columns are written in their shortest form.
     """
     mapping = read_key_mapping(paths)
     typed = typed_staging_events(lines, mapping)
