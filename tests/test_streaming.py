@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -53,10 +55,54 @@ def test_dedupe_stream_equals_distinct_rows(spark, scratch_dir):
     src = os.path.join(scratch_dir, "log")
     _split("listen_log", src)
     stream = _stream(spark, src, "listen_log")
-    sink = os.path.join(scratch_dir, "rows")
-    jobs.run_to_end(jobs.start_dedupe(stream, sink, os.path.join(scratch_dir, "ck")))
+    store = BatchStore(spark, os.path.join(scratch_dir, "store"))
+    jobs.run_to_end(jobs.start_dedupe(stream, store, os.path.join(scratch_dir, "ck")))
+    log = read_table(spark, data_dir(FOLDER), "listen_log")
+    assert_same_rows(_rows(jobs.distinct_rows(store, log)), _rows(log.distinct()))
+
+
+def _late_log(src: str):
+    """Four files in order of time, with a share of the oldest rows held back for the third and repeated in the fourth."""
+    t = pq.read_table(os.path.join(data_dir(FOLDER), "listen_log.parquet")).sort_by("ts")
+    late = t.slice(0, t.num_rows // 4).take(list(range(0, t.num_rows // 4, 3)))
+    early = t.slice(0, t.num_rows // 4).take([i for i in range(t.num_rows // 4) if i % 3])
+    rest = t.slice(t.num_rows // 4)
+    os.makedirs(src)
+    for i, part in enumerate([early, rest.slice(0, rest.num_rows // 2), pa.concat_tables([late, rest.slice(rest.num_rows // 2)]), late]):
+        pq.write_table(part, os.path.join(src, f"part-{i:04d}.parquet"))
+    newest = pc.max(rest.slice(0, rest.num_rows // 2)["ts"]).as_py()
+    assert newest - pc.max(late["ts"]).as_py() > 10 * 86_400_000
+
+
+def test_rows_weeks_late_are_kept_once(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "log")
+    _late_log(src)
+    store = BatchStore(spark, os.path.join(scratch_dir, "store"))
+    jobs.run_to_end(jobs.start_dedupe(_stream(spark, src, "listen_log"), store, os.path.join(scratch_dir, "ck")))
     log = read_table(spark, data_dir(FOLDER), "listen_log")
-    assert_same_rows(_rows(spark.read.parquet(sink).select(*log.columns)), _rows(log.distinct()))
+    assert_same_rows(_rows(jobs.distinct_rows(store, log)), _rows(log.distinct()))
+
+
+def test_actions_weeks_late_join_their_sessions(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "log")
+    _late_log(src)
+    store = BatchStore(spark, os.path.join(scratch_dir, "store"))
+    jobs.run_to_end(jobs.start_user_sessions(_stream(spark, src, "listen_log"), store, os.path.join(scratch_dir, "ck")))
+    expected = activity.sessionize_by_gap(read_table(spark, data_dir(FOLDER), "listen_log"))
+    assert_same_rows(_rows(jobs.all_sessions(store)), _rows(expected))
+
+
+def test_nulls_in_different_columns_are_different_rows(spark, scratch_dir):
+    store = BatchStore(spark, os.path.join(scratch_dir, "store"))
+    rows = spark.createDataFrame([(1, "a", None), (1, None, "a"), (None, "a", None), (None, "a", None)], "ts long, x string, y string")
+    assert jobs.first_seen(rows, 0, store).count() == 3
+    assert jobs.first_seen(rows, 0, store).count() == 3  # a replay
+    assert jobs.first_seen(rows, 1, store).count() == 0
+
+
+def test_a_second_call_goes_on_where_the_first_stopped(spark):
+    first = _rows(jobs.stream_ingest_log_lines_job(spark, data_dir(FOLDER)))
+    assert_same_rows(_rows(jobs.stream_ingest_log_lines_job(spark, data_dir(FOLDER))), first)
 
 
 def test_hourly_stream_counts_every_row(spark, scratch_dir):

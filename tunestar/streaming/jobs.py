@@ -5,7 +5,8 @@ its progress in a checkpoint folder so that a restart resumes exactly, and
 writes either to Spark's exactly-once file sink or, for updating results,
 through ``foreachBatch`` into a ``BatchStore`` whose replays never
 duplicate rows. The ``*_job`` functions run a stream over a data folder to
-its end (``availableNow``) and return the final result.
+its end (``availableNow``) and return the final result. Each keeps its progress in a
+folder of its own for that data, so a second call goes on where the first one stopped.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from tunestar.functions.numbers import user_id_int
 from tunestar.functions.timefn import epoch_ms_to_ntz
 from tunestar.plans import star
 from tunestar.schemas import FACT_ORDER, STAGING_EVENTS
-from tunestar.session import scratch_path
 from tunestar.sources.log_lines import LOAD_STAGING_EVENTS_SQL, load_staging_events
 from tunestar.sources.tables import CATALOG_TABLE, JSON_PATHS_TABLE, LOG_LINES_TABLE, LOG_TABLE, read_table, table_path
+from tunestar.sources.versions import folder_store
 from tunestar.streaming.store import BatchStore
 from tunestar.plans.activity import SESSIONIZE_BY_GAP_SQL
 
@@ -60,7 +61,7 @@ def start_songplays(log_stream: DataFrame, catalog: DataFrame, sink: str, checkp
 
 
 def stream_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_songplays")
+    root = folder_store(spark, data_dir, "stream_songplays")
     q = start_songplays(stream_table(spark, data_dir, LOG_TABLE), read_table(spark, data_dir, CATALOG_TABLE),
                         f"{root}/songplays", f"{root}/checkpoint")
     run_to_end(q)
@@ -70,31 +71,50 @@ def stream_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Exact repeats dropped as they arrive ------------------------------------------------
 
 
-def dedupe_within_lateness(log_stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop rows equal in every column to an earlier row.
+def _ddl(df: DataFrame, columns: list[str]) -> str:
+    return ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
 
-    The event time is part of the key and carries a watermark, so the state
-    forgets a row once its time is more than the lateness bound behind the
-    newest row seen; a copy can only be that late if the row itself is, and
-    such rows are dropped as too late in any case.
-    """
-    cols = log_stream.columns
-    timed = log_stream.withColumn("_event_time", F.timestamp_millis("ts")).withWatermark("_event_time", lateness)
-    return timed.dropDuplicates([*cols, "_event_time"]).drop("_event_time")
 
+def first_seen(batch: DataFrame, batch_id: int, store: BatchStore, columns: list[str] | None = None) -> DataFrame:
+    """The rows of ``batch`` that equal no row of this or an earlier batch, however long ago that was.
+
+    Equal rows have the same time, so the store keeps rows by day and a batch is compared with
+    the days it holds only. Rows are compared by 128 bits of hash over all columns, nulls included.
+    ``columns`` limits what is kept and returned.
+    """
+    columns = columns or batch.columns
+    values = [F.array(*[F.col(c).isNull() for c in batch.columns]), *batch.columns]
+    keys = ["event_day", "row_hash", "row_check"]
+    marked = batch.select(F.coalesce(F.floor(F.col("ts") / 86_400_000), F.lit(-1)).cast("bigint").alias("event_day"),
+                          F.xxhash64(F.lit(1), *values).alias("row_hash"), F.xxhash64(F.lit(2), *values).alias("row_check"), *columns)
+    schema = _ddl(marked, [*keys, *columns])
+    days = [r["event_day"] for r in marked.select("event_day").distinct().collect()]
+    earlier = store.read("rows", schema).where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days)).select(*keys)
+    store.write("rows", batch_id, marked.dropDuplicates(keys).join(earlier, keys, "left_anti"), ["event_day"])
+    return store.read_batch("rows", batch_id, schema).select(*columns)
+
+
+def start_dedupe(log_stream: DataFrame, store: BatchStore, checkpoint: str) -> StreamingQuery:
+    """Store each distinct row once, in the batch that brings it first."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        first_seen(batch, batch_id, store)
 
-def start_dedupe(log_stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     return (
-        dedupe_within_lateness(log_stream).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
+        log_stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
+def distinct_rows(store: BatchStore, log_stream: DataFrame) -> DataFrame:
+    """The rows that ``start_dedupe`` has stored so far, with the columns of the log."""
+    return store.read("rows", _ddl(log_stream, log_stream.columns)).select(*log_stream.columns)
+
+
 def stream_dedupe_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_dedupe")
+    store = BatchStore(spark, folder_store(spark, data_dir, "stream_dedupe", [LOG_TABLE]))
     stream = stream_table(spark, data_dir, LOG_TABLE)
-    run_to_end(start_dedupe(stream, f"{root}/rows", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/rows").select(*stream.columns)
+    run_to_end(start_dedupe(stream, store, f"{store.root}/checkpoint"))
+    return distinct_rows(store, stream)
 
 
 # Parsed log lines with a quarantine ----------------------------------------------------
@@ -116,7 +136,7 @@ STAGED_SCHEMA = ", ".join(f"{c.name} {c.dtype}" for c in STAGING_EVENTS.columns)
 
 
 def stream_ingest_log_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = BatchStore(spark, scratch_path(spark, "stream_ingest"))
+    store = BatchStore(spark, folder_store(spark, data_dir, "stream_ingest", [LOG_LINES_TABLE, JSON_PATHS_TABLE]))
     paths = read_table(spark, data_dir, JSON_PATHS_TABLE)
     run_to_end(start_line_ingest(stream_table(spark, data_dir, LOG_LINES_TABLE), paths, store,
                                  f"{store.root}/checkpoint"))
@@ -159,7 +179,7 @@ def hourly_from_store(store: BatchStore) -> DataFrame:
 
 
 def stream_plays_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = BatchStore(spark, scratch_path(spark, "stream_hourly"))
+    store = BatchStore(spark, folder_store(spark, data_dir, "stream_hourly", [LOG_TABLE]))
     run_to_end(start_plays_per_hour(stream_table(spark, data_dir, LOG_TABLE), store, f"{store.root}/checkpoint"))
     return hourly_from_store(store)
 
@@ -210,7 +230,7 @@ def current_users(store: BatchStore) -> DataFrame:
 
 
 def stream_latest_user_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = BatchStore(spark, scratch_path(spark, "stream_users"))
+    store = BatchStore(spark, folder_store(spark, data_dir, "stream_users", [LOG_TABLE]))
     run_to_end(start_latest_user_state(stream_table(spark, data_dir, LOG_TABLE), store, f"{store.root}/checkpoint"))
     return current_users(store)
 
@@ -239,13 +259,13 @@ def start_user_sessions(log_stream: DataFrame, store: BatchStore, checkpoint: st
 
     Each batch folds its actions into the open sessions. A session whose end
     lies more than the lateness bound plus the gap behind the newest action
-    seen cannot grow any more: it is emitted as closed and leaves the state.
+    seen is emitted as closed and leaves the state. An action that comes later still is emitted
+    as a session of its own, which ``all_sessions`` merges with the one it belongs to.
     """
-    rows = dedupe_within_lateness(log_stream)
     spark = log_stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        points = batch.where(F.col("userId").isNotNull() & (F.col("userId") != "")).select(
+        points = first_seen(batch, batch_id, store, ["userId", "ts", "page"]).where(F.col("userId").isNotNull() & (F.col("userId") != "")).select(
             user_id_int("userId").alias("user_id"), F.col("ts").alias("start_ms"), F.col("ts").alias("end_ms"),
             F.lit(1).cast("bigint").alias("actions"),
             (F.col("page") == PLAY_PAGE).cast("bigint").alias("song_plays"),
@@ -265,16 +285,16 @@ def start_user_sessions(log_stream: DataFrame, store: BatchStore, checkpoint: st
         store.write("clock", batch_id, spark.createDataFrame([(now,)], "max_ts bigint"))
 
     return (
-        rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        log_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
 
 
-def all_sessions(store: BatchStore) -> DataFrame:
-    """Closed sessions plus those still open when the stream ended, numbered per account."""
+def all_sessions(store: BatchStore, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Closed sessions, with what came late merged in, plus those still open, numbered per account."""
     closed = store.read("closed", SESSION_SCHEMA).drop("batch_id")
     still_open = store.latest("open", SESSION_SCHEMA)
-    sessions = closed if still_open is None else closed.unionByName(still_open)
+    sessions = merge_sessions(closed if still_open is None else closed.unionByName(still_open), gap_ms)
     w = Window.partitionBy("user_id").orderBy("start_ms")
     return sessions.select(
         "user_id", F.row_number().over(w).alias("session_no"),
@@ -284,7 +304,7 @@ def all_sessions(store: BatchStore) -> DataFrame:
 
 
 def stream_user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = BatchStore(spark, scratch_path(spark, "stream_sessions"))
+    store = BatchStore(spark, folder_store(spark, data_dir, "stream_sessions", [LOG_TABLE]))
     run_to_end(start_user_sessions(stream_table(spark, data_dir, LOG_TABLE), store, f"{store.root}/checkpoint"))
     return all_sessions(store)
 

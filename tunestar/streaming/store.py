@@ -38,18 +38,23 @@ class BatchStore:
         first = Window.partitionBy("batch_id").orderBy("attempt")
         return raw.withColumn("_r", F.row_number().over(first)).where("_r = 1").drop("_r")
 
-    def committed_batches(self, name: str) -> set[int]:
-        return {r.batch_id for r in self.commits(name).select("batch_id").collect()}
+    def _attempt(self, name: str, batch_id: int) -> str | None:
+        found = self.commits(name).where(F.col("batch_id") == batch_id).first()
+        return found and found["attempt"]
 
-    def write(self, name: str, batch_id: int, df: DataFrame) -> None:
+    def write(self, name: str, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write one batch's rows for ``name``; a batch committed before is skipped."""
-        if batch_id in self.committed_batches(name):
+        if self._attempt(name, batch_id):
             return
         attempt = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(self._data_path(name, batch_id, attempt))
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(self._data_path(name, batch_id, attempt))
         marker = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self._commits_path(name)}/{batch_id}-{attempt}")
 
+    def read_batch(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        """The rows stored for one committed batch; a replay sees those of the first run."""
+        return self.spark.read.schema(schema).parquet(self._data_path(name, batch_id, str(self._attempt(name, batch_id))))
+
     def read(self, name: str, schema: str) -> DataFrame:
         """All committed rows of ``name`` with their ``batch_id``, in one scan."""
         commits = self.commits(name)
@@ -58,7 +63,7 @@ class BatchStore:
         data = self.spark.read.parquet(f"{self.root}/{name}")
         data = data.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn(
             "attempt", F.col("attempt").cast("string"))
-        kept = data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        kept = data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
         return kept.select("batch_id", *[c for c in kept.columns if c != "batch_id"])
 
     def latest(self, name: str, schema: str, before: int | None = None) -> DataFrame | None:
