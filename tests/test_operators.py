@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators.keys import with_dense_id
 from tunestar.operators.ordered import change_boundary, gap_boundary, ordered_runs
-from tunestar.operators.quality import duplicate_keys, null_counts, over_length_counts
+from tunestar.operators.quality import duplicate_keys, null_counts, orphan_counts, over_length_counts
 
 
 def test_dense_ids_cover_copies_in_order(spark):
@@ -89,3 +89,11 @@ def test_busy_groups_get_balanced_slices(spark, monkeypatch):
         got.setdefault((r.user, r.run_no), []).append(r.ts)
     want = _runs_by_python(rows, 600)
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+def test_orphans_of_several_links_in_one_pass(spark):
+    fact = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "a")], "user int, song string")
+    users, songs = spark.createDataFrame([(1,), (1,), (None,)], "id int"), spark.createDataFrame([("a",), ("b",)], "id string")
+    links = {"users": ("user", users, "id"), "songs": ("song", songs, "id")}
+    assert {tuple(r) for r in orphan_counts(fact, links).collect()} == {("users", 2), ("songs", 1)}
+    assert {tuple(r) for r in orphan_counts(fact.limit(0), links).collect()} == {("users", 0), ("songs", 0)}

@@ -50,11 +50,18 @@ def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "rows") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
-def orphan_count(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str, link: str) -> DataFrame:
-    """Fact rows whose key has no equal value in the dimension: (link, orphan_rows)."""
-    keys = dim.select(F.col(dim_key).alias("_k")).distinct()
-    orphans = fact.select(F.col(fact_key).alias("_k")).join(keys, "_k", "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(F.lit(link).alias("link"), "orphan_rows")
+def orphan_counts(fact: DataFrame, links: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
+    """Fact rows whose key has no equal value in a dimension, a null key included: (link, orphan_rows).
+
+    ``links`` maps each link to its fact column, dimension and dimension column. The fact is read once and
+    counted per link and key before the join, so a key with very many rows is one row there.
+    """
+    keys = F.explode(F.array(*[F.struct(F.lit(link).alias("link"), F.col(column).cast("string").alias("key")) for link, (column, _, _) in links.items()]))
+    none = fact.sparkSession.createDataFrame([(link, None, 0) for link in links], "link string, key string, n bigint")
+    counts = fact.select(keys.alias("k")).select("k.*").groupBy("link", "key").agg(F.count("*").alias("n")).unionByName(none)
+    known = union_all([dim.select(F.lit(link).alias("link"), F.col(column).cast("string").alias("key")).distinct() for link, (_, dim, column) in links.items()])
+    found = counts.join(known.withColumn("found", F.lit(True)), ["link", "key"], "left")
+    return found.groupBy("link").agg(F.sum(F.when(F.col("found"), 0).otherwise(F.col("n"))).cast("bigint").alias("orphan_rows"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

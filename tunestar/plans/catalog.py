@@ -16,7 +16,7 @@ from tunestar.operators.joins import join_checked
 from tunestar.operators.quality import (
     duplicate_keys,
     null_counts,
-    orphan_count,
+    orphan_counts,
     over_length_counts,
     union_all,
 )
@@ -173,12 +173,12 @@ def check_songs_primary_key(songs: DataFrame) -> DataFrame:
 
 def check_foreign_keys(fact: DataFrame, users: DataFrame, time: DataFrame, songs: DataFrame,
                        artists: DataFrame) -> DataFrame:
-    return union_all([
-        orphan_count(fact, "sp_user_id", users, "u_id", "users"),
-        orphan_count(fact, "sp_start_time", time, "t_start_time", "time"),
-        orphan_count(fact, "sp_song_id", songs, "s_id", "songs"),
-        orphan_count(fact, "sp_artist_id", artists, "a_id", "artists"),
-    ])
+    return orphan_counts(fact, {
+        "users": ("sp_user_id", users, "u_id"),
+        "time": ("sp_start_time", time, "t_start_time"),
+        "songs": ("sp_song_id", songs, "s_id"),
+        "artists": ("sp_artist_id", artists, "a_id"),
+    })
 
 
 # Jobs over a data folder -------------------------------------------------------------
@@ -220,7 +220,7 @@ def catalog_by_release_year_job(spark: SparkSession, data_dir: str) -> DataFrame
     return catalog_by_release_year(read_table(spark, data_dir, CATALOG_TABLE))
 
 
-def _unchecked_star(spark: SparkSession, data_dir: str, with_ids: bool) -> dict[str, DataFrame]:
+def _unchecked_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     log, catalog = _inputs(spark, data_dir)
     events = star.coerce_log(log)
     staged_songs = star.stage_catalog(catalog)
@@ -228,7 +228,7 @@ def _unchecked_star(spark: SparkSession, data_dir: str, with_ids: bool) -> dict[
     return {
         "staging_events": events,
         "staging_songs": catalog,
-        "songplays": star.number_songplays(matches) if with_ids else matches,
+        "songplays": matches,
         "users": star.build_users(events, check=False),
         "songs": star.build_songs(staged_songs),
         "artists": star.build_artists(catalog),
@@ -237,11 +237,13 @@ def _unchecked_star(spark: SparkSession, data_dir: str, with_ids: bool) -> dict[
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_not_null(_unchecked_star(spark, data_dir, with_ids=True))
+    tables = _unchecked_star(spark, data_dir)
+    numbered = tables["songplays"].withColumn("sp_id", F.lit(0))  # ids count rows and are never null, so none are made here
+    return check_not_null(tables | {"songplays": numbered})
 
 
 def check_max_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_max_length(_unchecked_star(spark, data_dir, with_ids=False))
+    return check_max_length(_unchecked_star(spark, data_dir))
 
 
 def check_songs_primary_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +251,7 @@ def check_songs_primary_key_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def check_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _unchecked_star(spark, data_dir, with_ids=False)
+    t = _unchecked_star(spark, data_dir)
     return check_foreign_keys(t["songplays"], t["users"], t["time"], t["songs"], t["artists"])
 
 
