@@ -6,7 +6,8 @@ run as a whole:
 * A line's shingles are ordered from rare to frequent. Two sets with Jaccard ``percent``
   share a shingle within the first few of that order (the prefix), so only lines that
   meet there are compared. Passages that many lines quote come last and tie nothing.
-* Pairs whose sizes or positions rule out enough overlap are dropped, the others verified.
+* Pairs whose sizes or positions rule out enough overlap are dropped. So are those whose
+  parity bitmaps differ in more bits than similar sets can differ in shingles. The others are verified.
 * Equal lines are one set throughout. Sets too small to be similar to any other, such as those
   of short lines, are only looked up among equal ones. Each other set is first compared with
   the earliest set of each of its prefix shingles, which settles groups of near copies in
@@ -33,8 +34,11 @@ from tunestar.session import checkpoint_dir
 WORDS = 5
 PERCENT = 80
 BUCKETS = 1 << 20
+PARITY_WORDS = 4  # of 64 bits each
 
 _NO_ID = (1 << 63) - 1
+_PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
+_WHOLE = ", ".join(["set_key long, tokens array<long>", *(f"{name} long" for name in _PARITY)])
 _LINES = "doc_id long, text_key long, line int, set_key long, size int, start array<long>"
 
 
@@ -75,10 +79,11 @@ def _matched_sets(texts: DataFrame, lines: DataFrame, sets: DataFrame, words: in
     met = starts.withColumn("short", short).join(broadcast_if_small(shared), "short").drop("short").distinct().join(
         sets, "set_key").checkpoint(eager=True)
     # Few sets are candidates: reading the texts again costs less than keeping the shingles of all lines.
-    tokens = texts.select("text").mapInArrow(lambda b: _whole_sets(b, words), "set_key long, tokens array<long>").join(
+    tokens = texts.select("text").mapInArrow(lambda b: _whole_sets(b, words), _WHOLE).join(
         broadcast_if_small(met.select("set_key").distinct().checkpoint(eager=True)), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
+    met = met.join(broadcast_if_small(tokens.select("set_key", *_PARITY)), "set_key").checkpoint(eager=True)
 
-    leaders = met.groupBy("token").agg(F.min(F.struct("first", "set_key", "size", "at")).alias("e")).select("token", "e.*")
+    leaders = met.groupBy("token").agg(F.min(F.struct("first", "set_key", "size", "at", *_PARITY)).alias("e")).select("token", "e.*")
     near = _verify(_pairs(met, leaders, percent), tokens, percent)
     open_ = met.join(near, "set_key", "left_anti")
     return near.unionByName(_verify(_pairs(open_, met, percent), tokens, percent))
@@ -90,7 +95,9 @@ def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
     col = F.col
     least = (col("a.size") + col("b.size")) * percent / (100 + percent)
     left: Column = F.least(col("a.size") - col("a.at"), col("b.size") - col("b.at")) + F.least("a.at", "b.at")
-    fits = (F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent) & (left >= least)
+    differ = sum((F.bit_count(col(f"a.{name}").bitwiseXOR(col(f"b.{name}"))) for name in _PARITY), F.lit(0))
+    fits = (F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent) & (left >= least) & (
+        differ * (100 + percent) <= (col("a.size") + col("b.size")) * (100 - percent))
     return a.join(b, (col("a.token") == col("b.token")) & (col("b.first") < col("a.first")) & fits).select(
         col("a.set_key").alias("set_key"), col("b.set_key").alias("other")).distinct()
 
@@ -199,13 +206,21 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int, weig
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """All shingles of each different line, by its key."""
+    """All shingles of each different line and their parity bitmap, by the line's key.
+
+    A bit of the bitmap tells whether an odd number of shingles hash to it, so two bitmaps never differ in
+    more bits than their sets differ in shingles.
+    """
     for batch in batches:
         for a, b in text_slices(batch.column("text")):
             for token, size, key, _, _ in _sets(batch.column("text").slice(a, b - a), words, lambda token: np.zeros(len(token), np.uint64)):
                 once = _first_of_each(key)
-                yield pa.RecordBatch.from_arrays([pa.array(key[once].view(np.int64)), _lists(token, size, once, size).filter(pa.array(once))],
-                                                 ["set_key", "tokens"])
+                bit, word = np.uint64(1) << (token & np.uint64(63)), token >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
+                parity = [np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), np.cumsum(size) - size)[once].view(np.int64)
+                          if len(size) else np.zeros(0, np.int64) for i in range(PARITY_WORDS)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[once].view(np.int64)), _lists(token, size, once, size).filter(pa.array(once)), *map(pa.array, parity)],
+                    ["set_key", "tokens", *_PARITY])
 
 
 def without_repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
