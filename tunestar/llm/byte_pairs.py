@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from tunestar.llm.pretokens import PieceIndex, read_bytes
+from tunestar.llm.steps import released
 from tunestar.llm.words import text_slices
 
 SHORT_PIECE = 64
@@ -143,7 +144,7 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(ranks.value)
-        for batch in batches:
+        for batch in released(batches):
             for a, b in text_slices(batch.column("text")):
                 part = batch.slice(a, b - a)
                 ids = pairs.encode(part.column("text").fill_null("").to_pylist())
@@ -159,7 +160,7 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(ranks.value)
-        for batch in batches:
+        for batch in released(batches):
             sizes = pa.compute.fill_null(pa.compute.list_value_length(batch.column("ids")), 0).to_numpy(False)
             start = 0
             while start < len(batch):
@@ -173,7 +174,7 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
 
 
 def _id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         ids = batch.column("ids")
         cuts, flat = ids.offsets.to_numpy(), ids.values.to_numpy(False).astype("<u4")
         digests = [hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(cuts[:-1], cuts[1:])]

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.llm.steps import released
 from tunestar.llm.words import Words, shingle_hashes, split_words, text_slices
 
 SEED_WORDS = 3
@@ -74,7 +75,7 @@ def _rare_seeds(texts: DataFrame, ids, item_texts: pa.Array) -> Seeds:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, total = np.zeros(len(known.value) + 1, np.int64), 0
-        for batch in batches:
+        for batch in released(batches):
             for a, b in text_slices(batch.column("text")):
                 found = split_words(batch.column("text").slice(a, b - a), lower=True)
                 seen = found.hashes()[~_covered(found, copied.value)]
@@ -122,7 +123,7 @@ def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch], seeds: Seeds, min_score: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in released(batches):
         for a, b in text_slices(batch.column("text")):
             part = batch.slice(a, b - a)
             text, item, score, start, size = _align(split_words(part.column("text"), lower=True), seeds, min_score)

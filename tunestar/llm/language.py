@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tunestar.llm.steps import released
 from tunestar.llm.words import text_bytes, text_slices
 
 SAMPLE_BYTES = 8_000_000
@@ -96,7 +97,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             names, score = _predict(shared.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays([*batch.columns, names, score], [*batch.schema.names, "lang_pred", "score"])
 
@@ -116,7 +117,7 @@ def _predict(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, pa.Array]
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of four bytes, as one number, with their counts by language; texts begin after blanks."""
-    for batch in batches:
+    for batch in released(batches):
         for lang in batch.column("lang").unique():
             texts = batch.filter(pa.compute.equal(batch.column("lang"), lang)).column("text")
             for a, b in text_slices(texts):

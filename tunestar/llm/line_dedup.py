@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm.joins import broadcast_if_small
-from tunestar.llm.steps import unused_names
+from tunestar.llm.steps import released, unused_names
 from tunestar.llm.words import mix, shingle_hashes, split_words, text_slices
 from tunestar.session import checkpoint_dir
 
@@ -142,7 +142,7 @@ def _unpacked(counts: bytes) -> np.ndarray:
 
 def _bucket_counts(batches: Iterator[pa.RecordBatch], words: int, buckets: int) -> Iterator[pa.RecordBatch]:
     total = np.zeros(buckets, np.int64)
-    for batch in batches:
+    for batch in released(batches):
         for a, b in text_slices(batch.column("text")):
             hashes, _, _ = _line_shingles(batch.column("text").slice(a, b - a), words)
             total += np.bincount((hashes & np.uint64(buckets - 1)).view(np.int64), minlength=buckets)
@@ -192,7 +192,7 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int, weig
     def weigh(token: np.ndarray) -> np.ndarray:
         return weights[(token & np.uint64(len(weights) - 1)).view(np.int64)]
 
-    for batch in batches:
+    for batch in released(batches):
         for a, b in text_slices(batch.column("text")):
             for token, size, key, number, before in _sets(batch.column("text").slice(a, b - a), words, weigh):
                 text = np.searchsorted(before, number, side="right") - 1
@@ -211,7 +211,7 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
     A bit of the bitmap tells whether an odd number of shingles hash to it, so two bitmaps never differ in
     more bits than their sets differ in shingles.
     """
-    for batch in batches:
+    for batch in released(batches):
         for a, b in text_slices(batch.column("text")):
             for token, size, key, _, _ in _sets(batch.column("text").slice(a, b - a), words, lambda token: np.zeros(len(token), np.uint64)):
                 once = _first_of_each(key)

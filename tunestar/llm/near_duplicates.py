@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.joins import broadcast_if_small
 from tunestar.llm.signature_tree import Sets, link, similar
+from tunestar.llm.steps import released
 from tunestar.llm.words import distinct, mix, shingle_sets, text_slices
 from tunestar.operators.graph import component_links
 from tunestar.session import checkpoint_dir
@@ -120,7 +121,7 @@ def _digest(tokens: np.ndarray) -> bytes:
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in pieces of a few megabytes of text, as sets are larger than their texts."""
-    for batch in batches:
+    for batch in released(batches):
         for a, b in text_slices(batch.column("text")):
             yield batch.slice(a, b - a)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tunestar.session import scratch_path
@@ -18,6 +21,18 @@ def stored(step: DataFrame, purpose: str) -> DataFrame:
     return step.sparkSession.read.schema(step.schema).parquet(path)
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches``, with unused Arrow memory given back to the system after each.
+
+    Python workers outlive their tasks, and Arrow keeps what it once took for later use. Over several
+    steps this adds up on an executor.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def unused_names(table: DataFrame, *stems: str) -> list[str]:
     """Column names made from ``stems`` that ``table`` does not have, whatever the case of letters."""
     taken = max([len(c) for c in table.columns], default=0)
