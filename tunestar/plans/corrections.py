@@ -10,7 +10,7 @@ from tunestar.operators.quality import enforce
 from tunestar.plans import incremental, star, warehouse
 from tunestar.schemas import FACT_ORDER, SONGPLAYS
 from tunestar.session import checkpoint_dir
-from tunestar.sources import versions
+from tunestar.sources import parts, versions
 from tunestar.sources.song_files import LOAD_STAGING_SONGS_SQL, load_staging_songs
 from tunestar.sources.tables import (
     CATALOG_TABLE,
@@ -36,12 +36,14 @@ def songplay_changes(stored: DataFrame, events: DataFrame, records: DataFrame) -
 def restate_songplays(spark: SparkSession, root: str, events: DataFrame, song_files: DataFrame) -> DataFrame:
     """Correct the stored fact of ``root`` after song files; returns the changes, which are stored with it.
 
+    The fact is stored by month (``store_songplays_by_month``), and only months with changes are written.
     Unchanged plays keep their ids, added ones get ids above all stored ones. Running it again finds no change.
     """
     checkpoint_dir(spark)
     records = incremental.latest_songs(load_staging_songs(song_files)[0]).checkpoint(eager=True)
-    stored = versions.read_current(spark, root, "songplays")
-    changes = songplay_changes(stored, events, records).checkpoint(eager=True)
+    changes = songplay_changes(parts.read_parts(spark, root, "songplays"), events, records).checkpoint(eager=True)
+    months = [r["month"] for r in changes.select(parts.month_of("sp_start_time").alias("month")).distinct().collect()]
+    stored = parts.read_parts(spark, root, "songplays", months)
 
     fewer = changes.where("after < before").select(*[F.col(c).alias(f"_{c}") for c in FACT_ORDER], "after")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FACT_ORDER]
@@ -49,13 +51,23 @@ def restate_songplays(spark: SparkSession, root: str, events: DataFrame, song_fi
         "_n", F.row_number().over(Window.partitionBy(*FACT_ORDER).orderBy("sp_id"))).where("_n > after").select("sp_id")
     kept = join_checked(stored, surplus.checkpoint(eager=True), "sp_id", "left_anti")
     more = changes.where("after > before").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("after") - F.col("before"))))
-    last_id = stored.agg(F.max("sp_id")).first()[0]
+    last_id = parts.read_parts(spark, root, "songplays").agg(F.max("sp_id")).first()[0]
     added = star.number_songplays(more.select(*FACT_ORDER), start=0 if last_id is None else last_id + 1)
     report = changes.select(
         F.when(F.col("after") < F.col("before"), "removed").otherwise("added").alias("change"), *SONGPLAYS.names[1:],
         F.abs(F.col("after") - F.col("before")).alias("copies"))
-    tables = {"songplays": kept.select(*SONGPLAYS.names).unionByName(added), "songplay_changes": report}
-    return versions.replace_tables(spark, root, tables)["songplay_changes"]
+    version = versions.new_version_id()
+    rows = kept.select(*SONGPLAYS.names).unionByName(added)
+    names = parts.write_parts(root, version, "songplays", rows, parts.month_of("sp_start_time"), months) if months else []
+    versions.write_tables(root, version, {"songplay_changes": report})
+    versions.commit(spark, root, version, [*names, "songplay_changes"])
+    return spark.read.parquet(versions.version_path(root, version, "songplay_changes"))
+
+
+def store_songplays_by_month(spark: SparkSession, root: str, plays: DataFrame) -> None:
+    """Replace the stored fact of ``root`` by ``plays``, in one part for each month."""
+    version = versions.new_version_id()
+    versions.commit(spark, root, version, parts.write_parts(root, version, "songplays", plays, parts.month_of("sp_start_time")))
 
 
 def restate_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +77,7 @@ def restate_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return versions.read_current(spark, root, "songplay_changes")
     except versions.NoCommittedVersion:
         events, songs = star.load_star_inputs(spark, data_dir)
-        versions.replace_tables(spark, root, {"songplays": star.build_songplays(events, songs)})
+        store_songplays_by_month(spark, root, star.build_songplays(events, songs))
         return restate_songplays(spark, root, events, read_table(spark, data_dir, SONG_FILES_TABLE))
 
 

@@ -75,7 +75,8 @@ def replace_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return {name: spark.read.parquet(version_path(root, version, name)) for name in written}
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame:
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """The commit records of the store, one row each."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/commits")
     except Exception as exc:
@@ -86,10 +87,10 @@ def _commits(spark: SparkSession, root: str) -> DataFrame:
 
 def current_version(spark: SparkSession, root: str, table: str | None = None) -> str:
     """The newest version that replaced ``table``, or any table if none is named."""
-    commits = _commits(spark, root)
+    found = commits(spark, root)
     if table is not None:
-        commits = commits.where(F.array_contains(F.split("tables", ","), table))
-    newest = commits.agg(F.max("version")).first()[0]
+        found = found.where(F.array_contains(F.split("tables", ","), table))
+    newest = found.agg(F.max("version")).first()[0]
     if newest is None:
         raise NoCommittedVersion(f"{root}: {table}")
     return newest
@@ -98,7 +99,7 @@ def current_version(spark: SparkSession, root: str, table: str | None = None) ->
 def appended_versions(spark: SparkSession, root: str, table: str) -> list[str]:
     """Versions appended to ``table`` since it was last replaced: one short id per load."""
     since = current_version(spark, root, table)
-    later = _commits(spark, root).where((F.col("version") > since) & F.array_contains(F.split("appended", ","), table))
+    later = commits(spark, root).where((F.col("version") > since) & F.array_contains(F.split("appended", ","), table))
     return sorted(r["version"] for r in later.select("version").collect())
 
 
@@ -113,3 +114,16 @@ def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame:
     if not versions:
         return read_current(spark, root, table).limit(0)
     return spark.read.parquet(*[version_path(root, v, table) for v in versions])
+
+
+def outdated_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``(table, path)`` of stored rows that no current table reads, for the owner of the store to delete.
+
+    The store itself never deletes files, so rows that were removed from a table stay in these folders.
+    """
+    named = commits(spark, root)
+    replaced = named.select("version", F.explode(F.split("tables", ",")).alias("table"))
+    appended = named.where("appended <> ''").select("version", F.explode(F.split("appended", ",")).alias("table"))
+    newest = replaced.groupBy("table").agg(F.max("version").alias("since"))
+    return replaced.unionByName(appended).join(newest, "table").where("version < since").select(
+        "table", F.concat(F.lit(f"{root.rstrip('/')}/versions/"), "version", F.lit("/"), "table").alias("path"))
