@@ -12,6 +12,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from contextlib import closing
 
 import duckdb
 import numpy as np
@@ -75,16 +76,19 @@ class BytePairs:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         ranks = self.ranks
-        merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
-                  if t[:i] in ranks and t[i:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": MEMORY})
-        self._table("merges", ("first_id", "second_id", "id"), np.array(merges, np.int32).reshape(-1, 3).T)
         words = pa.table({"id": np.fromiter(ranks.values(), np.int32), "hex": [t.hex() for t in ranks]})
         self.db.register("words", words)
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM words")
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.index = PieceIndex(self._learn)
         self.known = np.zeros(0, np.int32)  # the ids of all pieces in the index, one after another
+        self.can_merge = False  # decoding alone needs no merge table
+
+    def close(self) -> None:
+        """Free the database and the index, which refers back to this object."""
+        self.db.close()
+        del self.index, self.known
 
     def _table(self, name: str, columns: tuple[str, ...], values: np.ndarray) -> None:
         self.db.register("rows", pa.table(dict(zip(columns, values))))
@@ -92,6 +96,12 @@ class BytePairs:
 
     def _learn(self, pieces: list[str]) -> np.ndarray:
         """Encode new pieces; the number of each is its place in ``known`` and its length."""
+        if not self.can_merge:
+            ranks = self.ranks
+            merges = np.fromiter((n for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks
+                                  for n in (ranks[t[:i]], ranks[t[i:]], r)), np.int32)
+            self._table("merges", ("first_id", "second_id", "id"), merges.reshape(-1, 3).T)
+            self.can_merge = True
         if not len(self.index.values):
             self.known = self.known[:0]
         encoded = [p.encode() for p in pieces]
@@ -143,12 +153,12 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
     docs = docs.select(*[c for c in docs.columns if c != "ids"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(ranks.value)
-        for batch in released(batches):
-            for a, b in text_slices(batch.column("text")):
-                part = batch.slice(a, b - a)
-                ids = pairs.encode(part.column("text").fill_null("").to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+        with closing(BytePairs(ranks.value)) as pairs:
+            for batch in released(batches):
+                for a, b in text_slices(batch.column("text")):
+                    part = batch.slice(a, b - a)
+                    ids = pairs.encode(part.column("text").fill_null("").to_pylist())
+                    yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
 
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
 
@@ -159,16 +169,16 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
     encoded = encoded.select(*[c for c in encoded.columns if c != "decoded"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(ranks.value)
-        for batch in released(batches):
-            sizes = pa.compute.fill_null(pa.compute.list_value_length(batch.column("ids")), 0).to_numpy(False)
-            start = 0
-            while start < len(batch):
-                fits = max(1, int(np.searchsorted(np.cumsum(sizes[start:]), 1 << 19, side="right")))
-                part = batch.slice(start, fits)
-                ids = pa.array(part.column("ids").to_pylist(), pa.list_(pa.int32())) if part.column("ids").null_count else part.column("ids")
-                start += fits
-                yield pa.RecordBatch.from_arrays([*part.columns, pairs.decode(ids)], [*part.schema.names, "decoded"])
+        with closing(BytePairs(ranks.value)) as pairs:
+            for batch in released(batches):
+                sizes = pa.compute.fill_null(pa.compute.list_value_length(batch.column("ids")), 0).to_numpy(False)
+                start = 0
+                while start < len(batch):
+                    fits = max(1, int(np.searchsorted(np.cumsum(sizes[start:]), 1 << 19, side="right")))
+                    part = batch.slice(start, fits)
+                    ids = pa.array(part.column("ids").to_pylist(), pa.list_(pa.int32())) if part.column("ids").null_count else part.column("ids")
+                    start += fits
+                    yield pa.RecordBatch.from_arrays([*part.columns, pairs.decode(ids)], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
