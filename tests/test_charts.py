@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import itertools
+import random
+from collections import Counter
+
 import pytest
 
 from tests.conftest import assert_matches_sql, data_dir
@@ -30,3 +36,17 @@ def test_co_listening_counts_heavy_accounts(spark):
     fact = spark.createDataFrame(rows, "sp_user_id int, sp_artist_id string")
     got = {(r.artist_a, r.artist_b): r.shared_listeners for r in c.co_listened_artists(fact).collect()}
     assert got == {("A", "B"): 5}
+
+
+def test_co_listening_shuffles_no_pairs(spark):
+    # Made-up accounts with random artists, some of them far more popular than others.
+    dice = random.Random(5)
+    heard = {u: {f"A{int(dice.random() ** 2 * 40):02d}" for _ in range(dice.randrange(1, 30))} for u in range(60)}
+    fact = spark.createDataFrame([(u, a) for u, artists in heard.items() for a in artists], "sp_user_id int, sp_artist_id string")
+    pairs = Counter(p for artists in heard.values() for p in itertools.combinations(sorted(artists), 2))
+    found = c.co_listened_artists(fact)
+    assert {(r.artist_a, r.artist_b): r.shared_listeners for r in found.collect()} == {p: n for p, n in pairs.items() if n >= 5}
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain()
+    assert "hashpartitioning(artist_a" not in plan.getvalue() and "REPARTITION_BY_NUM" in plan.getvalue()

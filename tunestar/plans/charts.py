@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.timefn import week_monday
+from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS
+from tunestar.operators.keys import with_dense_id
 from tunestar.operators.ordered import ordered_runs
 from tunestar.plans import star
+from tunestar.session import checkpoint_dir
 from tunestar.sources.tables import LOG_TABLE, read_table
 
 PLAY_PAGE = "NextSong"
 MIN_SHARED_LISTENERS = 5
+PAIRS_PER_TASK = 4_000_000
 
 
 def top_songs_per_day(fact: DataFrame, k: int = 10) -> DataFrame:
@@ -79,46 +83,48 @@ def co_listened_artists(fact: DataFrame, min_shared: int = MIN_SHARED_LISTENERS)
     Emitting every artist pair of every account is quadratic in the artists
     of the busiest account. Instead the ``min_shared - 1`` accounts with the
     most artists are set aside as "heavy": their listening is encoded as a
-    bit mask per artist. Pairs are emitted only from the other accounts,
+    bit mask per artist. Pairs are counted only over the other accounts,
     whose artist counts are at most the fifth largest, and the heavy
     accounts' share of each pair is added from the masks. A pair that no
     light account shares has at most ``min_shared - 1`` listeners, so no
     qualifying pair is missed.
+
+    Pairs are not shuffled. The task that counts an artist's pairs gets, per listener, one list of
+    the artists heard by more accounts than this one, so the lists of popular artists are short.
     """
+    checkpoint_dir(fact.sparkSession)
     heavy_n = min_shared - 1
-    listens = fact.select(F.col("sp_user_id").alias("user_id"), F.col("sp_artist_id").alias("artist")).distinct()
-    degree = listens.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
-    top = degree.orderBy(F.col("_deg").desc(), F.col("user_id").asc()).limit(heavy_n).collect()
-    heavy = fact.sparkSession.createDataFrame(
-        [(r["user_id"], 1 << i) for i, r in enumerate(sorted(top, key=lambda r: r["user_id"]))],
-        "user_id int, _bit bigint",
-    )
-    heavy_b = F.broadcast(heavy)
-    light = listens.join(heavy_b, "user_id", "left_anti")
-    masks = listens.join(heavy_b, "user_id").groupBy("artist").agg(F.sum("_bit").alias("_mask"))
-
-    a = light.select("user_id", F.col("artist").alias("artist_a"))
-    b = light.select("user_id", F.col("artist").alias("artist_b"))
-    pairs = a.join(b, "user_id").where(F.col("artist_a") < F.col("artist_b"))
-    light_shared = pairs.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("_light"))
-
-    ma = masks.select(F.col("artist").alias("artist_a"), F.col("_mask").alias("_ma"))
-    mb = masks.select(F.col("artist").alias("artist_b"), F.col("_mask").alias("_mb"))
-    with_heavy = light_shared.join(ma, "artist_a", "left").join(mb, "artist_b", "left")
-    heavy_shared = F.bit_count(F.coalesce(F.col("_ma"), F.lit(0)).bitwiseAND(F.coalesce(F.col("_mb"), F.lit(0))))
-    shared = with_heavy.withColumn("shared_listeners", (F.col("_light") + heavy_shared).cast("bigint")).where(
-        F.col("shared_listeners") >= min_shared
-    )
-
-    listeners = listens.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
-    la = listeners.select(F.col("artist").alias("artist_a"), F.col("n").alias("listeners_a"))
-    lb = listeners.select(F.col("artist").alias("artist_b"), F.col("n").alias("listeners_b"))
-    out = shared.join(la, "artist_a").join(lb, "artist_b")
-    return out.select(
-        "artist_a", "artist_b", "shared_listeners", "listeners_a", "listeners_b",
-        (F.col("shared_listeners") / (F.col("listeners_a") + F.col("listeners_b") - F.col("shared_listeners"))).alias(
-            "jaccard"
-        ),
+    listens = fact.select(F.col("sp_user_id").alias("user_id"), F.col("sp_artist_id").alias("artist")).where(
+        F.col("artist").isNotNull()).distinct().checkpoint(eager=True)
+    degree = listens.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
+    heavy = [r["user_id"] for r in degree.orderBy(F.col("_deg").desc(), F.col("user_id").asc()).limit(heavy_n).collect()]
+    mask = sum((F.when(F.col("user_id") == u, 1 << i).otherwise(0) for i, u in enumerate(heavy)), F.lit(0).cast("bigint"))
+    heard = listens.groupBy("artist").agg(F.count(F.lit(1)).alias("n"), F.sum(mask).alias("_mask")).where(F.col("n") >= min_shared)
+    # Numbers ascend with the number of listeners; the lowest bits hold the mask.
+    artists = with_dense_id(heard, "_no", ["n", "artist"]).select(
+        (F.shiftleft("_no", heavy_n) + F.col("_mask")).alias("code"), "artist", "n")
+    n_artists = artists.count()
+    artists = F.broadcast(artists) if n_artists <= DEFAULT_BROADCAST_ROWS else artists
+    code = F.col("code").cast("int" if n_artists << heavy_n < 1 << 31 else "bigint")
+
+    light = listens.where(F.col("user_id").isNotNull() & ~F.col("user_id").isin(heavy)).join(artists, "artist")
+    lists = light.groupBy("user_id").agg(F.sort_array(F.collect_list(code)).alias("codes")).checkpoint(eager=True)
+    n_pairs = lists.agg(F.sum(F.size("codes").cast("double") * (F.size("codes") - 1) / 2)).first()[0] or 0
+    tasks = max(int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(n_pairs / PAIRS_PER_TASK) + 1)
+    above = lists.select("codes", F.posexplode("codes").alias("_at", "a")).select(
+        "a", F.slice("codes", F.col("_at") + 2, F.size("codes")).alias("_above")).where(F.size("_above") > 0)
+    counts = above.repartition(tasks, "a").select("a", F.explode("_above").alias("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("_light"))
+    both_heavy = F.bit_count(F.col("a").bitwiseAND(F.col("b")).bitwiseAND((1 << heavy_n) - 1))
+    shared = counts.select("a", "b", (F.col("_light") + both_heavy).cast("bigint").alias("shared_listeners")).where(
+        F.col("shared_listeners") >= min_shared)
+
+    one, other = (artists.select(F.col("code").alias(c), F.struct("artist", "n").alias(f"_{c}")) for c in "ab")
+    first, second = F.least("_a", "_b"), F.greatest("_a", "_b")
+    return shared.join(one, "a").join(other, "b").select(
+        first["artist"].alias("artist_a"), second["artist"].alias("artist_b"), "shared_listeners",
+        first["n"].alias("listeners_a"), second["n"].alias("listeners_b"),
+        (F.col("shared_listeners") / (first["n"] + second["n"] - F.col("shared_listeners"))).alias("jaccard"),
     )
 
 
