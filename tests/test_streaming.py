@@ -194,3 +194,15 @@ def test_replayed_batch_is_not_stored_twice(spark, scratch_dir):
     store.write("t", 0, rows)  # a replay of batch 0 after a restart
     store.write("t", 1, rows.limit(1))
     assert store.read("t", "k int, v string").count() == 3
+
+
+@pytest.mark.parametrize("job,table", [(jobs.stream_latest_user_state_job, "listen_log")])
+def test_small_files_share_a_batch(spark, scratch_dir, job, table):
+    for name in {table, "song_catalog", "json_paths"}:
+        _split(name, os.path.join(scratch_dir, f"{name}.parquet"))
+    batches = []
+    stream = jobs.stream_table(spark, scratch_dir, table)
+    jobs.run_to_end(stream.writeStream.foreachBatch(lambda rows, n: batches.append(rows.count())).option(
+        "checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
+    assert batches == [read_table(spark, data_dir(FOLDER), table).count()]
+    assert_same_rows(_rows(job(spark, scratch_dir)), _rows(job(spark, data_dir(FOLDER))))

@@ -29,14 +29,19 @@ PLAY_PAGE = "NextSong"
 LATENESS = "72 hours"
 LATENESS_MS = 72 * 3_600_000
 SESSION_GAP_MS = 1_800_000
+BATCH_BYTES = 1 << 30
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table of a data folder as a file stream, one file per micro-batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table of a data folder as a file stream, in micro-batches of whole files of about ``batch_bytes``.
+
+    Each micro-batch has fixed costs (state, commits, a broadcast catalogue), so their number
+    follows the amount of data, not the number of files it arrives in.
+    """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     pattern = path[: -len(".parquet")] + ".[p]arquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def run_to_end(query: StreamingQuery) -> None:
