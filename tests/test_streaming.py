@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pyarrow as pa
@@ -206,3 +208,15 @@ def test_small_files_share_a_batch(spark, scratch_dir, job, table):
         "checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start())
     assert batches == [read_table(spark, data_dir(FOLDER), table).count()]
     assert_same_rows(_rows(job(spark, scratch_dir)), _rows(job(spark, data_dir(FOLDER))))
+
+
+def test_busy_accounts_merge_hour_by_hour(spark):
+    # Made-up actions of one account: every 20 minutes for ten hours, then after a pause of 31 minutes.
+    times = [i * 1_200_000 for i in range(31)]
+    points = spark.createDataFrame([(1, t, t, 1, 0) for t in [*times, times[-1] + 1_860_000]], jobs.SESSION_SCHEMA)
+    merged = jobs.merge_sessions(points)
+    assert sorted(r.actions for r in merged.collect()) == [1, 31]
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        merged.explain()
+    assert "hashpartitioning(user_id" in plan.getvalue() and ", _hour" in plan.getvalue()

@@ -247,12 +247,19 @@ SESSION_SCHEMA = "user_id int, start_ms bigint, end_ms bigint, actions bigint, s
 
 def merge_sessions(sessions: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Merge session intervals (and single actions) of each account whose
-    distance to everything before them is at most ``gap_ms``."""
-    w = Window.partitionBy("user_id").orderBy("start_ms", "end_ms")
+    distance to everything before them is at most ``gap_ms``.
+
+    Those that start in the same hour are merged first, so a busy account is spread over many tasks."""
+    hours = _merged(sessions.withColumn("_hour", F.floor(F.col("start_ms") / 3_600_000)), ["user_id", "_hour"], gap_ms)
+    return _merged(hours.drop("_hour"), ["user_id"], gap_ms)
+
+
+def _merged(sessions: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy("start_ms", "end_ms")
     reach = F.max("end_ms").over(w.rowsBetween(Window.unboundedPreceding, -1))
     marked = sessions.withColumn("_new", F.when(reach.isNull() | (F.col("start_ms") - reach > gap_ms), 1).otherwise(0))
     grouped = marked.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return grouped.groupBy("user_id", "_g").agg(
+    return grouped.groupBy(*keys, "_g").agg(
         F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
         F.sum("actions").cast("bigint").alias("actions"), F.sum("song_plays").cast("bigint").alias("song_plays"),
     ).drop("_g")
