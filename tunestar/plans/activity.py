@@ -1,8 +1,8 @@
 """Listener activity over the parsed log: days, sessions, levels, churn, retention.
 
 Every job reads ``listen_log`` only. Where repeated rows must count once,
-the log is first reduced with ``distinct()`` over all of its columns, a hash
-aggregate that collapses copies on each executor before shuffling. Ordered
+the log is first reduced by ``operators.repeats``, which shuffles whole rows
+only where they repeat. Ordered
 per-account logic goes through ``operators.ordered`` so that a shared
 account holding a large share of all rows is spread over many tasks.
 """
@@ -17,6 +17,7 @@ from tunestar.functions.text import client_family, state_codes
 from tunestar.functions.timefn import epoch_ms_to_ntz, utc_date, week_monday
 from tunestar.operators.joins import join_checked
 from tunestar.operators.ordered import change_boundary, gap_boundary, ordered_runs
+from tunestar.operators.repeats import counted_rows, distinct_rows
 from tunestar.plans import star
 from tunestar.sources.tables import LOG_TABLE, read_table
 
@@ -250,7 +251,7 @@ def late_rows_report(log: DataFrame) -> DataFrame:
 
 
 def dedupe_log_events(log: DataFrame) -> DataFrame:
-    return log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    return counted_rows(log, "n_copies")
 
 
 def plays_by_hour_and_weekday(fact: DataFrame, time: DataFrame) -> DataFrame:
