@@ -68,11 +68,11 @@ def session_summary(log: DataFrame) -> DataFrame:
 
 def gap_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Accounts' actions numbered into inactivity-gap sessions (``run_no``)."""
-    d = accounts_only(log.distinct())
+    d = accounts_only(distinct_rows(log))
     return ordered_runs(
-        d.select("user_id", "ts", "page", "sessionId", "itemInSession", "song", "artist", "level", "auth"),
+        d.select("user_id", "ts", "page"),  # the order of actions at one moment cuts no session
         group=["user_id"],
-        order=["ts", "sessionId", "itemInSession", "page", "artist", "song", "level", "auth"],
+        order=["ts", "page"],
         chunk=None,
         boundary=gap_boundary("ts", gap_ms),
     )
