@@ -12,7 +12,8 @@ very many rows, time slices sized to hold a bounded number of rows each):
    row; a window over that chunk table (one row per chunk, so bounded by the
    time range, not by the data) hands each chunk the last row of the chunk
    before and the number of runs started before it;
-3. one equi-join on (group, chunk) brings that back to the rows.
+3. one equi-join on (group, chunk) brings that back to the rows; without
+   runs to number, only to the first row of each chunk.
 
 The result is exact: the predecessor of a chunk's first row is the last row
 of the previous non-empty chunk of the same group.
@@ -82,8 +83,9 @@ def ordered_runs(
     # rows); keep it cached until the checkpoint below has materialised.
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if chunk is None else df
     d = with_balanced_chunks(source, group, order[0]) if chunk is None else df.withColumn("_chunk", chunk)
-    d = d.withColumn("_cur", cur)
-    d = d.withColumn("_prev_in", F.lag("_cur").over(w))
+    # Plain columns are shuffled for the window; the structs of them are made after it.
+    before = F.struct(*[F.lag(c).over(w).alias(c) for c in order])
+    d = d.withColumn("_prev_in", F.when(F.row_number().over(w) > 1, before)).withColumn("_cur", cur)
     if boundary is not None:
         inner = F.when(F.col("_prev_in").isNotNull() & boundary(F.col("_prev_in"), F.col("_cur")), 1).otherwise(0)
         d = d.withColumn("_inner", inner)
@@ -92,7 +94,7 @@ def ordered_runs(
         d = d.withColumn("_inner", F.lit(0))
     # Both the rows and the per-chunk table read this pass; cutting it here
     # keeps the scan, de-duplication and sort from running twice.
-    d = d.checkpoint(eager=True)
+    d = d.drop("_cur").checkpoint(eager=True).withColumn("_cur", cur)
     if chunk is None:
         source.unpersist()
 
@@ -115,7 +117,11 @@ def ordered_runs(
             ),
         )
         cols += ["_first_start", "_offset"]
-    joined = d.join(chunks.select(*cols), [*group, "_chunk"], "inner")
+    if boundary is None:  # only the first row of a chunk looks beyond it
+        first = d.where(F.col("_prev_in").isNull()).join(chunks.select(*cols), [*group, "_chunk"], "inner")
+        joined = d.where(F.col("_prev_in").isNotNull()).dropna(subset=[*group, "_chunk"]).withColumn("_prev_last", F.col("_prev_in")).unionByName(first)
+    else:
+        joined = d.join(chunks.select(*cols), [*group, "_chunk"], "inner")
     out = joined.withColumn("prev", F.coalesce(F.col("_prev_in"), F.col("_prev_last")))
     if boundary is not None:
         out = out.withColumn("run_no", (F.col("_offset") + F.col("_first_start") + F.col("_inner_cum")).cast("int"))

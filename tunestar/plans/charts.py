@@ -14,6 +14,7 @@ from tunestar.functions.timefn import week_monday
 from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS
 from tunestar.operators.keys import with_dense_id
 from tunestar.operators.ordered import ordered_runs
+from tunestar.operators.repeats import distinct_rows
 from tunestar.plans import star
 from tunestar.session import checkpoint_dir
 from tunestar.sources.tables import LOG_TABLE, read_table
@@ -60,7 +61,7 @@ def top_songs_week_over_week(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def song_sequence(log: DataFrame) -> DataFrame:
     """Distinct NextSong rows with the previous song of the same session (``prev``)."""
-    plays = log.distinct().where(F.col("page") == PLAY_PAGE)
+    plays = distinct_rows(log.where(F.col("page") == PLAY_PAGE))
     return ordered_runs(
         plays.select("sessionId", "ts", "itemInSession", "artist", "song"),
         group=["sessionId"],
