@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions.numbers import user_id_int
+from tunestar.operators.repeats import distinct_rows
 from tunestar.sources.tables import LOG_TABLE, read_table
 
 DAY_MS = 86_400_000
@@ -21,7 +22,7 @@ def yearly_review(log: DataFrame) -> DataFrame:
     Exact repeats in the log count once. The log is reduced to plays per account, day, artist and song
     first; all favourites come from that. Ties go to the smallest name and the earliest day.
     """
-    plays = log.where((F.col("page") == "NextSong") & (F.col("userId") != "")).distinct().select(
+    plays = distinct_rows(log.where((F.col("page") == "NextSong") & (F.col("userId") != ""))).select(
         user_id_int("userId").alias("user_id"), _ms_to_ntz("ts").cast("date").alias("day"), "artist", "song", "length")
     key = ["user_id", "year"]
     counts = plays.groupBy("user_id", F.year("day").alias("year"), "day", "artist", "song").agg(
