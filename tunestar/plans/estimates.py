@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.operators.repeats import counted_rows
 from tunestar.operators.sketches import (
     HLL_LG_K,
     approx_distinct_by,
@@ -104,7 +105,7 @@ def stratified_play_sample(log: DataFrame, fraction: float = SAMPLE_FRACTION, se
     so the sample does not depend on how the files are split or ordered.
     """
     plays = log.where((F.col("page") == activity.PLAY_PAGE) & F.col("level").isNotNull())
-    counted = plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    counted = counted_rows(plays, "_copies").withColumn("_copies", F.col("_copies").cast("int"))
     copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     dice = F.pmod(F.xxhash64(*plays.columns, "_copy", F.lit(seed)), F.lit(1_000_003)) / 1_000_003
     return copies.where(dice < fraction).select(*plays.columns)
