@@ -108,7 +108,7 @@ def upgrade_funnel(log: DataFrame) -> DataFrame:
 
 
 def _level_sequence(log: DataFrame) -> DataFrame:
-    d = accounts_only(log.distinct()).select("user_id", "ts", "sessionId", "itemInSession", "level")
+    d = accounts_only(distinct_rows(log)).select("user_id", "ts", "sessionId", "itemInSession", "level")
     return ordered_runs(
         d,
         group=["user_id"],
