@@ -54,7 +54,7 @@ def daily_active_users(log: DataFrame) -> DataFrame:
 
 
 def session_summary(log: DataFrame) -> DataFrame:
-    d = log.distinct()
+    d = distinct_rows(log)
     return d.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.max(user_id_int("userId")).alias("user_id"),
         epoch_ms_to_ntz(F.min("ts")).alias("start_time"),
