@@ -212,7 +212,7 @@ def first_listens_per_day(log: DataFrame) -> DataFrame:
 
 
 def repeat_listens(log: DataFrame) -> DataFrame:
-    plays = accounts_only(log.distinct()).where(is_play())
+    plays = accounts_only(distinct_rows(log)).where(is_play())
     return (
         plays.groupBy("user_id", "artist", "song")
         .agg(F.count(F.lit(1)).alias("plays"), F.min("ts").alias("_a"), F.max("ts").alias("_b"))
