@@ -153,7 +153,7 @@ def churned_users(log: DataFrame) -> DataFrame:
                 F.col("_c.registration").alias("_reg"))
     )
     before = (
-        join_checked(accounts_only(log.distinct()).select("user_id", "ts", "page"), churn.select("user_id", "_churn_ts"), "user_id")
+        join_checked(accounts_only(distinct_rows(log)).select("user_id", "ts", "page"), churn.select("user_id", "_churn_ts"), "user_id")
         .where(F.col("ts") < F.col("_churn_ts"))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("actions_before"), F.count_if(is_play()).alias("song_plays_before"))
@@ -185,7 +185,7 @@ def weekly_retention_cohorts(log: DataFrame) -> DataFrame:
 
 
 def listening_time_per_user(log: DataFrame) -> DataFrame:
-    plays = accounts_only(log.distinct()).where(is_play())
+    plays = accounts_only(distinct_rows(log)).where(is_play())
     return plays.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum("length").alias("listen_seconds"),
