@@ -198,7 +198,8 @@ def test_replayed_batch_is_not_stored_twice(spark, scratch_dir):
     assert store.read("t", "k int, v string").count() == 3
 
 
-@pytest.mark.parametrize("job,table", [(jobs.stream_latest_user_state_job, "listen_log")])
+@pytest.mark.parametrize("job,table", [(jobs.stream_latest_user_state_job, "listen_log"),
+                                       (jobs.stream_songplays_job, "listen_log")])
 def test_small_files_share_a_batch(spark, scratch_dir, job, table):
     for name in {table, "song_catalog", "json_paths"}:
         _split(name, os.path.join(scratch_dir, f"{name}.parquet"))
