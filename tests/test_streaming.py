@@ -199,6 +199,7 @@ def test_replayed_batch_is_not_stored_twice(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("job,table", [(jobs.stream_latest_user_state_job, "listen_log"),
+                                       (jobs.stream_plays_per_hour_job, "listen_log"),
                                        (jobs.stream_ingest_log_lines_job, "log_json"),
                                        (jobs.stream_songplays_job, "listen_log")])
 def test_small_files_share_a_batch(spark, scratch_dir, job, table):
