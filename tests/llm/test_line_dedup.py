@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tunestar.llm.line_dedup import repeated_lines, without_repeated_lines
+from tunestar.llm.line_dedup import _binned, _shared, repeated_lines, without_repeated_lines
 from tunestar.llm.words import shingle_hashes, split_words
 
 
@@ -60,3 +61,13 @@ def test_lines_with_partly_equal_hashes_stay(spark):
     pairs = [str(lines[i]) for k in at for i in order[k: k + 2]]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(pairs)], "doc_id long, text string")
     assert len(pairs) >= 2 and repeated_lines(docs).count() == 0
+
+
+def test_first_shingles_are_packed_and_met_by_different_lines_only():
+    lines = pa.RecordBatch.from_pydict({"set_key": [1, 2, 3, 1, 4], "start": [[5, -7], [-7, 9], [11], [5, -7], []]},
+                                       pa.schema([("set_key", pa.int64()), ("start", pa.list_(pa.int32()))]))
+    packed = pa.Table.from_batches(_binned(iter([lines, lines.slice(1, 2)]), 3))
+    assert sum(map(len, packed["starts"].to_pylist())) == 16 * 10
+    assert len(set(packed["bin"].to_pylist())) == 2
+    found = [row for b in set(packed["bin"].to_pylist()) for row in _shared(packed.filter(pc.equal(packed["bin"], b))).to_pylist()]
+    assert found == [{"token": -7, "set_key": 1, "at": 1}, {"token": -7, "set_key": 2, "at": 0}]

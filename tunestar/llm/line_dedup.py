@@ -35,11 +35,12 @@ WORDS = 5
 PERCENT = 80
 BUCKETS = 1 << 20
 PARITY_WORDS = 4  # of 64 bits each
+BIN_STARTS = 1 << 19
 
 _NO_ID = (1 << 63) - 1
 _PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
-_WHOLE = ", ".join(["set_key long, tokens array<long>", *(f"{name} long" for name in _PARITY)])
-_LINES = "doc_id long, text_key long, line int, set_key long, size int, start array<long>"
+_LINES = ", ".join(["doc_id long, text_key long, line int, set_key long, size int, start array<int>", *(f"{name} long" for name in _PARITY)])
+_START = np.dtype([("token", "<u4"), ("at", "<i4"), ("set_key", "<i8")])
 
 
 def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, buckets: int = BUCKETS) -> DataFrame:
@@ -60,7 +61,8 @@ def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     place = F.struct("doc_id", "text_key", "line")
     sets = lines.groupBy("set_key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    matched = _matched_sets(texts, lines, sets.drop("n"), words, percent).withColumn("matched", F.lit(True))
+    described = lines.groupBy("set_key").agg(F.min(place).alias("first"), *[F.min(c).alias(c) for c in ("size", *_PARITY)])
+    matched = _matched_sets(texts, lines, described, words, percent).withColumn("matched", F.lit(True))
     # Few sets repeat, so the lines can mostly stay where they are, however often one of them occurs.
     repeated = sets.join(matched, "set_key", "left").where("matched or n > 1").drop("n").checkpoint(eager=True)
     later = lines.select("doc_id", "text_key", "line", "set_key").join(broadcast_if_small(repeated), "set_key").where(
@@ -71,26 +73,18 @@ def repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
 def _matched_sets(texts: DataFrame, lines: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``set_key`` of each set that is similar to one that first occurs earlier."""
-    starts = lines.where(F.size("start") > 0).select("set_key", "size", F.posexplode("start").alias("at", "token"))
-    # Short hashes find the tokens of several sets with half the bytes; a clash only adds candidates.
-    short, owner = F.hash("token"), F.hash("set_key")
-    shared = starts.groupBy(short.alias("short")).agg(F.min(owner).alias("_a"), F.max(owner).alias("_b")).where("_a < _b").select(
-        "short").checkpoint(eager=True)
-    met = starts.withColumn("short", short).join(broadcast_if_small(shared), "short").drop("short").distinct().join(
-        sets, "set_key").checkpoint(eager=True)
-    # Few sets are candidates: reading the texts again costs less than keeping the shingles of all lines.
-    tokens = texts.select("text").mapInArrow(lambda b: _whole_sets(b, words), _WHOLE).join(
-        broadcast_if_small(met.select("set_key").distinct().checkpoint(eager=True)), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
-    met = met.join(broadcast_if_small(tokens.select("set_key", *_PARITY)), "set_key").checkpoint(eager=True)
-
+    bins = (lines.agg(F.sum(F.size("start"))).first()[0] or 0) // BIN_STARTS + 1
+    shared = lines.where(F.size("start") > 0).select("set_key", "start").mapInArrow(
+        lambda b: _binned(b, bins), "bin int, starts binary").groupBy("bin").applyInArrow(_shared, "token int, set_key long, at int")
+    met = shared.join(sets, "set_key").checkpoint(eager=True)
     leaders = met.groupBy("token").agg(F.min(F.struct("first", "set_key", "size", "at", *_PARITY)).alias("e")).select("token", "e.*")
-    near = _verify(_pairs(met, leaders, percent), tokens, percent)
-    open_ = met.join(near, "set_key", "left_anti")
-    return near.unionByName(_verify(_pairs(open_, met, percent), tokens, percent))
+    near = _verify(_pairs(met, leaders, percent), texts, words, percent)
+    open_ = met.join(broadcast_if_small(near), "set_key", "left_anti")
+    return near.unionByName(_verify(_pairs(open_, met, percent), texts, words, percent))
 
 
 def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a prefix shingle and can still overlap enough."""
+    """Pairs of sets that share a prefix shingle and can still overlap enough, with the first line of each."""
     a, b = later.alias("a"), earlier.alias("b")
     col = F.col
     least = (col("a.size") + col("b.size")) * percent / (100 + percent)
@@ -99,17 +93,54 @@ def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
     fits = (F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent) & (left >= least) & (
         differ * (100 + percent) <= (col("a.size") + col("b.size")) * (100 - percent))
     return a.join(b, (col("a.token") == col("b.token")) & (col("b.first") < col("a.first")) & fits).select(
-        col("a.set_key").alias("set_key"), col("b.set_key").alias("other")).distinct()
+        col("a.set_key").alias("set_key"), col("a.first").alias("first"), col("b.set_key").alias("other"), col("b.first").alias("other_first")).distinct()
 
 
-def _verify(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The first of each pair whose sets are similar."""
-    both = tokens.join(broadcast_if_small(pairs.checkpoint(eager=True)), "set_key").join(tokens.select(F.col("set_key").alias("other"), F.col("tokens").alias("others")), "other")
+    pairs = pairs.checkpoint(eager=True)
+    # Few sets are in a pair: reading their texts again costs less than keeping the shingles of all lines.
+    wanted = pairs.select("set_key", "first").unionByName(pairs.select(F.col("other").alias("set_key"), F.col("other_first").alias("first"))).distinct().checkpoint(eager=True)
+    places = wanted.select("first.doc_id", "first.text_key").distinct().checkpoint(eager=True)
+    tokens = texts.join(broadcast_if_small(places), ["doc_id", "text_key"], "left_semi").select("text").mapInArrow(
+        lambda b: _whole_sets(b, words), "set_key long, tokens array<long>").join(
+        broadcast_if_small(wanted.select("set_key")), "set_key", "left_semi").dropDuplicates(["set_key"]).checkpoint(eager=True)
+    both = tokens.join(broadcast_if_small(pairs.select("set_key", "other")), "set_key").join(
+        tokens.select(F.col("set_key").alias("other"), F.col("tokens").alias("others")), "other")
     common = F.size(F.array_intersect("tokens", "others"))
     return both.where(common * (100 + percent) >= (F.size("tokens") + F.size("others")) * percent).select("set_key").distinct().checkpoint(
         eager=True)
 
 
+def _binned(batches: Iterator[pa.RecordBatch], bins: int) -> Iterator[pa.RecordBatch]:
+    """The first shingles of many lines packed into one row for each range of hashes, which takes a fraction of a row each."""
+    bounds = np.arange(bins + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(bins)
+    for batch in released(batches):
+        lists = batch.column("start")
+        length = np.diff(lists.offsets.to_numpy())
+        starts = np.empty(int(length.sum()), _START)
+        starts["token"] = lists.flatten().to_numpy().view(np.uint32)
+        starts["at"] = np.arange(len(starts)) - np.repeat(np.cumsum(length) - length, length)
+        starts["set_key"] = np.repeat(batch.column("set_key").to_numpy(), length)
+        starts = starts[np.argsort(starts["token"])]
+        cuts = np.searchsorted(starts["token"], bounds)
+        packed = pa.Array.from_buffers(pa.binary(), bins, [None, pa.py_buffer((cuts * _START.itemsize).astype(np.int32)), pa.py_buffer(starts.tobytes())])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(bins, dtype=np.int32)), packed], ["bin", "starts"]).filter(pa.array(np.diff(cuts) > 0))
+
+
+def _shared(rows: pa.Table) -> pa.Table:
+    """The shingles of one range that several sets start with, once for each of these sets."""
+    starts = np.concatenate([np.frombuffer(part.as_buffer(), _START) for part in rows.column("starts").combine_chunks()])
+    starts = starts[np.argsort(starts["token"])]
+    first = np.flatnonzero(np.diff(starts["token"].astype(np.int64), prepend=-1))
+    several = np.minimum.reduceat(starts["set_key"], first) != np.maximum.reduceat(starts["set_key"], first)
+    starts = starts[np.repeat(several, np.diff(first, append=len(starts)))]
+    starts = starts[np.lexsort((starts["at"], starts["set_key"], starts["token"]))]
+    starts = starts[np.append(True, starts[1:] != starts[:-1])[: len(starts)]]
+    return pa.table({"token": np.ascontiguousarray(starts["token"]).view(np.int32), "set_key": np.ascontiguousarray(starts["set_key"]),
+                     "at": np.ascontiguousarray(starts["at"])})
+
+
 def _line_shingles(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Shingles of the lines of ``texts``: hash, index of the line among all lines, and the number
     of lines before each text.
@@ -183,11 +214,24 @@ def _lists(token: np.ndarray, size: np.ndarray, chosen: np.ndarray, length: np.n
     length = np.where(chosen, length, 0)
     inside = np.arange(len(token)) - np.repeat(np.cumsum(size) - size, size)
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
-                                    pa.array(token[inside < np.repeat(length, size)].view(np.int64)))
+                                    pa.array(token[inside < np.repeat(length, size)]))
+
+
+def _parity(token: np.ndarray, size: np.ndarray) -> list[pa.Array]:
+    """A bitmap of each set in several numbers. A bit tells whether an odd number of shingles hash to it, so two
+    bitmaps never differ in more bits than their sets differ in shingles.
+    """
+    bit, word = np.uint64(1) << (token & np.uint64(63)), token >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
+    first = np.cumsum(size) - size
+    return [pa.array((np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), first) if len(size) else token).view(np.int64))
+            for i in range(PARITY_WORDS)]
 
 
 def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of each line, enough to meet any similar line; none if only an equal set is similar."""
+    """The rarest shingles of each line, enough to meet any similar line; none if only an equal set is similar.
+
+    Half of each hash is kept. Where halves are equal by chance, that only adds candidates.
+    """
 
     def weigh(token: np.ndarray) -> np.ndarray:
         return weights[(token & np.uint64(len(weights) - 1)).view(np.int64)]
@@ -201,26 +245,19 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int, weig
                 once = _first_of_each(key) & (size * 100 >= (size + 1) * percent)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_key"), pa.array((number - before[text]).astype(np.int32)),
-                     pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)), _lists(token, size, once, size + (-size * percent) // 100 + 1)],
-                    ["doc_id", "text_key", "line", "set_key", "size", "start"])
+                     pa.array(key.view(np.int64)), pa.array(size.astype(np.int32)),
+                     _lists((token >> np.uint64(32)).astype(np.uint32).view(np.int32), size, once, size + (-size * percent) // 100 + 1), *_parity(token, size)],
+                    ["doc_id", "text_key", "line", "set_key", "size", "start", *_PARITY])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """All shingles of each different line and their parity bitmap, by the line's key.
-
-    A bit of the bitmap tells whether an odd number of shingles hash to it, so two bitmaps never differ in
-    more bits than their sets differ in shingles.
-    """
+    """All shingles of each different line, by the line's key."""
     for batch in released(batches):
         for a, b in text_slices(batch.column("text")):
             for token, size, key, _, _ in _sets(batch.column("text").slice(a, b - a), words, lambda token: np.zeros(len(token), np.uint64)):
                 once = _first_of_each(key)
-                bit, word = np.uint64(1) << (token & np.uint64(63)), token >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
-                parity = [np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), np.cumsum(size) - size)[once].view(np.int64)
-                          if len(size) else np.zeros(0, np.int64) for i in range(PARITY_WORDS)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[once].view(np.int64)), _lists(token, size, once, size).filter(pa.array(once)), *map(pa.array, parity)],
-                    ["set_key", "tokens", *_PARITY])
+                    [pa.array(key[once].view(np.int64)), _lists(token.view(np.int64), size, once, size).filter(pa.array(once))], ["set_key", "tokens"])
 
 
 def without_repeated_lines(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
