@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tunestar.llm.near_duplicates import family_keys, near_duplicates
+from tunestar.llm.near_duplicates import _bitmaps, _compatible, family_keys, near_duplicates
 from tunestar.llm.signature_tree import Sets, link
 
 
@@ -87,3 +88,21 @@ def test_tree_links_equal_all_pairs():
                 label = [new if x == old else x for x in label]
     got = link(Sets(sets), 80).tolist()
     assert len(set(zip(label, got))) == len(set(label)) == len(set(got))
+
+
+def test_only_sets_that_can_be_similar_stay_in_one_family():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 63, 200).astype(np.uint64)) for _ in range(30)]
+    sets += [np.sort(np.append(s[4:], rng.integers(0, 1 << 63, 4).astype(np.uint64))) for s in sets[:10] + sets[:10]]
+    n = len(sets)
+    batch = pa.RecordBatch.from_pydict({"node": list(range(n)), "size": [len(s) for s in sets], "tokens": [s.tobytes() for s in sets]})
+    bits = pa.Table.from_batches(_bitmaps(iter([batch])))
+    alike = {frozenset({i, j, k}) for i, j, k in zip(range(10), range(30, 40), range(40, 50))}
+    # All share one key by chance; another key has a single set.
+    links = _compatible(pa.concat_tables([bits.append_column("key", pa.array([7] * n)), bits.slice(3, 1).append_column("key", pa.array([8]))]), 80)
+    found = {i: {i} for i in range(n)}
+    for a, b in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+        joined = found[a] | found[b]
+        found.update(dict.fromkeys(joined, joined))
+    assert {frozenset(group) for group in found.values() if len(group) > 1} == alike
+    assert len(_compatible(bits.slice(0, 1).append_column("key", pa.array([7])), 80)) == 0

@@ -11,7 +11,8 @@ connected component of each document; every link between different texts counts.
    emit only ``RANGES`` of their ranges. Each of those is equal in both sets with a
    chance above one half, so two similar sets miss each other less than once in 10^9.
 3. Each document goes to its one family's task, where a signature tree
-   (``signature_tree``) finds the links. A family above ``BLOCK_TOKENS`` is first
+   (``signature_tree``) finds the links. A family above ``BLOCK_TOKENS`` is first split
+   into those members that bitmaps allow to be similar. What is still as large is
    compared with its smallest member. Documents that link to it are one component
    already; only the others are compared with the whole family, in a grid of tasks.
 """
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm.joins import broadcast_if_small
-from tunestar.llm.signature_tree import Sets, link, similar
+from tunestar.llm.signature_tree import LEADERS, Sets, link, similar
 from tunestar.llm.steps import released
 from tunestar.llm.words import distinct, mix, shingle_sets, text_slices
 from tunestar.operators.graph import component_links
@@ -37,6 +38,9 @@ from tunestar.session import checkpoint_dir
 
 BLOCK_TOKENS = 4_000_000
 RANGES = 32
+BITS = 2048
+BIN_ROWS = 1 << 14
+PAIRS = 1 << 15
 _RESEEDS = 8
 _NO_ID = 1 << 62  # rows without an id get stand-in ids from here on
 
@@ -60,10 +64,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_to
     same = keyed.where("size > 0").select("digest", "node").distinct().join(folded, "digest")
     copies = same.where(F.col("node") != F.col("first")).select(F.col("node").alias("src"), F.col("first").alias("dst"))
 
-    chosen = keyed.where("size > 0").join(folded.withColumnRenamed("first", "node"), ["digest", "node"]).select("node", F.explode("keys").alias("key"))
+    # Dealt by key once, for both the grouping and the join.
+    chosen = keyed.where("size > 0").join(folded.withColumnRenamed("first", "node"), ["digest", "node"]).select(
+        "node", F.explode("keys").alias("key")).repartition("key")
     shared = chosen.groupBy("key").agg(F.min("node").alias("dst"), F.max("node").alias("_last")).where("dst < _last")
-    families = component_links(chosen.join(shared, "key").select(F.col("node").alias("src"), "dst").distinct())
-    links = _family_links(texts, keyed, folded, families, words, percent, block_tokens)
+    ties = chosen.join(shared, "key").select("node", "key", "dst").checkpoint(eager=True)
+    families = component_links(ties.select(F.col("node").alias("src"), "dst").distinct())
+    links = _family_links(texts, keyed, folded, ties, families, words, percent, block_tokens)
 
     reached = component_links(links.unionByName(copies))
     named = keyed.join(reached, keyed.node == reached.src, "left").select(
@@ -72,19 +79,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_to
     return named.withColumn("component_id", F.when(F.col("component_id") < _NO_ID, F.col("component_id")))
 
 
-def _family_links(texts: DataFrame, keyed: DataFrame, folded: DataFrame, families: DataFrame, words: int, percent: int,
+def _family_links(texts: DataFrame, keyed: DataFrame, folded: DataFrame, ties: DataFrame, families: DataFrame, words: int, percent: int,
                   block_tokens: int) -> DataFrame:
     """Links ``(src, dst)`` that connect what is similar within each family."""
-    heads = families.select(F.col("dst").alias("node"), F.col("dst").alias("family")).distinct()
-    members = families.select(F.col("src").alias("node"), F.col("dst").alias("family")).unionByName(heads)
-    listed = keyed.join(folded.select("digest", F.col("first").alias("node")), ["digest", "node"]).join(
-        members, "node").select("node", "digest", "size", "family").distinct()
-    totals = listed.groupBy("family").agg(F.sum("size").alias("family_size"))
-    listed = listed.join(totals, "family").checkpoint(eager=True)
+    sets = keyed.join(folded.select("digest", F.col("first").alias("node")), ["digest", "node"]).select("node", "digest", "size")
+    listed = _members(sets, families).checkpoint(eager=True)
+    chained = listed.where(F.col("family_size") > block_tokens).checkpoint(eager=True)
+    if chained.limit(1).count():
+        rest = listed.where(F.col("family_size") <= block_tokens)
+        listed = rest.unionByName(_members(sets, component_links(_possible_links(texts, ties, chained, words, percent)))).checkpoint(eager=True)
+
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        return texts.select("node", "text").join(broadcast_if_small(chosen), "node")
 
     def sets_of(chosen: DataFrame) -> DataFrame:
-        rows = texts.select("node", "text").join(broadcast_if_small(chosen), "node")
-        return rows.mapInArrow(lambda batches: _sets(batches, words), "family long, node long, size long, tokens binary")
+        return texts_of(chosen).mapInArrow(lambda batches: _sets(batches, words), "family long, node long, size long, tokens binary")
 
     small = sets_of(listed.where(F.col("family_size") <= block_tokens)).select(
         "family", F.lit(0).alias("part"), "node", "tokens", F.lit(True).alias("open"))
@@ -92,11 +101,12 @@ def _family_links(texts: DataFrame, keyed: DataFrame, folded: DataFrame, familie
     large = listed.where(F.col("family_size") > block_tokens)
     led = None
     if large.limit(1).count():
-        wide = sets_of(large)
-        leader = wide.where("node = family").groupBy("family").agg(F.min("tokens").alias("leader"))
-        marked = wide.join(leader, "family").mapInPandas(
-            lambda frames: _compare_leader(frames, percent), "family long, node long, tokens binary, size long, open boolean"
-        ).checkpoint(eager=True)
+        # One set for each large family, of which there are few.
+        leaders = texts.sparkSession.sparkContext.broadcast(
+            {r["family"]: r["leader"] for r in sets_of(large.where("node = family")).groupBy("family").agg(F.min("tokens").alias("leader")).collect()})
+        marked = texts_of(large).mapInArrow(
+            lambda batches: _compare_leader(_sets(batches, words), leaders.value, percent),
+            "family long, node long, size long, tokens binary, open boolean").checkpoint(eager=True)
         led = marked.where("not open and node != family").select(F.col("node").alias("src"), F.col("family").alias("dst"))
         grid = marked.groupBy("family").agg(
             F.ceil(F.sum(F.when(F.col("open"), F.col("size"))) / block_tokens).cast("int").alias("rest"),
@@ -115,6 +125,77 @@ def _family_links(texts: DataFrame, keyed: DataFrame, folded: DataFrame, familie
     return found if led is None else found.unionByName(led)
 
 
+def _members(sets: DataFrame, families: DataFrame) -> DataFrame:
+    """``(node, digest, size, family, family_size)`` of the sets in ``families(src, dst)``."""
+    heads = families.select(F.col("dst").alias("node"), F.col("dst").alias("family")).distinct()
+    members = families.select(F.col("src").alias("node"), F.col("dst").alias("family")).unionByName(heads)
+    listed = sets.join(members, "node").distinct()
+    return listed.join(listed.groupBy("family").agg(F.sum("size").alias("family_size")), "family").select("node", "digest", "size", "family", "family_size")
+
+
+def _possible_links(texts: DataFrame, ties: DataFrame, chained: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(src, dst)`` that connect all members of large families that can be similar.
+
+    Chance keys chain unrelated documents into families that grow with the corpus. Similar sets share a key
+    themselves, so here only sets with a key in common are compared, by small bitmaps.
+    """
+    bitmaps = texts.select("node", "text").join(broadcast_if_small(chained), "node").mapInArrow(
+        lambda batches: _bitmaps(_sets(batches, words)), "node long, size long, bits binary")
+    tied = ties.select("node", "key").join(broadcast_if_small(chained.select("node").distinct()), "node", "left_semi").distinct().checkpoint(eager=True)
+    bins = tied.count() // BIN_ROWS + 1
+    return tied.join(bitmaps, "node").groupBy(F.pmod("key", F.lit(bins)).alias("bin")).applyInArrow(
+        lambda rows: _compatible(rows, percent), "src long, dst long").distinct()
+
+
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bitmap of each set. A bit tells whether an odd number of tokens hash to it, so two bitmaps never differ in
+    more bits than their sets differ in tokens.
+    """
+    for batch in batches:
+        bits = [np.packbits(np.bincount((np.frombuffer(tokens.as_buffer(), np.uint64) & np.uint64(BITS - 1)).view(np.int64), minlength=BITS) & 1 > 0).tobytes()
+                for tokens in batch.column("tokens")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("size"), pa.array(bits, pa.binary())], ["node", "size", "bits"])
+
+
+def _compatible(rows: pa.Table, percent: int) -> pa.Table:
+    """Links between sets with a common key whose sizes and bitmaps allow them to be similar, enough to connect all of these."""
+    rows = rows.sort_by([("key", "ascending"), ("node", "ascending")])
+    key, node, size = (rows.column(c).to_numpy() for c in ("key", "node", "size"))
+    bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(rows), -1)
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    count = np.diff(first, append=len(key))
+    end = np.repeat(first + count, count)
+    at, found = np.arange(len(key)), []
+
+    def fitting(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        fits = np.zeros(len(a), bool)
+        for k in range(0, len(a), PAIRS):
+            x, y = a[k: k + PAIRS], b[k: k + PAIRS]
+            differ = np.bitwise_count(bits[x] ^ bits[y]).sum(axis=1, dtype=np.int64)
+            fits[k: k + PAIRS] = (differ * (100 + percent) <= (size[x] + size[y]) * (100 - percent)) & (
+                np.minimum(size[x], size[y]) * 100 >= np.maximum(size[x], size[y]) * percent)
+        found.append(np.unique(np.stack([node[a[fits]], node[b[fits]]], 1), axis=0))
+        return a[fits], b[fits]
+
+    # The first few sets of a key that are still alone are compared with all others; that settles groups of near copies.
+    label, fresh = at.copy(), np.ones(len(at), bool)
+    for _ in range(LEADERS):
+        leader = np.repeat(np.minimum.reduceat(np.where(fresh, at, len(at)), first), count)
+        fresh &= leader != at
+        open_ = np.flatnonzero(fresh)
+        a, b = fitting(open_, leader[open_])
+        label[a], fresh[a] = b, False
+    after = end - at - 1
+    for part in np.split(at, np.flatnonzero(np.diff(np.cumsum(after) // PAIRS)) + 1):
+        a = np.repeat(part, after[part])
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(after[part]) - after[part], after[part])
+        apart = label[a] != label[b]
+        fitting(a[apart], b[apart])
+    links = np.unique(np.concatenate(found), axis=0)
+    links = links[links[:, 0] != links[:, 1]]
+    return pa.table({"src": links[:, 0], "dst": links[:, 1]})
+
+
 def _digest(tokens: np.ndarray) -> bytes:
     return blake2b(tokens.tobytes(), digest_size=12).digest()
 
@@ -199,13 +280,13 @@ def family_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     return distinct(np.concatenate(keys or [tokens[:1]])).view(np.int64)
 
 
-def _compare_leader(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+def _compare_leader(batches: Iterator[pa.RecordBatch], leaders: dict[int, bytes], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         still = []
-        for tokens, leader in zip(frame["tokens"], frame["leader"]):
-            a, b = np.frombuffer(tokens, np.uint64), np.frombuffer(leader, np.uint64)
+        for tokens, family in zip(batch.column("tokens"), batch.column("family").to_pylist()):
+            a, b = np.frombuffer(tokens.as_buffer(), np.uint64), np.frombuffer(leaders[family], np.uint64)
             still.append(not similar(Sets([a]).common(b, np.zeros(1, np.int64))[0], len(a), len(b), percent))
-        yield frame.drop(columns="leader").assign(open=still)
+        yield batch.append_column("open", pa.array(still, pa.bool_()))
 
 
 def _link_block(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
