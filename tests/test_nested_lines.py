@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 
 import pytest
 
 from tests.conftest import data_dir
+from tunestar.schemas import STAGING_EVENTS
 from tunestar.sources.log_lines import load_staging_events, steps_from_path
 from tunestar.sources.tables import read_table
 
@@ -41,3 +44,14 @@ def test_values_from_objects_and_lists(spark):
     assert rows == {0: ("Ann", "B", 61, 1_760_000_000_000, 7, "Home"), 1: (None, None, None, None, 8, None), 2: (None,) * 6, 3: (None,) * 6}
     reasons = {r.line_no: r.reason for r in bad.collect()}
     assert reasons == {4: "bad_number", 5: "bad_number"} | {i: "not_json" for i in range(6, len(bodies))}
+
+
+def test_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([("f", 1, '{"page": "Home"}'), ("f", 2, "no json")], "file_path string, line_no long, body string")
+    for paths in (["$.page"] * 18, ["$.a[0].page"] * 18):
+        columns = [(i, c.name, path) for i, (c, path) in enumerate(zip(STAGING_EVENTS.columns, paths))]
+        for part in load_staging_events(lines, spark.createDataFrame(columns, "position int, column_name string, json_path string")):
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                part.explain()
+            assert "Filter" in out.getvalue() and "json" not in out.getvalue().replace("not_json", "")

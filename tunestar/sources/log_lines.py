@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tunestar.functions.numbers import is_whole, parse_whole, truncate_whole_decimal
 from tunestar.schemas import STAGING_EVENTS
+from tunestar.session import checkpoint_dir
 from tunestar.sources.tables import JSON_PATHS_TABLE, LOG_LINES_TABLE, read_table
 from tunestar.sources.versions import folder_store, replace_tables
 
@@ -162,7 +163,9 @@ def load_staging_events(lines: DataFrame, paths: DataFrame) -> tuple[DataFrame,
     object is not JSON, and numbers in text columns are written in their shortest form.
     """
     mapping = read_key_mapping(paths)
-    typed = typed_staging_events(lines, mapping)
+    checkpoint_dir(lines.sparkSession)
+    # Stored before the split: a filter over parsed values would parse a line anew for each of them.
+    typed = typed_staging_events(lines, mapping).checkpoint(eager=True)
     good = typed.where(~F.col("_not_json") & ~F.col("_bad_number")).drop("_not_json", "_bad_number")
     quarantine = typed.where(F.col("_not_json") | F.col("_bad_number")).select(
         "file_path", "line_no", F.when(F.col("_not_json"), "not_json").otherwise("bad_number").alias("reason")
