@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,27 @@ def test_every_account_gets_all_it_can(spark):
     fact = spark.createDataFrame(plays, "sp_user_id int, sp_song_id string")
     got = {r["user_id"]: r["count"] for r in models.song_recommendations(fact, 10).groupBy("user_id").count().collect()}
     assert got == {1: 5} | {u: 10 for u in range(2, 30)}
+
+
+def test_songs_that_cannot_enter_the_list_are_not_scored(spark, monkeypatch):
+    """Made-up factors: the first songs have long factors, except for one account that has heard them."""
+    rnd = random.Random(8)
+    factors = {i: [rnd.random() * (9 if i < 20 else 0.2) for _ in range(3)] for i in range(300)}
+    accounts = {u: [rnd.random() + 0.1 for _ in range(3)] for u in range(12)}
+    plays = {(u, i) for u in accounts for i in rnd.sample(range(20), 3)} | {(5, i) for i in range(24)}
+    model = SimpleNamespace(itemFactors=spark.createDataFrame(list(factors.items()), "id int, features array<float>"),
+                            userFactors=spark.createDataFrame(list(accounts.items()), "id int, features array<float>"))
+    songs = spark.createDataFrame([(i, f"s{i:03d}") for i in factors], "item int, song_id string")
+    counts = spark.createDataFrame([(u, f"s{i:03d}", 1.0) for u, i in plays], "user_id int, song_id string, plays float")
+
+    asked = []
+    score = models.best_in_blocks
+    monkeypatch.setattr(models, "best_in_blocks", lambda left, *rest: asked.append(left.count()) or score(left, *rest))
+    monkeypatch.setattr(models, "SONGS_AT_ONCE", 20)
+    got = {(r.user_id, r.rank): r.song_id for r in models.recommend_unheard(model, songs, counts, 4).collect()}
+    expected = {}
+    for u, a in accounts.items():
+        best = sorted((i for i in factors if (u, i) not in plays), key=lambda i: -sum(x * y for x, y in zip(a, factors[i])))
+        expected |= {(u, rank): f"s{i:03d}" for rank, i in enumerate(best[:4], 1)}
+    assert got == expected
+    assert asked[0] == 12 and asked[1] < 12

@@ -12,6 +12,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -31,6 +33,8 @@ from tunestar.sources.tables import LOG_TABLE, read_table
 CHURN_PAGES = ["Cancel", "Cancellation Confirmation"]
 TEST_SHARE_BUCKETS = 5  # one bucket of five is held out
 RECOMMENDATIONS = 10
+SONGS_AT_ONCE = 4096
+ACCOUNTS_AT_ONCE = 5000
 
 
 def _page(name: str) -> F.Column:
@@ -58,27 +62,93 @@ def fit_recommender(counts: DataFrame, rank: int = 16, max_iter: int = 10, seed:
     return als.fit(data), songs
 
 
+def _length(factors: str) -> F.Column:
+    return F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
+def _best_of(scores: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("song_id").asc())
+    return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def best_in_blocks(accounts: DataFrame, songs: DataFrame, heard: DataFrame, blocks: range, k: int) -> DataFrame:
+    """The ``k`` best unheard songs of each account in each block of songs.
+
+    ``accounts(user_id, features)``, ``songs(place, song_id, features)`` and ``heard(user_id, place)``;
+    a block holds ``SONGS_AT_ONCE`` places. One task scores a block for about ``ACCOUNTS_AT_ONCE`` accounts.
+    """
+    size, parts = SONGS_AT_ONCE, accounts.count() // ACCOUNTS_AT_ONCE + 1
+    block = F.floor(F.col("place") / size).cast("int")
+    offset = (F.col("place") % size).cast("int").alias("offset")
+    within = block.between(blocks.start, blocks.stop - 1)
+    known = heard.where(within).groupBy("user_id", block.alias("block")).agg(F.collect_list(offset).alias("heard"))
+    asked = accounts.select("user_id", "features", F.explode(F.sequence(F.lit(blocks.start), F.lit(blocks.stop - 1))).alias("block"))
+    asked = asked.join(known, ["user_id", "block"], "left").withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int"))
+    offered = songs.where(within).select("song_id", "features", offset, block.alias("block"),
+                                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+
+    def best(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(offered):
+            offered = offered.sort_values("song_id")
+            ids, vectors = offered["song_id"].to_numpy(), np.stack(offered["features"]).astype("float64").T
+            column = np.zeros(size, "int64")
+            column[offered["offset"]] = np.arange(len(ids))
+            for first in range(0, len(asked), 256):
+                some = asked.iloc[first:first + 256]
+                scores = (np.stack(some["features"]).astype("float64") @ vectors).astype("float32")
+                for user, known, row in zip(some["user_id"], some["heard"], scores):
+                    if known is not None:
+                        row[column[known]] = -np.inf
+                    least = np.partition(row, -k)[-k] if k < len(row) else -np.inf
+                    top = np.flatnonzero((row >= least) & (row > -np.inf))
+                    top = top[np.argsort(-row[top], kind="stable")][:k]
+                    found.append(pd.DataFrame({"user_id": user, "song_id": ids[top], "score": row[top].astype("float64")}))
+        return pd.concat(found) if found else pd.DataFrame({"user_id": [], "song_id": [], "score": []})
+
+    types = f"user_id {accounts.schema['user_id'].dataType.simpleString()}, song_id string, score double"
+    return asked.groupBy("block", "part").cogroup(offered.groupBy("block", "part")).applyInPandas(best, types)
+
+
 def recommend_unheard(model, songs: DataFrame, counts: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     """Top ``k`` songs per account that it has not played yet, or all of them if there are fewer.
 
-    The model ranks songs heard before as well, so accounts are asked in bands by the
-    number of songs they have heard, for ``k`` songs more than the band's upper bound.
+    A score is at most the product of the lengths of both factors. Songs are therefore scored from the
+    longest factors down, in growing steps, and an account leaves when none of the remaining songs
+    can score above its ``k``-th best. The result is that of scoring every song for every account.
     """
-    heard = counts.groupBy("user_id").agg(F.ceil(F.log2(F.count_distinct("song_id"))).cast("int").alias("band")).checkpoint(eager=True)
-    bands = [r["band"] for r in heard.select("band").distinct().collect()]
-    found = [model.recommendForUserSubset(heard.where(F.col("band") == band).select("user_id"), k + 2 ** band) for band in bands]
-    if not found:
+    factors = model.itemFactors.select(F.col("id").alias("item"), "features", (-_length("features")).alias("_neg"))
+    ranked = with_dense_id(factors.join(songs, "item"), "place", ["_neg", "song_id"])
+    heard = counts.join(ranked.select("song_id", "place"), "song_id").select("user_id", "place").checkpoint(eager=True)
+    accounts = model.userFactors.select(F.col("id").alias("user_id"), "features", _length("features").alias("length"))
+    n_blocks = -(-ranked.count() // SONGS_AT_ONCE)
+    done, best = [], None
+    blocks = range(0, 1)
+    while blocks.start < n_blocks:
+        scores = best_in_blocks(accounts, ranked, heard, blocks, k)
+        best = _best_of(scores if best is None else scores.unionByName(best.drop("rank")), k).checkpoint(eager=True)
+        if blocks.stop >= n_blocks:
+            done.append(best)
+            break
+        longest = -ranked.where(F.col("place") == blocks.stop * SONGS_AT_ONCE).first()["_neg"]
+        full = best.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least")).where(F.col("n") == k)
+        # Scores are rounded to single precision, so the bound gets a little room.
+        settled = full.join(accounts, "user_id").where(F.col("least") >= F.col("length") * F.lit(longest * (1 + 1e-6))).select(
+            "user_id").checkpoint(eager=True)
+        done.append(best.join(settled, "user_id", "left_semi"))
+        best = best.join(settled, "user_id", "left_anti")
+        accounts = accounts.join(settled, "user_id", "left_anti").checkpoint(eager=True)
+        if accounts.isEmpty():
+            break
+        blocks = range(blocks.stop, min(n_blocks, 4 * blocks.stop))
+    if not done:
         return counts.select("user_id", F.lit(0).alias("rank"), "song_id", F.lit(0.0).alias("score")).limit(0)
-    recs = reduce(DataFrame.unionByName, found).select("user_id", F.explode("recommendations").alias("r"))
-    recs = recs.select("user_id", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
-    recs = recs.join(songs, "item").join(counts.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("song_id").asc())
-    ranked = recs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("user_id", "rank", "song_id", "score")
+    return reduce(DataFrame.unionByName, done).select("user_id", "rank", "song_id", "score")
 
 
 def song_recommendations(fact: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
-    counts = play_counts(fact)
+    checkpoint_dir(fact.sparkSession)
+    counts = play_counts(fact).checkpoint(eager=True)
     model, songs = fit_recommender(counts)
     return recommend_unheard(model, songs, counts, k)
 
