@@ -8,8 +8,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tunestar.operators.graph import step_shares
 from tunestar.plans import graphs
 
 
@@ -102,3 +104,11 @@ def test_long_path_is_one_component(spark):
     nodes = spark.range(300).toDF("id")
     edges = nodes.where("id > 0").selectExpr("(id * 7) % 300 AS src", "((id - 1) * 7) % 300 AS dst")
     assert {r.component for r in connected_components(nodes, edges).collect()} == {0}
+
+
+def test_steps_to_one_node_are_stored_together(spark):
+    edges = spark.createDataFrame([(a, b, float(a + b)) for a in range(40) for b in range(40) if a != b], "src long, dst long, weight double")
+    shares = step_shares(edges.repartition(8))
+    places = shares.select("dst", F.spark_partition_id().alias("part")).groupBy("dst").agg(F.count_distinct("part").alias("n"))
+    assert places.count() == 40 and places.where("n > 1").isEmpty()
+    assert all(abs(r.total - 1) < 1e-12 for r in shares.groupBy("src").agg(F.sum("p").alias("total")).collect())

@@ -3,8 +3,9 @@
 Each iteration is a join of the current values with the edges and a
 grouped sum or minimum (partial aggregation handles high-degree nodes).
 The values are checkpointed every iteration so lineage stays short and a
-lost executor only repeats the current step. Only scalars reach the driver:
-the dangling mass and the convergence measure.
+lost executor only repeats the current step. The driver gets the dangling
+mass, the convergence measure and, for graphs of bounded size, the scores that
+it broadcasts.
 """
 
 from __future__ import annotations
@@ -12,9 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.operators.joins import DEFAULT_BROADCAST_ROWS
 from tunestar.session import checkpoint_dir
 
 
+def step_shares(edges: DataFrame) -> DataFrame:
+    """Stored ``(src, dst, p)``: the share ``p`` of each edge in the weight that leaves its source.
+
+    Edges to one node lie in one partition, so sums per ``dst`` are complete before they are shuffled.
+    """
+    checkpoint_dir(edges.sparkSession)
+    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
+    shares = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
+    return shares.repartition("dst").checkpoint(eager=True)
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 200) -> DataFrame:
     """Weighted PageRank: ``nodes(id)``, ``edges(src, dst, weight)`` -> ``(id, score)``.
@@ -26,17 +39,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("score"))
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
-    norm = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")).checkpoint(
-        eager=True
-    )
-    has_out = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("_out"))
+    norm = step_shares(edges)
+    has_out = norm.select(F.col("src").alias("id"), F.lit(True).alias("_out")).distinct()
     ranks = nodes.select("id", F.lit(1.0 / n).alias("score")).join(has_out, "id", "left").select(
         "id", "score", F.coalesce("_out", F.lit(False)).alias("_out")
     ).checkpoint(eager=True)
     for _ in range(max_iter):
         dangling = ranks.where(~F.col("_out")).agg(F.sum("score")).first()[0] or 0.0
-        contrib = ranks.join(norm, ranks.id == norm.src).groupBy(F.col("dst").alias("id")).agg(
+        # Up to this many scores are broadcast, so the edges stay where they are.
+        known = F.broadcast(ranks) if n <= DEFAULT_BROADCAST_ROWS else ranks
+        contrib = norm.join(known, F.col("src") == F.col("id")).drop("id").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("score") * F.col("p")).alias("_c")
         )
         base = (1.0 - damping) / n + damping * dangling / n
