@@ -16,7 +16,7 @@ from tunestar.llm.decontamination import leaked_items
 from tunestar.llm.language import UNKNOWN, fit_languages, predict_language
 from tunestar.llm.line_dedup import without_repeated_lines
 from tunestar.llm.near_duplicates import near_duplicates
-from tunestar.llm.steps import unused_names
+from tunestar.llm.steps import stored, unused_names
 from tunestar.session import scratch_path
 
 
@@ -57,7 +57,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and whether they decode to exactly its text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = decode_ids(encode_texts(docs, path), path)
+    # Stored in between, so that a task holds the tables for encoding or those for decoding, never both.
+    encoded = stored(encode_texts(docs, path).select("doc_id", "lang", "source", "text", "ids"), "encoded")
+    coded = decode_ids(encoded, path)
     return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
                         (F.col("decoded") == F.col("text").cast("binary")).alias("round_trip"))
 

@@ -39,3 +39,10 @@ def test_columns_of_any_name_pass_through(spark, scratch_dir):
     for _, stage in corpus_pipeline.STAGES[1:4]:
         if stage is not corpus_pipeline.new_lines:
             assert sorted(stage(spark, docs, scratch_dir).collect()) == sorted(docs.collect())
+
+
+def test_a_task_encodes_or_decodes(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "some words", "en", "site")], "doc_id long, text string, lang string, source string")
+    tokens = corpus_pipeline.token_ids(spark, docs, scratch_dir)
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert tokens.first().round_trip

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tunestar.llm.line_dedup import _binned, _shared, repeated_lines, without_repeated_lines
+from tunestar.llm.line_dedup import _binned, _line_sets, _shared, repeated_lines, without_repeated_lines
 from tunestar.llm.words import shingle_hashes, split_words
 
 
@@ -71,3 +71,15 @@ def test_first_shingles_are_packed_and_met_by_different_lines_only():
     assert len(set(packed["bin"].to_pylist())) == 2
     found = [row for b in set(packed["bin"].to_pylist()) for row in _shared(packed.filter(pc.equal(packed["bin"], b))).to_pylist()]
     assert found == [{"token": -7, "set_key": 1, "at": 1}, {"token": -7, "set_key": 2, "at": 0}]
+
+
+def test_memory_does_not_grow_with_lines_times_text():
+    text = "\n".join(f"a line of its own with number {i}" for i in range(4000))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([2]), pa.array([text])], ["doc_id", "text_key", "text"])
+    usual, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        assert sum(len(rows) for rows in _line_sets(iter([batch]), 5, 80, np.zeros(16, np.uint64))) == 4000
+    finally:
+        pa.set_memory_pool(usual)
+    assert pool.max_memory() < 100 * len(text)

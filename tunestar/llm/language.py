@@ -27,6 +27,7 @@ from tunestar.llm.words import text_bytes, text_slices
 
 SAMPLE_BYTES = 8_000_000
 CONTEXTS = 8_192
+SLICE_BYTES = 1 << 18  # of text scored at once, which takes many times its size in memory
 UNKNOWN = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -47,7 +48,7 @@ class LanguageModel:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits that each text takes under each language."""
         total = np.zeros((len(texts), len(self.languages)))
-        for a, b in text_slices(texts, 1 << 20):
+        for a, b in text_slices(texts, SLICE_BYTES):
             data, bounds = text_bytes(texts.slice(a, b - a))
             if not len(data):
                 continue

@@ -240,7 +240,7 @@ def _line_sets(batches: Iterator[pa.RecordBatch], words: int, percent: int, weig
         for a, b in text_slices(batch.column("text")):
             for token, size, key, number, before in _sets(batch.column("text").slice(a, b - a), words, weigh):
                 text = np.searchsorted(before, number, side="right") - 1
-                rows = batch.slice(a, b - a).take(pa.array(text))
+                rows = batch.select(["doc_id", "text_key"]).slice(a, b - a).take(pa.array(text))  # not the text, once for each line
                 # Of equal lines nearby, one carries the tokens.
                 once = _first_of_each(key) & (size * 100 >= (size + 1) * percent)
                 yield pa.RecordBatch.from_arrays(
