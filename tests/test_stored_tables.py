@@ -98,6 +98,19 @@ def test_refresh_and_raw_files_fill_all_tables(spark):
     assert counts["songplays"] > 0 and counts["songs"] == counts["staging_songs"]
 
 
+def test_constraints_are_checked_on_the_written_rows(spark, scratch_dir, monkeypatch):
+    checked, enforce = [], warehouse.enforce
+    monkeypatch.setattr(warehouse, "enforce", lambda found: (checked.append(found.inputFiles()), enforce(found)))
+    folder = data_dir("sf0.001")
+    warehouse.run_warehouse_etl(spark, folder, scratch_dir)
+    new = [read_table(spark, folder, name) for name in ("log_json", "json_paths", "song_catalog", "song_files")]
+    corrections.refresh_warehouse(spark, scratch_dir, *new)
+    assert len(checked) == 2
+    for files in checked:
+        places = {tuple(path.split("/versions/")[1].split("/")[:2]) for path in files}
+        assert len({version for version, _ in places}) == 1 and {table for _, table in places} == set(warehouse.TABLE_ORDER)
+
+
 def test_tables_in_the_catalog_are_filled_and_dropped(spark):
     rows = wide.catalog_tables_lifecycle_job(spark, data_dir("sf0.001")).collect()
     assert [r.column_count for r in rows] == [18, 10, 9, 5, 5, 5, 7]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.operators.joins import join_checked
-from tunestar.operators.quality import enforce
 from tunestar.plans import incremental, star, warehouse
 from tunestar.schemas import FACT_ORDER, SONGPLAYS
 from tunestar.session import checkpoint_dir
@@ -120,13 +119,10 @@ def refresh_warehouse(spark: SparkSession, root: str, lines: DataFrame, paths: D
     new = {"users": star.users_from_state(state), "artists": star.build_artists(records),
            "songs": incremental.merge_songs(old["songs"], star.build_songs(updates))}
     more = {"songplays": plays, "time": seconds}
-    enforce(warehouse.star_violations(new | more))
-
     version = versions.new_version_id()
     replaced = new | {"user_state": state, "quarantined_songs": bad_songs}
     appended = more | {"loaded_files": files, "quarantined_new_lines": bad_lines}
-    versions.write_tables(root, version, replaced | appended)
-    written = {name: spark.read.parquet(versions.version_path(root, version, name)) for name in warehouse.TABLE_ORDER}
+    written = warehouse.write_checked(spark, root, version, replaced | appended)
     now = written | {name: old[name].unionByName(written[name]) for name in more}
     reports = {f"report_{k}": v for k, v in warehouse.evaluate_reports(now["songplays"], now["users"], now["time"]).items()}
     before = warehouse.count_rows({name: old[name] for name in now}).withColumnRenamed("row_count", "rows_before")

@@ -1,9 +1,9 @@
 """The whole warehouse job and the partitioned export of the star.
 
 ``run_warehouse_etl`` stages both sources once, builds the five analytical
-tables, checks every constraint before writing anything, stores the tables
-as one new version (replacing the previous version as a whole), and
-evaluates the four reports over the stored tables.
+tables, writes them as one new version, checks every constraint on the written
+rows, evaluates the four reports over them, and commits. Only the commit
+replaces the previous version, as a whole, so a broken constraint changes no table.
 """
 
 from __future__ import annotations
@@ -84,6 +84,17 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def write_checked(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the tables of a version that is not committed yet, and check its star; returns the star's rows, read back.
+
+    The checks read the written columns, so no table is worked out twice. If one fails, the version is never committed.
+    """
+    versions.write_tables(root, version, tables)
+    written = {name: spark.read.parquet(versions.version_path(root, version, name)) for name in TABLE_ORDER}
+    enforce(star_violations(written))
+    return written
+
+
 def run_staged(spark: SparkSession, events: DataFrame, songs_staged: DataFrame, root: str,
                file_column: str = "src_file") -> WarehouseRun:
     """Build, check and store the five tables from staged rows, which are read several times.
@@ -91,17 +102,10 @@ def run_staged(spark: SparkSession, events: DataFrame, songs_staged: DataFrame,
     The latest action per account is stored beside users, so that later merges can continue from it.
     """
     state = star.latest_action_state(events).checkpoint(eager=True)
-    built = build_star(events, songs_staged) | {"users": star.users_from_state(state)}
-    # The fact is checkpointed while it gets its ids and songs is a projection
-    # of the staged songs; the aggregated dimensions are cut so that checking
-    # and writing read them once.
-    tables = {name: (df.checkpoint(eager=True) if name in {"artists", "time"} else df) for name, df in built.items()}
-    enforce(star_violations(tables))
-
+    tables = build_star(events, songs_staged) | {"users": star.users_from_state(state)}
     version = versions.new_version_id()
     kept = tables | {"user_state": state, "loaded_files": loaded_files(events, file_column)}
-    versions.write_tables(root, version, kept)
-    stored = {name: spark.read.parquet(versions.version_path(root, version, name)) for name in TABLE_ORDER}
+    stored = write_checked(spark, root, version, kept)
     evaluated = evaluate_reports(stored["songplays"], stored["users"], stored["time"])
     versions.write_tables(root, version, {f"report_{k}": v for k, v in evaluated.items()})
     versions.commit(spark, root, version, [*kept, *(f"report_{k}" for k in evaluated)])
